@@ -51,10 +51,10 @@ METRICS = (
 )
 
 RUN = "run_key"
-_NULL_STR = F.lit(None).cast("string")
-_NULL_INT = F.lit(None).cast("int")
-_NULL_LONG = F.lit(None).cast("bigint")
-_NULL_DOUBLE = F.lit(None).cast("double")
+
+
+def _null(type_name: str) -> Column:
+    return F.lit(None).cast(type_name)
 
 
 def _rows(df: DataFrame, metric: str, item: Column | None = None, position: Column | None = None,
@@ -62,10 +62,10 @@ def _rows(df: DataFrame, metric: str, item: Column | None = None, position: Colu
     return df.select(
         F.col(RUN),
         F.lit(metric).alias("metric"),
-        (_NULL_STR if item is None else item.cast("string")).alias("item"),
-        (_NULL_INT if position is None else position.cast("int")).alias("position"),
-        (_NULL_LONG if long_value is None else long_value.cast("bigint")).alias("long_value"),
-        (_NULL_DOUBLE if double_value is None else double_value.cast("double")).alias("double_value"),
+        (_null("string") if item is None else item.cast("string")).alias("item"),
+        (_null("int") if position is None else position.cast("int")).alias("position"),
+        (_null("bigint") if long_value is None else long_value.cast("bigint")).alias("long_value"),
+        (_null("double") if double_value is None else double_value.cast("double")).alias("double_value"),
     )
 
 

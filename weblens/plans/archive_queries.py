@@ -179,3 +179,134 @@ def endpoint_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, distinct hosts, 404s and timed rows per date partition."""
     return archive_ops.archive_date_counts(archived_requests(spark, tables_dir))
+
+
+# ---- DuckDB SQL stating what each query returns -----------------------------
+
+CONTENT_SIZE_STATS_SQL = """
+SELECT avg(content_size)::DOUBLE AS avg_size, min(content_size) AS min_size, max(content_size) AS max_size
+FROM archived_requests
+"""
+STATUS_COUNTS_SQL = """
+SELECT response_code, count(*) AS requests FROM archived_requests
+GROUP BY response_code ORDER BY response_code LIMIT 100
+"""
+HOST_COUNTS_SQL = "SELECT host, count(*) AS requests FROM archived_requests GROUP BY host"
+FREQUENT_HOSTS_SQL = "SELECT host, count(*) AS requests FROM archived_requests GROUP BY host HAVING count(*) > 10"
+ENDPOINT_COUNTS_SQL = "SELECT endpoint, count(*) AS requests FROM archived_requests GROUP BY endpoint"
+METHOD_COUNTS_SQL = "SELECT method, count(*) AS requests FROM archived_requests GROUP BY method"
+UNIQUE_HOSTS_SQL = "SELECT count(DISTINCT host) AS hosts FROM archived_requests"
+DAILY_UNIQUE_HOSTS_SQL = """
+SELECT CAST(day(date_time) AS INTEGER) AS day, count(DISTINCT host) AS hosts FROM archived_requests
+GROUP BY 1 ORDER BY 1 LIMIT 30
+"""
+DAILY_REQUESTS_PER_HOST_SQL = """
+SELECT CAST(day(date_time) AS INTEGER) AS day, (count(*) / count(DISTINCT host))::DOUBLE AS avg_requests
+FROM archived_requests GROUP BY 1 ORDER BY 1 LIMIT 30
+"""
+NOT_FOUND_COUNT_SQL = "SELECT count(*) FILTER (WHERE response_code = 404) AS requests FROM archived_requests"
+NOT_FOUND_BY_DAY_SQL = """
+SELECT CAST(day(date_time) AS INTEGER) AS day, count(*) AS requests FROM archived_requests
+WHERE response_code = 404 GROUP BY 1 ORDER BY 1 LIMIT 100
+"""
+NOT_FOUND_BY_HOUR_SQL = """
+SELECT CAST(hour(date_time) AS INTEGER) AS hour, count(*) AS requests FROM archived_requests
+WHERE response_code = 404 GROUP BY 1 ORDER BY 1
+"""
+
+
+def _ranked_sql(key: str, where: str, k: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, {key}) AS INTEGER) AS rank, {key}, requests
+FROM (SELECT {key}, count(*) AS requests FROM archived_requests WHERE {where} GROUP BY {key})
+ORDER BY requests DESC, {key} LIMIT {k}
+"""
+
+
+TOP_ERROR_ENDPOINTS_SQL = _ranked_sql("endpoint", "response_code <> 200", 10)
+TOP_NOT_FOUND_ENDPOINTS_SQL = _ranked_sql("endpoint", "response_code = 404", 20)
+TOP_NOT_FOUND_HOSTS_SQL = _ranked_sql("host", "response_code = 404", 25)
+NOT_FOUND_ENDPOINTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY endpoint) AS INTEGER) AS position, endpoint
+FROM (SELECT DISTINCT endpoint FROM archived_requests WHERE response_code = 404)
+ORDER BY endpoint LIMIT 40
+"""
+OUTCOMES_BY_HOST_SQL = """
+SELECT host, count(*) FILTER (WHERE response_code < 400) AS successes,
+       count(*) FILTER (WHERE response_code >= 400) AS failures
+FROM archived_requests GROUP BY host
+"""
+OUTCOMES_BY_METHOD_SQL = """
+SELECT method, count(*) FILTER (WHERE response_code < 400) AS successes,
+       count(*) FILTER (WHERE response_code >= 400) AS failures
+FROM archived_requests GROUP BY method
+"""
+STATUS_SHARE_SQL = """
+SELECT response_code, count(*) AS requests, (100.0 * count(*) / sum(count(*)) OVER ())::DOUBLE AS pct
+FROM archived_requests GROUP BY response_code
+"""
+
+
+def _duration_sql(which: str) -> str:
+    return f"""
+SELECT count(*) AS timed_requests, avg(duration_ms)::DOUBLE AS avg_ms, CAST(sum(duration_ms) AS BIGINT) AS total_ms
+FROM archived_requests WHERE {which} AND duration_ms IS NOT NULL
+"""
+
+
+SUCCESS_DURATION_SQL = _duration_sql("response_code < 400")
+FAILURE_DURATION_SQL = _duration_sql("response_code >= 400")
+DAILY_REQUESTS_AND_ERRORS_SQL = """
+SELECT CAST(date_time AS DATE) AS date, count(*) AS total_requests,
+       count(*) FILTER (WHERE response_code >= 400) AS total_errors
+FROM archived_requests GROUP BY 1
+"""
+
+
+def sliding_views_sql(source: str, size_s: int, slide_s: int) -> str:
+    """Views per endpoint and half-open epoch-aligned window over ``source`` (event_time, endpoint)."""
+    return f"""
+WITH b AS (
+  SELECT endpoint, CAST(floor(epoch(event_time) / {slide_s}) AS BIGINT) * {slide_s} AS last_start, epoch(event_time) AS t
+  FROM ({source}) WHERE event_time IS NOT NULL
+),
+w AS (
+  SELECT endpoint, last_start - i * {slide_s} AS ws, t FROM b, range(0, {size_s // slide_s}) r(i)
+)
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + {size_s}) AS window_end, endpoint, count(*) AS view_count
+FROM w WHERE t >= ws AND t < ws + {size_s} GROUP BY ws, endpoint
+"""
+
+
+WINDOWED_ENDPOINT_VIEWS_SQL = sliding_views_sql("SELECT event_time, endpoint FROM archived_requests", 600, 300)
+HOURLY_ENDPOINT_VIEWS_SQL = sliding_views_sql("SELECT event_time, endpoint FROM archived_requests", 3600, 3600)
+ARCHIVE_PROJECTION_SQL = """
+SELECT event_time AS datetime, method AS http_method, response_code AS status_code, content_size
+FROM archived_requests
+"""
+ARCHIVE_COLUMNS_SQL = (
+    "host, client_identd, user_id, date_time, method, endpoint, protocol, response_code, "
+    "content_size, event_time, duration_ms, log_date"
+)
+NON_OK_REQUESTS_SQL = f"SELECT {ARCHIVE_COLUMNS_SQL} FROM archived_requests WHERE response_code <> 200"
+NOT_FOUND_REQUESTS_SQL = f"SELECT {ARCHIVE_COLUMNS_SQL} FROM archived_requests WHERE response_code = 404"
+HOST_DAY_PARTIALS_SQL = """
+SELECT log_date, host, count(*) AS requests, count(*) FILTER (WHERE response_code = 404) AS not_found
+FROM archived_requests GROUP BY log_date, host
+"""
+STATUS_HOUR_PARTIALS_SQL = """
+SELECT log_date, CAST(hour(date_time) AS INTEGER) AS hour, response_code, count(*) AS requests,
+       CAST(sum(content_size) AS BIGINT) AS size_sum, min(content_size) AS size_min, max(content_size) AS size_max
+FROM archived_requests GROUP BY 1, 2, 3
+"""
+ENDPOINT_PARTIALS_SQL = """
+SELECT endpoint, count(*) AS requests, count(*) FILTER (WHERE response_code <> 200) AS non_ok,
+       count(*) FILTER (WHERE response_code = 404) AS not_found
+FROM archived_requests GROUP BY endpoint
+"""
+ARCHIVE_DATE_COUNTS_SQL = """
+SELECT log_date, count(*) AS requests, count(DISTINCT host) AS hosts,
+       count(*) FILTER (WHERE response_code = 404) AS not_found, count(duration_ms) AS timed
+FROM archived_requests GROUP BY log_date
+"""
+ARCHIVE_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {ARCHIVE_COLUMNS_SQL} FROM archived_requests"

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators.views import current_endpoint_views
+from weblens.plans.archive_queries import ARCHIVE_COLUMNS_SQL, sliding_views_sql
+from weblens.plans.line_queries import DECODED_MESSAGES_SQL, parsed_lines_sql
 from weblens.sources.archive import read_archive
 from weblens.sources.logs import read_log_stream
 from weblens.sources.tables import fresh_folder, stream_table_source
@@ -93,3 +95,33 @@ def finalized_endpoint_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/views").select("window_start", "window_end", "endpoint", "view_count")
 
 
+
+
+# ---- DuckDB SQL stating what each query returns -----------------------------
+# The streams drain the whole topic, so their final results equal these
+# batch statements over all messages.
+
+PARSED_MESSAGES_SQL = parsed_lines_sql(
+    f'SELECT topic, "partition", "offset", "timestamp", line AS raw FROM ({DECODED_MESSAGES_SQL})',
+    carry='topic, "partition", "offset", "timestamp",',
+)
+LIVE_ENDPOINT_VIEWS_SQL = sliding_views_sql(
+    f"SELECT event_time, endpoint FROM ({PARSED_MESSAGES_SQL}) WHERE is_valid", 600, 300
+)
+STREAM_ARCHIVE_SQL = f"""
+SELECT {ARCHIVE_COLUMNS_SQL.replace("log_date", "CAST(date_time AS DATE) AS log_date")}
+FROM ({PARSED_MESSAGES_SQL}) WHERE is_valid
+"""
+STREAM_QUARANTINE_SQL = f"""
+SELECT topic, "partition", "offset", raw, CASE WHEN raw IS NULL THEN 'decode' ELSE 'parse' END AS reason
+FROM ({PARSED_MESSAGES_SQL}) WHERE NOT is_valid
+"""
+STREAM_ARCHIVE_BY_ARRIVAL_SQL = f"""
+SELECT host, date_time, method, endpoint, response_code, content_size,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date
+FROM ({PARSED_MESSAGES_SQL}) WHERE is_valid
+"""
+STREAM_PARSE_COUNTS_SQL = f"""
+SELECT count(*) AS messages, count(*) FILTER (WHERE is_valid) AS parsed, count(*) FILTER (WHERE NOT is_valid) AS rejected
+FROM ({PARSED_MESSAGES_SQL})
+"""

@@ -141,3 +141,74 @@ def export_stored_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "export")
     results.export_results(stored_result_records(spark, tables_dir), folder)
     return spark.read.schema("table string, key string, value string").json(folder)
+
+
+# ---- DuckDB SQL stating what each query returns -----------------------------
+
+
+def latest_sql(table: str) -> str:
+    """Rows of the latest computed_at of each run key of ``table``."""
+    return f"""
+SELECT r.* FROM {table} r
+JOIN (SELECT run_key, max(computed_at) AS computed_at FROM {table} GROUP BY run_key) m
+  ON r.run_key = m.run_key AND r.computed_at = m.computed_at
+"""
+
+
+LATEST_RUN_VERSIONS_SQL = """
+WITH v AS (SELECT run_key, computed_at, CAST(sum(requests) AS BIGINT) AS requests
+           FROM run_status_hours GROUP BY run_key, computed_at)
+SELECT run_key, max(computed_at) AS computed_at, count(*) AS versions, arg_max(requests, computed_at) AS requests
+FROM v GROUP BY run_key
+"""
+UPSERT_RUN_HOST_DAYS_SQL = (
+    f"SELECT run_key, computed_at, log_date, host, requests, not_found FROM ({latest_sql('run_host_days')})"
+)
+MERGED_CONTENT_SIZE_STATS_SQL = f"""
+SELECT CAST(coalesce(sum(requests), 0) AS BIGINT) AS requests, (sum(size_sum) / sum(requests))::DOUBLE AS avg_size,
+       min(size_min) AS min_size, max(size_max) AS max_size
+FROM ({latest_sql('run_status_hours')})
+"""
+MERGED_STATUS_COUNTS_SQL = f"""
+SELECT response_code, CAST(sum(requests) AS BIGINT) AS requests FROM ({latest_sql('run_status_hours')})
+GROUP BY response_code ORDER BY response_code LIMIT 100
+"""
+MERGED_FREQUENT_HOSTS_SQL = f"""
+SELECT host, CAST(sum(requests) AS BIGINT) AS requests FROM ({latest_sql('run_host_days')})
+GROUP BY host HAVING sum(requests) > 10
+"""
+MERGED_UNIQUE_HOSTS_SQL = f"SELECT count(DISTINCT host) AS hosts FROM ({latest_sql('run_host_days')})"
+MERGED_DAILY_UNIQUE_HOSTS_SQL = f"""
+SELECT CAST(day(log_date) AS INTEGER) AS day, count(DISTINCT host) AS hosts FROM ({latest_sql('run_host_days')})
+GROUP BY 1 ORDER BY 1 LIMIT 30
+"""
+MERGED_DAILY_REQUESTS_PER_HOST_SQL = f"""
+SELECT CAST(day(log_date) AS INTEGER) AS day, (sum(requests) / count(DISTINCT host))::DOUBLE AS avg_requests
+FROM ({latest_sql('run_host_days')}) GROUP BY 1 ORDER BY 1 LIMIT 30
+"""
+
+
+def _merged_ranked_sql(table: str, key: str, value: str, k: int) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, {key}) AS INTEGER) AS rank, {key}, requests
+FROM (SELECT {key}, CAST(sum({value}) AS BIGINT) AS requests FROM ({latest_sql(table)}) GROUP BY {key}
+      HAVING sum({value}) > 0)
+ORDER BY requests DESC, {key} LIMIT {k}
+"""
+
+
+MERGED_TOP_ERROR_ENDPOINTS_SQL = _merged_ranked_sql("run_endpoints", "endpoint", "non_ok", 10)
+MERGED_TOP_NOT_FOUND_HOSTS_SQL = _merged_ranked_sql("run_host_days", "host", "not_found", 25)
+MERGED_NOT_FOUND_BY_HOUR_SQL = f"""
+SELECT hour, CAST(sum(requests) AS BIGINT) AS requests FROM ({latest_sql('run_status_hours')})
+WHERE response_code = 404 GROUP BY hour HAVING sum(requests) > 0 ORDER BY hour
+"""
+MERGED_ENDPOINT_COUNTS_SQL = f"""
+SELECT endpoint, CAST(sum(requests) AS BIGINT) AS requests, CAST(sum(non_ok) AS BIGINT) AS non_ok,
+       CAST(sum(not_found) AS BIGINT) AS not_found
+FROM ({latest_sql('run_endpoints')}) GROUP BY endpoint
+"""
+MERGED_NOT_FOUND_BY_DAY_SQL = f"""
+SELECT CAST(day(log_date) AS INTEGER) AS day, CAST(sum(not_found) AS BIGINT) AS requests
+FROM ({latest_sql('run_host_days')}) GROUP BY 1 HAVING sum(not_found) > 0 ORDER BY 1 LIMIT 100
+"""
