@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import data_dir
 from weblens import schema
 from weblens.operators import parsing, partials, report, topk, traffic
-from weblens.plans import archive_queries, line_queries
+from weblens.plans import archive_queries, line_queries, run_queries
 
 T0 = dt.datetime(2024, 1, 5, 10, 0)
 
@@ -165,3 +165,35 @@ def test_approximate_hosts_are_within_five_percent(spark):
         )
         for r in per_date.select("date", F.col("a.hosts").alias("a"), F.col("e.hosts").alias("e")).collect():
             assert r.a >= 1 and abs(r.a - r.e) <= 0.05 * r.e
+
+
+def test_merged_report_agrees_with_the_merged_queries(spark):
+    folder = data_dir("sf0.01")
+    rep = run_queries.merged_report(spark, folder).collect()
+
+    def metric(name, pos=False, double=False):
+        rows = [r for r in rep if r.metric == name]
+        value = (lambda r: r.double_value) if double else (lambda r: r.long_value)
+        return sorted(((r.position,) if pos else ()) + (r.item, value(r)) for r in rows)
+
+    def query(fn, *cols):
+        return sorted(tuple(str(r[c]) if i == (len(cols) - 2) and c in ("day", "hour", "response_code") else r[c]
+                            for i, c in enumerate(cols)) for r in fn(spark, folder).collect())
+
+    assert metric(report.STATUS_COUNTS) == query(run_queries.merged_status_counts, "response_code", "requests")
+    assert metric(report.FREQUENT_HOSTS) == query(run_queries.merged_frequent_hosts, "host", "requests")
+    assert metric(report.ENDPOINT_COUNTS) == query(run_queries.merged_endpoint_counts, "endpoint", "requests")
+    assert metric(report.TOP_ERROR_ENDPOINTS, pos=True) == query(run_queries.merged_top_error_endpoints, "rank", "endpoint", "requests")
+    assert metric(report.TOP_NOT_FOUND_HOSTS, pos=True) == query(run_queries.merged_top_not_found_hosts, "rank", "host", "requests")
+    assert metric(report.DAILY_UNIQUE_HOSTS) == query(run_queries.merged_daily_unique_hosts, "day", "hosts")
+    assert metric(report.NOT_FOUND_BY_HOUR) == query(run_queries.merged_not_found_by_hour, "hour", "requests")
+    assert metric(report.UNIQUE_HOSTS) == [(None, run_queries.merged_unique_hosts(spark, folder).first().hosts)]
+    stats = run_queries.merged_content_size_stats(spark, folder).first()
+    assert metric(report.MIN_CONTENT_SIZE) == [(None, stats.min_size)]
+    assert metric(report.MAX_CONTENT_SIZE) == [(None, stats.max_size)]
+    avg = metric(report.AVG_CONTENT_SIZE, double=True)[0][1]
+    assert abs(avg - stats.avg_size) < 1e-9
+    per_host = {int(d): v for d, v in metric(report.DAILY_REQUESTS_PER_HOST, double=True)}
+    for r in run_queries.merged_daily_requests_per_host(spark, folder).collect():
+        assert abs(per_host[r.day] - r.avg_requests) < 1e-9
+    assert len(metric(report.NOT_FOUND_ENDPOINTS, pos=True)) <= 40

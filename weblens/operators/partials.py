@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from weblens.functions.predicates import is_non_ok, is_not_found
 from weblens.operators.topk import top_k
 
-# Above this many run versions the latest-version table is joined by shuffle
-# instead of being broadcast.
-MAX_BROADCAST_RUN_VERSIONS = 1_000_000
+# Up to this many run keys, the latest version of each is selected with an
+# in-set filter built from the collected (run_key, computed_at) pairs; beyond
+# it, with a join that Spark plans by the measured size of the pairs.
+MAX_INLINE_RUN_KEYS = 10_000
 
 
 def _log_date(logs: DataFrame) -> Column:
@@ -62,20 +63,24 @@ def endpoint_partials(logs: DataFrame) -> DataFrame:
     )
 
 
-def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
-def latest_versions(runs: DataFrame, max_broadcast: int = MAX_BROADCAST_RUN_VERSIONS) -> DataFrame:
+def latest_versions(runs: DataFrame, max_inline: int = MAX_INLINE_RUN_KEYS) -> DataFrame:
     """The rows of each run key's latest ``computed_at``; earlier versions are dropped entirely.
 
-    The per-key maximum has one row per run key. It is broadcast to the
-    semi-join when its measured size allows, so runs of any size are
-    filtered in place; otherwise the join shuffles on (run_key, computed_at).
+    The per-key maxima (one row per run key) are collected only when there
+    are at most ``max_inline`` of them; they then filter the runs in place as
+    an in-set predicate, with no shuffle of the run rows, so a run holding a
+    large share of all rows is never gathered in one task. Beyond the bound
+    the maxima are semi-joined, and adaptive execution broadcasts them when
+    their measured size allows.
     """
     latest = runs.groupBy("run_key").agg(F.max("computed_at").alias("computed_at"))
-    return runs.join(bounded_broadcast(latest, max_broadcast), ["run_key", "computed_at"], "left_semi")
+    pairs = latest.limit(max_inline + 1).collect()
+    if len(pairs) <= max_inline:
+        if not pairs:
+            return runs.where(F.lit(False))
+        wanted = [F.struct(F.lit(r.run_key), F.lit(r.computed_at)) for r in pairs]
+        return runs.where(F.struct("run_key", "computed_at").isin(wanted))
+    return runs.join(latest, ["run_key", "computed_at"], "left_semi")
 
 
 def latest_run_versions(status_hours: DataFrame) -> DataFrame:

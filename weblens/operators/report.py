@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.predicates import is_not_found
-from weblens.operators.topk import top_k_per_group
+from weblens.operators.topk import rankings_per_group, top_k_per_group
 
 # Metric names, in report order.
 REQUESTS = "requests"
@@ -51,22 +51,25 @@ METRICS = (
 )
 
 RUN = "run_key"
+_ENTRY_FIELDS = ("metric", "item", "position", "long_value", "double_value")
+_ENTRY_TYPES = ("string", "string", "int", "bigint", "double")
 
 
-def _null(type_name: str) -> Column:
-    return F.lit(None).cast(type_name)
+def _entry(metric: str, item: str | None = None, position: str | None = None,
+           long_value: str | None = None, double_value: str | None = None,
+           when: str | None = None) -> str:
+    """One report row as a SQL struct expression; null (and so not emitted) where ``when`` is false."""
+    values = (f"'{metric}'", item, position, long_value, double_value)
+    fields = ", ".join(
+        f"'{n}', CAST({'NULL' if v is None else v} AS {t})" for v, n, t in zip(values, _ENTRY_FIELDS, _ENTRY_TYPES)
+    )
+    entry = f"named_struct({fields})"
+    return entry if when is None else f"IF({when}, {entry}, NULL)"
 
 
-def _rows(df: DataFrame, metric: str, item: Column | None = None, position: Column | None = None,
-          long_value: Column | None = None, double_value: Column | None = None) -> DataFrame:
-    return df.select(
-        F.col(RUN),
-        F.lit(metric).alias("metric"),
-        (_null("string") if item is None else item.cast("string")).alias("item"),
-        (_null("int") if position is None else position.cast("int")).alias("position"),
-        (_null("bigint") if long_value is None else long_value.cast("bigint")).alias("long_value"),
-        (_null("double") if double_value is None else double_value.cast("double")).alias("double_value"),
-    )
+def _emit(df: DataFrame, *entries: str) -> DataFrame:
+    """Report rows for every non-null entry of every row of ``df``."""
+    return df.selectExpr(RUN, f"inline(filter(array({', '.join(entries)}), e -> e IS NOT NULL))")
 
 
 def report_from_partials(
@@ -80,92 +83,99 @@ def report_from_partials(
 
     ``parse_totals(run_key, total_lines, parsed_lines, rejected_lines)`` gives the
     parse-outcome counts; without it the parsed count is the summed requests
-    and the other two are left null.
+    and the other two are left null. Each branch below reads one aggregate
+    and emits every metric it determines, so the whole report is a handful
+    of aggregations and two salted ranking passes.
     """
+    col = F.col
     out: list[DataFrame] = []
 
+    # Run-level scalars from the status hours.
     sizes = status_hours.groupBy(RUN).agg(
         F.sum("requests").alias("requests"),
         (F.sum("size_sum") / F.sum("requests")).alias("avg"),
         F.min("size_min").alias("min"),
         F.max("size_max").alias("max"),
-        F.sum(F.when(is_not_found(), F.col("requests")).otherwise(0)).alias("not_found"),
+        F.sum(F.when(is_not_found(), col("requests")).otherwise(0)).alias("not_found"),
     )
-    if parse_totals is not None:
-        out += [
-            _rows(parse_totals, REQUESTS, long_value=F.col("total_lines")),
-            _rows(parse_totals, PARSED_REQUESTS, long_value=F.col("parsed_lines")),
-            _rows(parse_totals, REJECTED_REQUESTS, long_value=F.col("rejected_lines")),
-        ]
-    else:
-        out += [
-            _rows(sizes, REQUESTS),
-            _rows(sizes, PARSED_REQUESTS, long_value=F.col("requests")),
-            _rows(sizes, REJECTED_REQUESTS),
-        ]
-    out += [
-        _rows(sizes, AVG_CONTENT_SIZE, double_value=F.col("avg")),
-        _rows(sizes, MIN_CONTENT_SIZE, long_value=F.col("min")),
-        _rows(sizes, MAX_CONTENT_SIZE, long_value=F.col("max")),
-        _rows(sizes, NOT_FOUND, long_value=F.col("not_found")),
+    size_entries = [
+        _entry(AVG_CONTENT_SIZE, double_value="`avg`"),
+        _entry(MIN_CONTENT_SIZE, long_value="`min`"),
+        _entry(MAX_CONTENT_SIZE, long_value="`max`"),
+        _entry(NOT_FOUND, long_value="`not_found`"),
     ]
-
-    hosts = host_days.groupBy(RUN, "host").agg(
-        F.sum("requests").alias("requests"), F.sum("not_found").alias("not_found")
+    if parse_totals is None:
+        size_entries = [
+            _entry(REQUESTS),
+            _entry(PARSED_REQUESTS, long_value="`requests`"),
+            _entry(REJECTED_REQUESTS),
+        ] + size_entries
+    else:
+        out.append(_emit(
+            parse_totals,
+            _entry(REQUESTS, long_value="`total_lines`"),
+            _entry(PARSED_REQUESTS, long_value="`parsed_lines`"),
+            _entry(REJECTED_REQUESTS, long_value="`rejected_lines`"),
+        ))
+    out.append(_emit(sizes, *size_entries))
+
+    # Status codes: the first 100 per run (a small bounded key needs no salting).
+    statuses = top_k_per_group(
+        status_hours.groupBy(RUN, "response_code").agg(F.sum("requests").alias("requests")),
+        [RUN], "response_code", 100, value=None, salt_buckets=1,
     )
-    out.append(_rows(hosts.groupBy(RUN).agg(F.count(F.lit(1)).alias("n")), UNIQUE_HOSTS, long_value=F.col("n")))
-
-    statuses = status_hours.groupBy(RUN, "response_code").agg(F.sum("requests").alias("requests"))
-    statuses = top_k_per_group(statuses, [RUN], "response_code", 100, value=None)
-    out.append(_rows(statuses, STATUS_COUNTS, item=F.col("response_code"), long_value=F.col("requests")))
-
-    frequent = hosts.where(F.col("requests") > more_than)
-    out.append(_rows(frequent, FREQUENT_HOSTS, item=F.col("host"), long_value=F.col("requests")))
-
+    out.append(_emit(statuses, _entry(STATUS_COUNTS, item="`response_code`", long_value="`requests`")))
+
+    # Hosts: the distinct count, the frequent ones, and the 404 ranking.
+    hosts = host_days.groupBy(RUN, "host").agg(F.sum("requests").alias("requests"), F.sum("not_found").alias("not_found"))
+    out.append(_emit(hosts.groupBy(RUN).agg(F.count(F.lit(1)).alias("n")), _entry(UNIQUE_HOSTS, long_value="`n`")))
+    out.append(_emit(hosts, _entry(FREQUENT_HOSTS, item="`host`", long_value="`requests`",
+                                   when=f"requests > {more_than}")))
+    host_ranks = rankings_per_group(hosts, [RUN], "host", [("nf", col("not_found") > 0, "not_found", 25)])
+    out.append(_emit(host_ranks, _entry(TOP_NOT_FOUND_HOSTS, item="`host`", position="`nf`",
+                                        long_value="`not_found`", when="`nf` IS NOT NULL")))
+
+    # Endpoints: all counts, plus three rankings in one pass.
     per_endpoint = endpoints.groupBy(RUN, "endpoint").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("non_ok").alias("non_ok"),
-        F.sum("not_found").alias("not_found"),
+        F.sum("requests").alias("requests"), F.sum("non_ok").alias("non_ok"), F.sum("not_found").alias("not_found")
     )
-    out.append(_rows(per_endpoint, ENDPOINT_COUNTS, item=F.col("endpoint"), long_value=F.col("requests")))
-
-    def ranked(df: DataFrame, key: str, value: str, k: int, metric: str) -> DataFrame:
-        totals = df.select(RUN, key, F.col(value).alias("requests")).where(F.col("requests") > 0)
-        top = top_k_per_group(totals, [RUN], key, k)
-        return _rows(top, metric, item=F.col(key), position=F.col("rank"), long_value=F.col("requests"))
-
-    out.append(ranked(per_endpoint, "endpoint", "non_ok", 10, TOP_ERROR_ENDPOINTS))
-
-    host_per_day = host_days.groupBy(RUN, F.dayofmonth("log_date").alias("day"), "host").agg(
-        F.sum("requests").alias("requests")
-    )
-    days = host_per_day.groupBy(RUN, "day").agg(
-        F.count(F.lit(1)).alias("hosts"), (F.sum("requests") / F.count(F.lit(1))).alias("avg")
+    out.append(_emit(per_endpoint, _entry(ENDPOINT_COUNTS, item="`endpoint`", long_value="`requests`")))
+    endpoint_ranks = rankings_per_group(per_endpoint, [RUN], "endpoint", [
+        ("err", col("non_ok") > 0, "non_ok", 10),
+        ("nf_first", col("not_found") > 0, None, 40),
+        ("nf", col("not_found") > 0, "not_found", 20),
+    ])
+    out.append(_emit(
+        endpoint_ranks,
+        _entry(TOP_ERROR_ENDPOINTS, item="`endpoint`", position="`err`", long_value="`non_ok`",
+               when="`err` IS NOT NULL"),
+        _entry(NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`nf_first`", when="`nf_first` IS NOT NULL"),
+        _entry(TOP_NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`nf`", long_value="`not_found`",
+               when="`nf` IS NOT NULL"),
+    ))
+
+    # Days of the month: distinct hosts and requests per host, the first 30.
+    days = (
+        host_days.groupBy(RUN, F.dayofmonth("log_date").alias("day"), "host")
+        .agg(F.sum("requests").alias("requests"))
+        .groupBy(RUN, "day")
+        .agg(F.count(F.lit(1)).alias("hosts"), (F.sum("requests") / F.count(F.lit(1))).alias("avg"))
     )
-    days = top_k_per_group(days, [RUN], "day", 30, value=None)
-    out += [
-        _rows(days, DAILY_UNIQUE_HOSTS, item=F.col("day"), long_value=F.col("hosts")),
-        _rows(days, DAILY_REQUESTS_PER_HOST, item=F.col("day"), double_value=F.col("avg")),
-    ]
-
-    missing = per_endpoint.where(F.col("not_found") > 0).select(RUN, "endpoint")
-    first_missing = top_k_per_group(missing, [RUN], "endpoint", 40, value=None)
-    out.append(_rows(first_missing, NOT_FOUND_ENDPOINTS, item=F.col("endpoint"), position=F.col("rank")))
-    out.append(ranked(per_endpoint, "endpoint", "not_found", 20, TOP_NOT_FOUND_ENDPOINTS))
-    out.append(ranked(hosts, "host", "not_found", 25, TOP_NOT_FOUND_HOSTS))
+    days = top_k_per_group(days, [RUN], "day", 30, value=None, salt_buckets=1)
+    out.append(_emit(days, _entry(DAILY_UNIQUE_HOSTS, item="`day`", long_value="`hosts`"),
+                     _entry(DAILY_REQUESTS_PER_HOST, item="`day`", double_value="`avg`")))
 
+    # 404s by day of the month (first 100) and by hour.
     not_found_rows = status_hours.where(is_not_found())
     by_day = (
         not_found_rows.groupBy(RUN, F.dayofmonth("log_date").alias("day"))
         .agg(F.sum("requests").alias("requests"))
-        .where(F.col("requests") > 0)
-    )
-    by_day = top_k_per_group(by_day, [RUN], "day", 100, value=None)
-    out.append(_rows(by_day, NOT_FOUND_BY_DAY, item=F.col("day"), long_value=F.col("requests")))
-    by_hour = (
-        not_found_rows.groupBy(RUN, "hour").agg(F.sum("requests").alias("requests")).where(F.col("requests") > 0)
+        .where(col("requests") > 0)
     )
-    out.append(_rows(by_hour, NOT_FOUND_BY_HOUR, item=F.col("hour"), long_value=F.col("requests")))
+    by_day = top_k_per_group(by_day, [RUN], "day", 100, value=None, salt_buckets=1)
+    out.append(_emit(by_day, _entry(NOT_FOUND_BY_DAY, item="`day`", long_value="`requests`")))
+    by_hour = not_found_rows.groupBy(RUN, "hour").agg(F.sum("requests").alias("requests")).where(col("requests") > 0)
+    out.append(_emit(by_hour, _entry(NOT_FOUND_BY_HOUR, item="`hour`", long_value="`requests`")))
 
     return reduce(DataFrame.unionByName, out)
 
