@@ -33,34 +33,37 @@ def parse_logs(lines: DataFrame, column: str = "value", carry: tuple[str, ...] =
         F.inline(F.array(F.struct(*carry, line.alias("raw"), clf.clf_tokens(line).alias(_TOKENS))))
     )
     t = F.col(_TOKENS)
-    date_time = clf.wall_clock(t)
-    size = clf.content_size(t.getItem(clf.SIZE_TOKEN))
+    # First the typed fields and the reason, each computed once per row ...
+    typed = staged.select(
+        *carry,
+        "raw",
+        t.getItem(clf.HOST).alias("host"),
+        t.getItem(clf.IDENTD).alias("client_identd"),
+        t.getItem(clf.USER).alias("user_id"),
+        clf.wall_clock(t).alias("date_time"),
+        t.getItem(clf.METHOD).alias("method"),
+        t.getItem(clf.ENDPOINT).alias("endpoint"),
+        t.getItem(clf.PROTOCOL).alias("protocol"),
+        t.getItem(clf.STATUS).try_cast("int").alias("response_code"),
+        clf.content_size(t.getItem(clf.SIZE_TOKEN)).alias("content_size"),
+        clf.instant(t).alias("event_time"),
+        clf.duration_ms(t).alias("duration_ms"),
+        clf.has_clf_shape(t).alias("_shaped"),
+    )
     reason = (
-        F.when(~clf.has_clf_shape(t), F.lit(clf.FORMAT))
-        .when(date_time.isNull(), F.lit(clf.TIMESTAMP))
-        .when(size.isNull(), F.lit(clf.SIZE))
+        F.when(~F.col("_shaped"), F.lit(clf.FORMAT))
+        .when(F.col("date_time").isNull(), F.lit(clf.TIMESTAMP))
+        .when(F.col("content_size").isNull(), F.lit(clf.SIZE))
     )
-    valid = reason.isNull()
-
-    def keep(value: Column) -> Column:
-        return F.when(valid, value)
-
-    return staged.select(
+    with_reason = typed.withColumn("reject_reason", reason)
+    # ... then rejected rows keep only their text and reason.
+    valid = F.col("reject_reason").isNull()
+    return with_reason.select(
         *carry,
         "raw",
         valid.alias("is_valid"),
-        reason.alias("reject_reason"),
-        keep(t.getItem(clf.HOST)).alias("host"),
-        keep(t.getItem(clf.IDENTD)).alias("client_identd"),
-        keep(t.getItem(clf.USER)).alias("user_id"),
-        keep(date_time).alias("date_time"),
-        keep(t.getItem(clf.METHOD)).alias("method"),
-        keep(t.getItem(clf.ENDPOINT)).alias("endpoint"),
-        keep(t.getItem(clf.PROTOCOL)).alias("protocol"),
-        keep(t.getItem(clf.STATUS).try_cast("int")).alias("response_code"),
-        keep(size).alias("content_size"),
-        keep(clf.instant(t)).alias("event_time"),
-        keep(clf.duration_ms(t)).alias("duration_ms"),
+        "reject_reason",
+        *[F.when(valid, F.col(c)).alias(c) for c in schema.REQUEST_COLUMNS],
     )
 
 

@@ -98,14 +98,14 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
 
 
 def read_daily_log_files(spark: SparkSession, path: str) -> DataFrame:
-    """A day's log files (plain or gzip) as lines."""
-    return logs.read_log_text(spark, path)
+    """A day's log files (plain or gzip) as lines, spread over every core."""
+    return logs.spread_lines(logs.read_log_text(spark, path))
 
 
 def daily_traffic_report(spark: SparkSession, tables_dir: str, run_key: str = "daily/all") -> DataFrame:
     """The daily report job over the ``log_lines`` table, stored under a new results folder."""
     root = fresh_folder(spark, "daily-report")
-    lines = read_table(spark, tables_dir, LINES)
+    lines = logs.spread_lines(read_table(spark, tables_dir, LINES))
     stored = run_daily_report(spark, lines, run_key, f"{root}/store", f"{root}/quarantine")
     return stored.select(*[f.name for f in schema.REPORT.fields])
 
@@ -154,6 +154,6 @@ def publish_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     pass ``fmt="kafka"`` to ``weblens.sources.logs.publish_log_lines`` for a topic.
     """
     folder = fresh_folder(spark, "topic")
-    logs.publish_log_lines(read_table(spark, tables_dir, LINES), folder, fmt="parquet")
+    logs.publish_log_lines(logs.spread_lines(read_table(spark, tables_dir, LINES)), folder, fmt="parquet")
     return spark.read.parquet(folder).select("key", "value")
 

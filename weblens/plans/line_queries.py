@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from weblens.operators import parsing, report, topk, traffic
+from weblens.sources.logs import spread_lines
 from weblens.sources.tables import fresh_folder, read_table
 
 LINES = "log_lines"
 MESSAGES = "log_messages"
 
 
+def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_lines(read_table(spark, tables_dir, LINES))
+
+
 def parsed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.parse_logs(read_table(spark, tables_dir, LINES))
+    return parsing.parse_logs(raw_lines(spark, tables_dir))
 
 
 def valid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,12 +53,12 @@ def reject_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_stream_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lenient per-field extraction used by live counts."""
-    return parsing.extract_fields(read_table(spark, tables_dir, LINES))
+    return parsing.extract_fields(raw_lines(spark, tables_dir))
 
 
 def decode_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic message bytes as log line text."""
-    return parsing.decode_messages(read_table(spark, tables_dir, MESSAGES))
+    return parsing.decode_messages(spread_lines(read_table(spark, tables_dir, MESSAGES)))
 
 
 def lines_top_not_found_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ DRAIN = {"availableNow": True}
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, options = stream_table_source(spark, tables_dir, MESSAGES)
-    return read_log_stream(spark, path, fmt="parquet", options=options)
+    spread = spark.sparkContext.defaultParallelism
+    return read_log_stream(spark, path, fmt="parquet", options=options, min_partitions=spread)
 
 
 def _drain(*queries) -> None:

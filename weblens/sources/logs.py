@@ -32,20 +32,26 @@ def read_log_stream(
     source: str,
     fmt: str = "kafka",
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Topic records as a stream with Kafka's columns (``key``, ``value``, ``topic``, ...).
 
     With ``fmt="kafka"`` ``source`` is the topic, read from the earliest
     offset; pass ``kafka.bootstrap.servers`` in ``options``. Any other format
     reads a folder of files with the same columns, which is how recorded
-    topics are replayed and tested.
+    topics are replayed and tested. ``min_partitions`` spreads each
+    micro-batch over at least that many tasks: Kafka splits offset ranges,
+    a file stream is repartitioned round-robin.
     """
     options = dict(options or {})
     if fmt == "kafka":
         options.setdefault("subscribe", source)
         options.setdefault("startingOffsets", "earliest")
+        if min_partitions:
+            options.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
-    return spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
+    stream = spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def log_messages(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -73,3 +79,20 @@ def publish_log_lines(
     else:
         messages.write.format(fmt).options(**options).mode("append").save(sink)
     return messages
+
+
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Lines spread over every core when the input arrives in fewer partitions than that.
+
+    Gzip files and single-row-group Parquet files cannot be split, so they
+    arrive as a few large partitions while parsing is CPU-bound. A round-robin
+    repartition costs one shuffle of the raw text and lets every core parse.
+    Inputs that already have enough partitions, and streams, are returned
+    unchanged.
+    """
+    if lines.isStreaming:
+        return lines
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
