@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from weblens import schema
 from weblens.operators import parsing, partials, report, topk, traffic
-from weblens.plans import archive_queries, line_queries, run_queries
+from weblens.plans import archive_queries, batch_jobs, line_queries, run_queries
 
 T0 = dt.datetime(2024, 1, 5, 10, 0)
 
@@ -197,3 +198,29 @@ def test_merged_report_agrees_with_the_merged_queries(spark):
     for r in run_queries.merged_daily_requests_per_host(spark, folder).collect():
         assert abs(per_host[r.day] - r.avg_requests) < 1e-9
     assert len(metric(report.NOT_FOUND_ENDPOINTS, pos=True)) <= 40
+
+
+def test_daily_job_report_agrees_with_the_line_scalars(spark):
+    folder = data_dir("sf0.001")
+    rep = {(r.metric, r.item): r for r in batch_jobs.daily_traffic_report(spark, folder).collect()}
+    sc = line_queries.report_scalars(spark, folder).first()
+    assert rep[(report.REQUESTS, None)].long_value == sc.num_requests
+    assert rep[(report.PARSED_REQUESTS, None)].long_value == sc.num_parsed
+    assert rep[(report.REJECTED_REQUESTS, None)].long_value == sc.num_rejected
+    assert rep[(report.UNIQUE_HOSTS, None)].long_value == sc.unique_hosts
+    assert rep[(report.NOT_FOUND, None)].long_value == sc.not_found
+    assert rep[(report.MAX_CONTENT_SIZE, None)].long_value == sc.max_size
+    assert abs(rep[(report.AVG_CONTENT_SIZE, None)].double_value - sc.avg_size) < 1e-9
+    top = sorted((r.position, r.item, r.long_value) for (m, _), r in rep.items() if m == report.TOP_NOT_FOUND_ENDPOINTS)
+    assert top == [tuple(r) for r in line_queries.lines_top_not_found_endpoints(spark, folder).collect()]
+
+
+def test_daily_job_keeps_every_rejected_line(spark):
+    folder = data_dir("odd")
+    lines = spark.read.parquet(f"{folder}/log_lines.parquet")
+    store = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/store"
+    batch_jobs.run_daily_report(spark, lines, "daily/test", store)
+    stored = spark.read.parquet(f"{store}/{batch_jobs.REJECTED}")
+    expanded = stored.select("raw", "reject_reason", F.expr("explode(array_repeat(1, CAST(lines AS INT)))"))
+    direct = line_queries.rejected_log_lines(spark, folder)
+    assert expanded.drop("col").exceptAll(direct).count() == 0 and direct.exceptAll(expanded.drop("col")).count() == 0

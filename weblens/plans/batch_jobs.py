@@ -18,19 +18,23 @@ HOST_DAYS = "host_days"
 STATUS_HOURS = "status_hours"
 ENDPOINTS = "endpoints"
 PARSE_TOTALS = "parse_totals"
+REJECTED = "rejected"
 REPORTS = "reports"
 
 
 def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
-    """The run's partial tables and parse totals from one aggregation over parsed lines.
-
-    A single grouping-sets aggregation computes all four tables, so the
-    lines are read and matched once; the combined result is checkpointed to
-    the shared folder and split from there. Every table is stamped with the
-    run key and the time it was computed.
+    """The run's partial tables, parse totals and rejected lines from one aggregation.
+
+    A single grouping-sets aggregation computes everything, so the lines are
+    read and matched once: the three additive partials, and the rejected
+    lines grouped by reason and text (repeats counted, never lost), from
+    which the parse totals follow. The combined result is checkpointed to the
+    shared folder and split from there. Every table is stamped with the run
+    key and the time it was computed.
     """
     keyed = parsed.select(
-        "is_valid",
+        "reject_reason",
+        F.when(~F.col("is_valid"), F.col("raw")).alias("raw"),
         F.to_date("date_time").alias("log_date"),
         F.hour("date_time").alias("hour"),
         "response_code",
@@ -38,19 +42,19 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
         "endpoint",
         "content_size",
     )
-    sets = [["is_valid"], ["log_date", "hour", "response_code"], ["log_date", "host"], ["endpoint"]]
-    keys = ["is_valid", "log_date", "hour", "response_code", "host", "endpoint"]
+    sets = [["reject_reason", "raw"], ["log_date", "hour", "response_code"], ["log_date", "host"], ["endpoint"]]
+    keys = ["reject_reason", "raw", "log_date", "hour", "response_code", "host", "endpoint"]
     combined = (
         keyed.groupingSets(sets, *keys)
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.col("is_valid")).alias("requests"),
+            F.count("host").alias("requests"),
             F.sum("content_size").alias("size_sum"),
             F.min("content_size").alias("size_min"),
             F.max("content_size").alias("size_max"),
             F.count_if(is_not_found()).alias("not_found"),
             F.count_if(is_non_ok()).alias("non_ok"),
-            *[F.grouping(k).alias(f"_all_{k}") for k in ("is_valid", "hour", "host", "endpoint")],
+            *[F.grouping(k).alias(f"_all_{k}") for k in ("raw", "hour", "host", "endpoint")],
         )
         .withColumn("run_key", F.lit(run_key))
         .withColumn("computed_at", F.current_timestamp())
@@ -60,33 +64,36 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
     def grouped_by(col: str) -> DataFrame:
         return combined.where(F.col(f"_all_{col}") == 0)
 
-    validity = grouped_by("is_valid")
-    totals = validity.groupBy("run_key", "computed_at").agg(
+    outcomes = grouped_by("raw")
+    totals = outcomes.groupBy("run_key", "computed_at").agg(
         F.sum("lines").alias("total_lines"),
-        F.sum(F.when(F.col("is_valid"), F.col("lines")).otherwise(0)).alias("parsed_lines"),
-        F.sum(F.when(~F.col("is_valid"), F.col("lines")).otherwise(0)).alias("rejected_lines"),
+        F.sum(F.when(F.col("reject_reason").isNull(), F.col("lines")).otherwise(0)).alias("parsed_lines"),
+        F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("lines")).otherwise(0)).alias("rejected_lines"),
+    )
+    rejected = outcomes.where(F.col("reject_reason").isNotNull()).select(
+        "run_key", "computed_at", "reject_reason", "raw", "lines"
     )
     status_hours = grouped_by("hour").where(F.col("requests") > 0)
     host_days = grouped_by("host").where(F.col("requests") > 0)
     endpoints = grouped_by("endpoint").where(F.col("requests") > 0)
     return {
         PARSE_TOTALS: totals,
+        REJECTED: rejected,
         STATUS_HOURS: status_hours.select(*[f.name for f in schema.RUN_STATUS_HOURS.fields]),
         HOST_DAYS: host_days.select(*[f.name for f in schema.RUN_HOST_DAYS.fields]),
         ENDPOINTS: endpoints.select(*[f.name for f in schema.RUN_ENDPOINTS.fields]),
     }
 
 
-def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store: str, quarantine: str) -> DataFrame:
-    """Parses a day's lines, sets rejects aside, stores the run's partials and its report.
+def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store: str) -> DataFrame:
+    """Parses a day's lines once and stores the run's partials, rejected lines and report.
 
-    Rejected lines go to ``quarantine``; partials and the report go under
-    ``store``, replacing any earlier result of the same run key. Returns the
-    stored report.
+    Everything goes under ``store`` (one folder per table, partitioned by run
+    key), replacing any earlier result of the same run key; rejected lines
+    land in ``<store>/rejected`` with their reason and repeat count. Returns
+    the stored report.
     """
-    parsed = parsing.parse_logs(lines)
-    parsing.rejected_logs(parsed).write.mode("overwrite").parquet(f"{quarantine}/run_key={run_key.replace('/', '_')}")
-    tables = run_partials(parsed, run_key)
+    tables = run_partials(parsing.parse_logs(lines), run_key)
     for name, df in tables.items():
         results.write_partials(df, f"{store}/{name}")
     stored = {name: results.read_results(spark, f"{store}/{name}").where(F.col("run_key") == run_key) for name in tables}
@@ -106,7 +113,7 @@ def daily_traffic_report(spark: SparkSession, tables_dir: str, run_key: str = "d
     """The daily report job over the ``log_lines`` table, stored under a new results folder."""
     root = fresh_folder(spark, "daily-report")
     lines = logs.spread_lines(read_table(spark, tables_dir, LINES))
-    stored = run_daily_report(spark, lines, run_key, f"{root}/store", f"{root}/quarantine")
+    stored = run_daily_report(spark, lines, run_key, f"{root}/store")
     return stored.select(*[f.name for f in schema.REPORT.fields])
 
 
