@@ -224,3 +224,15 @@ def test_daily_job_keeps_every_rejected_line(spark):
     expanded = stored.select("raw", "reject_reason", F.expr("explode(array_repeat(1, CAST(lines AS INT)))"))
     direct = line_queries.rejected_log_lines(spark, folder)
     assert expanded.drop("col").exceptAll(direct).count() == 0 and direct.exceptAll(expanded.drop("col")).count() == 0
+
+
+def test_run_reports_give_each_run_its_own_metrics(spark):
+    folder = data_dir("sf0.01")
+    rep = run_queries.run_reports(spark, folder)
+    got = {(r.run_key, r.long_value) for r in rep.where(F.col("metric") == report.UNIQUE_HOSTS).collect()}
+    latest = partials.latest_versions(spark.read.parquet(f"{folder}/run_host_days.parquet"))
+    want = {(r.run_key, r.n) for r in latest.groupBy("run_key").agg(F.count_distinct("host").alias("n")).collect()}
+    assert got == want
+    ranks = rep.where(F.col("metric") == report.TOP_NOT_FOUND_HOSTS).groupBy("run_key").agg(
+        F.max("position").alias("last"), F.count(F.lit(1)).alias("n"))
+    assert all(r.last == r.n <= 25 for r in ranks.collect())

@@ -76,16 +76,21 @@ def unique_hosts(logs: DataFrame) -> DataFrame:
     return logs.agg(F.count_distinct("host").alias("hosts"))
 
 
+def _host_days(logs: DataFrame, grain: str) -> DataFrame:
+    """Requests per (day, host): the first of two aggregation levels, combined map-side."""
+    return logs.groupBy(_day(grain), "host").agg(F.count(F.lit(1)).alias("requests"))
+
+
 def daily_unique_hosts(logs: DataFrame, grain: str = DAY_OF_MONTH, limit: int | None = 30) -> DataFrame:
     """Distinct hosts per day, the ``limit`` first days ascending."""
-    per_day = logs.groupBy(_day(grain)).agg(F.count_distinct("host").alias("hosts"))
+    per_day = _host_days(logs, grain).groupBy("day").agg(F.count("host").alias("hosts"))
     return _first(per_day, "day", limit)
 
 
 def daily_requests_per_host(logs: DataFrame, grain: str = DAY_OF_MONTH, limit: int | None = 30) -> DataFrame:
     """Requests divided by distinct hosts per day (true division), first days ascending."""
-    per_day = logs.groupBy(_day(grain)).agg(
-        (F.count(F.lit(1)) / F.count_distinct("host")).cast("double").alias("avg_requests")
+    per_day = _host_days(logs, grain).groupBy("day").agg(
+        (F.sum("requests") / F.count("host")).cast("double").alias("avg_requests")
     )
     return _first(per_day, "day", limit)
 
