@@ -27,7 +27,7 @@ def parse_logs(lines: DataFrame, column: str = "value", carry: tuple[str, ...] =
     """
     # The tokens come out of a one-row generator: filters on the parse
     # outcome stop above it instead of being pushed below the projection,
-    # where they would run the line pattern again for every reference.
+    # where they would run the line pattern again for every use of the tokens.
     line = F.col(column)
     staged = lines.select(
         F.inline(F.array(F.struct(*carry, line.alias("raw"), clf.clf_tokens(line).alias(_TOKENS))))

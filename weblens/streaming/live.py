@@ -30,8 +30,6 @@ COORDINATES = ("topic", "partition", "offset", "timestamp")
 DECODE = "decode"
 PARSE = "parse"
 
-Trigger = dict
-
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Topic coordinates, the decoded ``raw`` line and its parse outcome, one row per message."""
@@ -50,14 +48,14 @@ def quarantined_messages(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("is_valid")).select("topic", "partition", "offset", "raw", reason.alias("reason"))
 
 
-def _start(writer, checkpoint: str, trigger: Trigger | None) -> StreamingQuery:
+def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
 
 
-def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: Trigger | None, partition_by: str | None = None):
+def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict | None, partition_by: str | None = None):
     writer = df.writeStream.format("parquet").option("path", path).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -76,7 +74,7 @@ def archive_stream(
     checkpoint: str,
     quarantine_path: str | None = None,
     quarantine_checkpoint: str | None = None,
-    trigger: Trigger | None = None,
+    trigger: dict | None = None,
 ) -> list[StreamingQuery]:
     """Continuously archives valid records by ``log_date``; rejects go to their own folder.
 
@@ -93,7 +91,7 @@ def archive_stream(
     return queries
 
 
-def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuously sets aside messages that cannot be decoded or parsed."""
     return _file_sink(quarantined_messages(parsed_messages(messages)), path, checkpoint, trigger)
 
@@ -106,7 +104,7 @@ def arrival_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def archive_by_arrival_stream(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def archive_by_arrival_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Archives valid records partitioned by arrival date rather than request date."""
     return _file_sink(arrival_records(parsed_messages(messages)), path, checkpoint, trigger, "arrival_date")
 
@@ -118,7 +116,7 @@ def _overwrite_each_batch(path: str):
     return write
 
 
-def parse_counts_stream(messages: DataFrame, path: str, checkpoint: str, trigger: Trigger | None = None) -> StreamingQuery:
+def parse_counts_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Running totals of messages, parsed lines and rejects; the stored row is replaced each batch."""
     parsed = parsed_messages(messages)
     totals = parsed.agg(
@@ -131,7 +129,7 @@ def parse_counts_stream(messages: DataFrame, path: str, checkpoint: str, trigger
 
 
 def daily_unique_hosts_stream(
-    messages: DataFrame, path: str, checkpoint: str, rsd: float = 0.01, trigger: Trigger | None = None
+    messages: DataFrame, path: str, checkpoint: str, rsd: float = 0.01, trigger: dict | None = None
 ) -> StreamingQuery:
     """HyperLogLog++ estimates of distinct hosts per wall-clock date, kept current in ``path``.
 
@@ -153,7 +151,7 @@ def endpoint_views_stream(
     size: str = "10 minutes",
     slide: str = "5 minutes",
     watermark: str = "10 minutes",
-    trigger: Trigger | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Live views per endpoint and sliding event-time window, upserted by window and endpoint.
 
@@ -183,7 +181,7 @@ def finalized_views_stream(
     size: str = "10 minutes",
     slide: str = "5 minutes",
     watermark: str = "10 minutes",
-    trigger: Trigger | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
     """Append-mode live views: each window's counts are written once, after the watermark passes its end."""
     parsed = parsed_messages(messages).where(F.col("is_valid")).select("event_time", "endpoint")
