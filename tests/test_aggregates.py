@@ -236,3 +236,15 @@ def test_run_reports_give_each_run_its_own_metrics(spark):
     ranks = rep.where(F.col("metric") == report.TOP_NOT_FOUND_HOSTS).groupBy("run_key").agg(
         F.max("position").alias("last"), F.count(F.lit(1)).alias("n"))
     assert all(r.last == r.n <= 25 for r in ranks.collect())
+
+
+def test_summary_report_equals_the_stored_daily_report(spark):
+    folder = data_dir("sf0.001")
+    direct = report.summary_report(line_queries.parsed_lines(spark, folder), "daily/all")
+    stored = batch_jobs.daily_traffic_report(spark, folder, run_key="daily/all")
+
+    def rows(df):
+        return sorted((r.metric, r.item or "", r.position or 0, r.long_value, round(r.double_value or 0.0, 9))
+                      for r in df.collect())
+
+    assert rows(direct) == rows(stored)

@@ -106,3 +106,14 @@ def test_publish_then_decode_gives_back_every_line(spark):
     assert back.exceptAll(lines).count() == 0 and lines.exceptAll(back).count() == 0
     # the decoder also strips one trailing line break, which raw lines never carry
     assert decoded.count() == lines.count()
+
+
+def test_archive_logs_by_event_or_ingest_date(spark):
+    logs = archive_queries.archived_requests(spark, data_dir("sf0.001")).drop("log_date")
+    by_event, by_ingest = f"{_tmp()}/event", f"{_tmp()}/ingest"
+    archive.archive_logs(logs, by_event)
+    archive.archive_logs(logs, by_ingest, partition_by="ingest")
+    event_dates = archive.read_archive(spark, by_event).select("log_date").distinct().count()
+    assert event_dates == logs.select(F.to_date("date_time")).distinct().count()
+    ingest = archive.read_archive(spark, by_ingest).select("log_date").distinct().collect()
+    assert [r.log_date for r in ingest] == [dt.date.today()]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.predicates import is_not_found
+from weblens.operators import partials
 from weblens.operators.topk import rankings_per_group, top_k_per_group
 
 # Metric names, in report order.
@@ -209,3 +210,40 @@ def report_scalars(parsed: DataFrame) -> DataFrame:
         F.count("host").alias("unique_hosts"),
         F.coalesce(F.sum("not_found"), F.lit(0).cast("bigint")).alias("not_found"),
     )
+
+
+def summary_report(parsed: DataFrame, run_key: str) -> DataFrame:
+    """The nineteen-metric report of parsed lines under ``run_key``, without storing anything.
+
+    Computes the three partials and the parse totals from ``parsed`` and
+    derives the report from them. The stored daily job
+    (``weblens.plans.batch_jobs.run_daily_report``) computes the same in one
+    aggregation and keeps the partials for later merges.
+    """
+    logs = parsed.where(F.col("is_valid"))
+
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn(RUN, F.lit(run_key))
+
+    totals = parsed.agg(
+        F.count(F.lit(1)).alias("total_lines"),
+        F.count_if(F.col("is_valid")).alias("parsed_lines"),
+        F.count_if(~F.col("is_valid")).alias("rejected_lines"),
+    )
+    return report_from_partials(
+        keyed(partials.host_day_partials(logs)),
+        keyed(partials.status_hour_partials(logs)),
+        keyed(partials.endpoint_partials(logs)),
+        parse_totals=keyed(totals),
+    )
+
+
+def merge_runs(host_days: DataFrame, status_hours: DataFrame, endpoints: DataFrame, run_key: str) -> DataFrame:
+    """One report over the latest version of every stored run, labelled ``run_key``.
+
+    Runs are added as partials; thresholds and limits apply after the merge.
+    """
+    def merged(df: DataFrame) -> DataFrame:
+        return partials.latest_versions(df).withColumn(RUN, F.lit(run_key))
+
+    return report_from_partials(merged(host_days), merged(status_hours), merged(endpoints))

@@ -87,14 +87,11 @@ def merged_report(spark: SparkSession, tables_dir: str, run_key: str = MERGED_RU
     Parse-outcome counts are not among the stored partials, so the report's
     line and reject counts are null and its parsed count is the summed requests.
     """
-
-    def label(df: DataFrame) -> DataFrame:
-        return df.withColumn("run_key", F.lit(run_key))
-
-    return report.report_from_partials(
-        label(_latest(spark, tables_dir, HOST_DAYS)),
-        label(_latest(spark, tables_dir, STATUS_HOURS)),
-        label(_latest(spark, tables_dir, ENDPOINTS)),
+    return report.merge_runs(
+        _runs(spark, tables_dir, HOST_DAYS),
+        _runs(spark, tables_dir, STATUS_HOURS),
+        _runs(spark, tables_dir, ENDPOINTS),
+        run_key,
     )
 
 

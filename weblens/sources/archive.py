@@ -28,6 +28,22 @@ def append_archive(records: DataFrame, path: str) -> None:
     _writer(records).mode("append").parquet(path)
 
 
+def archive_logs(logs: DataFrame, path: str, partition_by: str = "event") -> None:
+    """Appends request records to the archive, one folder per date.
+
+    ``partition_by="event"`` files each record under the date of its written
+    wall clock, so backfills land on the right day; ``"ingest"`` files it
+    under today's date, as a writer keyed by arrival would.
+    """
+    if partition_by == "event":
+        dated = logs.withColumn("log_date", F.to_date("date_time"))
+    elif partition_by == "ingest":
+        dated = logs.withColumn("log_date", F.current_date())
+    else:
+        raise ValueError(f"partition_by must be 'event' or 'ingest', not {partition_by!r}")
+    append_archive(dated, path)
+
+
 def replace_archive_dates(records: DataFrame, path: str) -> None:
     """Writes records, replacing exactly the ``log_date`` folders they contain; other dates stay."""
     _writer(records).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)

@@ -144,6 +144,27 @@ def daily_unique_hosts_stream(
     return _start(writer, checkpoint, trigger)
 
 
+def upsert_endpoint_views(views: DataFrame, store_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Stores a stream of windowed counts by window and endpoint; later updates replace earlier ones.
+
+    Update mode emits each changed (window, endpoint) count per micro-batch;
+    the rows are appended to ``store_path`` under the stream's query id with
+    the batch id, and readers keep each key's row of the highest batch id
+    (``weblens.operators.views.current_endpoint_views``). A retried batch
+    appends identical rows, so it changes nothing.
+    """
+    spark = views.sparkSession
+    holder: dict[str, str] = {}
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if "id" not in holder:
+            holder["id"] = stream_query_id(spark, checkpoint)
+        append_view_batch(batch, store_path, holder["id"], batch_id)
+
+    writer = views.writeStream.outputMode("update").foreachBatch(upsert)
+    return _start(writer, checkpoint, trigger)
+
+
 def endpoint_views_stream(
     messages: DataFrame,
     store_path: str,
@@ -155,23 +176,11 @@ def endpoint_views_stream(
 ) -> StreamingQuery:
     """Live views per endpoint and sliding event-time window, upserted by window and endpoint.
 
-    Update mode emits each changed (window, endpoint) count per micro-batch;
-    they are appended to ``store_path`` with the batch id and the query id, and
-    readers keep each key's latest count. The watermark bounds the state:
-    rows later than it are not counted.
+    The watermark bounds the state: rows later than it are not counted.
     """
-    spark = messages.sparkSession
     parsed = parsed_messages(messages).where(F.col("is_valid")).select("event_time", "endpoint")
     views = windowed_endpoint_views(parsed, size, slide, watermark)
-    holder: dict[str, str] = {}
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if "id" not in holder:
-            holder["id"] = stream_query_id(spark, checkpoint)
-        append_view_batch(batch, store_path, holder["id"], batch_id)
-
-    writer = views.writeStream.outputMode("update").foreachBatch(upsert)
-    return _start(writer, checkpoint, trigger)
+    return upsert_endpoint_views(views, store_path, checkpoint, trigger)
 
 
 def finalized_views_stream(
