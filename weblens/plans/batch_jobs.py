@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,8 +96,11 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
     the stored report.
     """
     tables = run_partials(parsing.parse_logs(lines), run_key)
-    for name, df in tables.items():
-        results.write_partials(df, f"{store}/{name}")
+    # The tables are independent small jobs over the checkpointed aggregate;
+    # submitting them together lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(results.write_partials, df, f"{store}/{name}") for name, df in tables.items()]:
+            done.result()
     stored = {name: results.read_results(spark, f"{store}/{name}").where(F.col("run_key") == run_key) for name in tables}
     run_report = report.report_from_partials(
         stored[HOST_DAYS], stored[STATUS_HOURS], stored[ENDPOINTS], parse_totals=stored[PARSE_TOTALS]
