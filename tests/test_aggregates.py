@@ -248,3 +248,12 @@ def test_summary_report_equals_the_stored_daily_report(spark):
                       for r in df.collect())
 
     assert rows(direct) == rows(stored)
+
+
+def test_latest_versions_agree_above_and_below_the_collect_bound(spark):
+    for name in ("run_host_days", "run_status_hours", "run_endpoints"):
+        runs = spark.read.parquet(f"{data_dir('odd')}/{name}.parquet")
+        inline = partials.latest_versions(runs)
+        joined = partials.latest_versions(runs, max_inline=1)
+        assert inline.count() == joined.count()
+        assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0

@@ -74,12 +74,13 @@ def latest_versions(runs: DataFrame, max_inline: int = MAX_INLINE_RUN_KEYS) -> D
     their measured size allows.
     """
     latest = runs.groupBy("run_key").agg(F.max("computed_at").alias("computed_at"))
-    pairs = latest.limit(max_inline + 1).collect()
+    # Instants travel as epoch microseconds, so no time zone is involved.
+    pairs = latest.select("run_key", F.unix_micros("computed_at").alias("at")).limit(max_inline + 1).collect()
     if len(pairs) <= max_inline:
         if not pairs:
             return runs.where(F.lit(False))
-        wanted = [F.struct(F.lit(r.run_key), F.lit(r.computed_at)) for r in pairs]
-        return runs.where(F.struct("run_key", "computed_at").isin(wanted))
+        wanted = [F.struct(F.lit(r.run_key), F.lit(r.at)) for r in pairs]
+        return runs.where(F.struct("run_key", F.unix_micros("computed_at")).isin(wanted))
     return runs.join(latest, ["run_key", "computed_at"], "left_semi")
 
 
