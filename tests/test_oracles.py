@@ -21,6 +21,7 @@ PAIRS = {
     "rejected_log_lines": (L.rejected_log_lines, L.REJECTED_LOG_LINES_SQL),
     "parse_counts": (L.parse_counts, L.PARSE_COUNTS_SQL),
     "reject_reason_counts": (L.reject_reason_counts, L.REJECT_REASON_COUNTS_SQL),
+    "reject_samples": (L.reject_samples, L.REJECT_SAMPLES_SQL),
     "extract_stream_fields": (L.extract_stream_fields, L.EXTRACT_STREAM_FIELDS_SQL),
     "decode_log_messages": (L.decode_log_messages, L.DECODE_LOG_MESSAGES_SQL),
     "lines_top_not_found_endpoints": (L.lines_top_not_found_endpoints, L.LINES_TOP_NOT_FOUND_ENDPOINTS_SQL),

@@ -13,6 +13,7 @@ from weblens import schema
 from weblens.functions import clf, extract
 from weblens.functions.messages import message_line
 from weblens.functions.predicates import is_non_ok, is_not_found
+from weblens.operators.topk import top_k_per_group
 
 _TOKENS = "_clf"
 
@@ -105,6 +106,21 @@ def reject_reason_counts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def reject_samples(parsed: DataFrame, n: int = 5) -> DataFrame:
+    """Per reject reason: the rejected lines, and the first ``n`` distinct texts in code-point order.
+
+    One row per reason and sample: ``lines`` is the reason's total, repeated
+    on each of its samples; ``position`` numbers the samples from 1. The
+    samples come from a salted per-reason ranking, so a reason holding most
+    of the rejects is never sorted in one task.
+    """
+    rejected = parsed.where(~F.col("is_valid")).groupBy("reject_reason", "raw").agg(F.count(F.lit(1)).alias("copies"))
+    totals = rejected.groupBy("reject_reason").agg(F.sum("copies").alias("lines"))
+    samples = top_k_per_group(rejected.select("reject_reason", "raw"), ["reject_reason"], "raw", n, value=None,
+                              label="position")
+    return samples.join(totals, "reject_reason").select("reject_reason", "lines", "position", "raw")
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Topic records to log text: UTF-8, JSON-string quoting undone, one line break removed.
 

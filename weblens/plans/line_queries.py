@@ -41,6 +41,11 @@ def rejected_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def reject_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per reject reason: its line count and the first five distinct rejected texts."""
+    return parsing.reject_samples(parsed_lines(spark, tables_dir))
+
+
 def parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All lines, parsed lines and rejected lines."""
     return parsing.parse_counts(parsed_lines(spark, tables_dir))
@@ -166,6 +171,15 @@ REJECT_REASON_COUNTS_SQL = f"""
 SELECT reject_reason, count(*) AS lines FROM ({PARSE_LOG_LINES_SQL}) WHERE NOT is_valid GROUP BY reject_reason
 """
 
+REJECT_SAMPLES_SQL = f"""
+WITH r AS (SELECT raw, reject_reason FROM ({PARSE_LOG_LINES_SQL}) WHERE NOT is_valid),
+t AS (SELECT reject_reason, count(*) AS lines FROM r GROUP BY reject_reason),
+k AS (SELECT reject_reason, raw, row_number() OVER (PARTITION BY reject_reason ORDER BY raw) AS position
+      FROM (SELECT DISTINCT reject_reason, raw FROM r))
+SELECT reject_reason, lines, CAST(position AS INTEGER) AS position, raw
+FROM k JOIN t USING (reject_reason) WHERE position <= 5
+"""
+
 LINES_TOP_NOT_FOUND_ENDPOINTS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY requests DESC, endpoint) AS INTEGER) AS rank, endpoint, requests
 FROM (SELECT endpoint, count(*) AS requests FROM ({VALID_LOG_RECORDS_SQL}) WHERE response_code = 404 GROUP BY endpoint)
