@@ -23,10 +23,27 @@ MESSAGES = "log_messages"
 DRAIN = {"availableNow": True}
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for one streaming job: the caller's settings, state spread over every core.
+
+    A stateful query keeps as many state partitions as shuffle partitions at
+    its first start. This job sizes them to the cluster's parallelism in its
+    own session, leaving the caller's session untouched.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
+    return session
+
+
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    path, options = stream_table_source(spark, tables_dir, MESSAGES)
-    spread = spark.sparkContext.defaultParallelism
-    return read_log_stream(spark, path, fmt="parquet", options=options, min_partitions=spread)
+    """The recorded topic as a stream, read in a job session of its own."""
+    session = stream_session(spark)
+    path, options = stream_table_source(session, tables_dir, MESSAGES)
+    spread = session.sparkContext.defaultParallelism
+    return read_log_stream(session, path, fmt="parquet", options=options, min_partitions=spread)
 
 
 def _drain(*queries) -> None:
