@@ -133,7 +133,7 @@ def backfill_archive(
     the next run. Rejected lines with their reasons go to ``quarantine_path``.
     """
     drain = {"availableNow": True}
-    lines = logs.read_log_text_stream(spark, log_folder)
+    lines = logs.read_log_text_stream(spark, log_folder, min_partitions=spark.sparkContext.defaultParallelism)
     parsed = parsing.parse_logs(lines)
     records = parsing.archive_records(parsed)
     rejects = parsing.rejected_logs(parsed)

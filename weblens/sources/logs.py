@@ -19,12 +19,19 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def read_log_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Log files arriving in a folder, as a stream of lines; each file is read once."""
+def read_log_text_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, min_partitions: int | None = None
+) -> DataFrame:
+    """Log files arriving in a folder, as a stream of lines; each file is read once.
+
+    ``min_partitions`` spreads each micro-batch round-robin over that many
+    tasks, since gzip files cannot be split and parsing is CPU-bound.
+    """
     reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.text(path)
+    lines = reader.text(path)
+    return lines.repartition(min_partitions) if min_partitions else lines
 
 
 def read_log_stream(
