@@ -96,16 +96,16 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
     the stored report.
     """
     tables = run_partials(parsing.parse_logs(lines), run_key)
-    # The tables are independent small jobs over the checkpointed aggregate;
-    # submitting them together lets the scheduler run them side by side.
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for done in [pool.submit(results.write_partials, df, f"{store}/{name}") for name, df in tables.items()]:
-            done.result()
-    stored = {name: results.read_results(spark, f"{store}/{name}").where(F.col("run_key") == run_key) for name in tables}
     run_report = report.report_from_partials(
-        stored[HOST_DAYS], stored[STATUS_HOURS], stored[ENDPOINTS], parse_totals=stored[PARSE_TOTALS]
+        tables[HOST_DAYS], tables[STATUS_HOURS], tables[ENDPOINTS], parse_totals=tables[PARSE_TOTALS]
     )
-    results.write_report(run_report, f"{store}/{REPORTS}")
+    writes = [(results.write_partials, df, f"{store}/{name}") for name, df in tables.items()]
+    writes.append((results.write_report, run_report, f"{store}/{REPORTS}"))
+    # Every table, the report included, reads the checkpointed aggregate;
+    # submitting the writes together lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(write, df, path) for write, df, path in writes]:
+            done.result()
     return results.read_results(spark, f"{store}/{REPORTS}").where(F.col("run_key") == run_key)
 
 
