@@ -9,6 +9,8 @@ partials merge exactly across runs.
 Every operator is a plain ``DataFrame -> DataFrame`` function built from
 built-in Spark SQL expressions, so the same code serves batch and streaming
 input and compiles into whole-stage generated code.
-"""
 
-__all__ = ["schema"]
+Subpackages: ``functions`` (column expressions), ``operators`` (DataFrame
+operators), ``sources`` (readers and writers), ``streaming`` (Structured
+Streaming jobs) and ``plans`` (end-to-end jobs over a folder of tables).
+"""
