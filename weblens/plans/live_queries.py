@@ -41,7 +41,7 @@ def stream_session(spark: SparkSession) -> SparkSession:
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded topic as a stream, read in a job session of its own."""
     session = stream_session(spark)
-    path, options = stream_table_source(session, tables_dir, MESSAGES)
+    path, options = stream_table_source(tables_dir, MESSAGES)
     spread = session.sparkContext.defaultParallelism
     return read_log_stream(session, path, fmt="parquet", options=options, min_partitions=spread)
 

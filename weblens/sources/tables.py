@@ -34,20 +34,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/weblens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hpath).isDirectory()
+def stream_table_source(folder: str, name: str) -> tuple[str, dict[str, str]]:
+    """Path and options under which a file stream reads table ``name`` of ``folder``.
 
-
-def stream_table_source(spark: SparkSession, folder: str, name: str) -> tuple[str, dict[str, str]]:
-    """Path and options under which a file stream reads table ``name``.
-
-    File streams watch folders. A table stored as a single file is watched
-    through a glob that matches only it, with the folder as base path.
+    File streams watch folders. A glob that matches only the table, with the
+    folder as base path, reads it whether it is stored as a single file or as
+    a folder of part files.
     """
-    path = table_path(folder, name)
-    if is_folder(spark, path):
-        return path, {}
-    return f"{path}*", {"basePath": folder.rstrip("/")}
+    return f"{table_path(folder, name)}*", {"basePath": folder.rstrip("/")}
