@@ -117,3 +117,19 @@ def test_archive_logs_by_event_or_ingest_date(spark):
     assert event_dates == logs.select(F.to_date("date_time")).distinct().count()
     ingest = archive.read_archive(spark, by_ingest).select("log_date").distinct().collect()
     assert [r.log_date for r in ingest] == [dt.date.today()]
+
+
+def test_rerunning_the_daily_job_replaces_its_run_only(spark):
+    store = f"{_tmp()}/store"
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    batch_jobs.run_daily_report(spark, lines, "daily/other", store)
+    first = batch_jobs.run_daily_report(spark, lines, "daily/a", store).count()
+    second = batch_jobs.run_daily_report(spark, lines, "daily/a", store).count()
+    assert first == second
+    for name in (batch_jobs.HOST_DAYS, batch_jobs.STATUS_HOURS, batch_jobs.ENDPOINTS, batch_jobs.REJECTED):
+        stored = spark.read.parquet(f"{store}/{name}")
+        versions = stored.groupBy("run_key").agg(F.count_distinct("computed_at").alias("v")).collect()
+        assert {(r.run_key, r.v) for r in versions} == {("daily/a", 1), ("daily/other", 1)}
+    reports = spark.read.parquet(f"{store}/{batch_jobs.REPORTS}")
+    assert reports.where(F.col("run_key") == "daily/a").count() == second
+    assert reports.where(F.col("run_key") == "daily/other").count() == first
