@@ -131,3 +131,14 @@ def test_nothing_is_dropped_and_repeats_are_kept(spark):
     assert (counts.total_lines, counts.parsed_lines, counts.rejected_lines) == (5, 2, 3)
     assert parsing.valid_logs(parsed).count() == 2
     assert parsing.rejected_logs(parsed).count() == 3
+
+
+def test_parse_cases_hold_without_ansi_mode(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    lines = [line for line, _, _ in CASES]
+    rows = {r.raw: r for r in parsing.parse_logs(session.createDataFrame([(v,) for v in lines], "value string")).collect()}
+    for line, reason, fields in CASES:
+        assert rows[line].reject_reason == reason, line
+        for name, value in fields.items():
+            assert getattr(rows[line], name) == value, (line, name)
