@@ -142,3 +142,15 @@ def test_parse_cases_hold_without_ansi_mode(spark):
         assert rows[line].reject_reason == reason, line
         for name, value in fields.items():
             assert getattr(rows[line], name) == value, (line, name)
+
+
+def test_extract_fields_read_unicode_whitespace_and_strict_line_ends(spark):
+    lines = [
+        BASE.replace("192.0.2.1", "192.0.2 1"),  # no-break space inside the host
+        BASE + " 87\r",  # the line ends with a carriage return, not digits
+        BASE + " 87",
+    ]
+    rows = parsing.extract_fields(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert rows[0].host == "192.0.2"
+    assert rows[1].content_size is None and rows[1].response_code == 200
+    assert rows[2].content_size == 87
