@@ -27,7 +27,15 @@ from pyspark.sql import functions as F
 from weblens.functions.predicates import is_non_ok, is_not_found
 from weblens.operators.traffic import endpoint_counts, host_counts
 
-DEFAULT_SALT_BUCKETS = 64
+# Salt buckets per group: at least this many, and at least one per core, so a
+# group holding most rows still spreads its first ranking round over the cluster.
+MIN_SALT_BUCKETS = 64
+
+
+def _salt_buckets(df: DataFrame, requested: int | None) -> int:
+    if requested is not None:
+        return requested
+    return max(MIN_SALT_BUCKETS, df.sparkSession.sparkContext.defaultParallelism)
 
 
 def _order(key: str, value: str | None) -> list[Column]:
@@ -50,7 +58,7 @@ def top_k_per_group(
     k: int,
     value: str | None = "requests",
     label: str = "rank",
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """The k best rows of every group, exact, in two rounds (see the module notes).
 
@@ -59,6 +67,7 @@ def top_k_per_group(
     pass ``salt_buckets=1`` for a single round.
     """
     order = _order(key, value)
+    salt_buckets = _salt_buckets(counts, salt_buckets)
     candidates = counts
     if salt_buckets > 1:
         bucket = (F.abs(F.xxhash64(key)) % salt_buckets).alias("_bucket")
@@ -99,7 +108,7 @@ def rankings_per_group(
     group: list[str],
     key: str,
     specs: list[tuple[str, Column, str | None, int]],
-    salt_buckets: int = DEFAULT_SALT_BUCKETS,
+    salt_buckets: int | None = None,
 ) -> DataFrame:
     """Several exact per-group top-k rankings of the same rows in one pass.
 
@@ -116,6 +125,7 @@ def rankings_per_group(
         return [F.desc(eligible), *tail]
 
     staged = rows.select("*", *[eligible.alias(f"_ok_{name}") for name, eligible, _, _ in specs])
+    salt_buckets = _salt_buckets(rows, salt_buckets)
     if salt_buckets > 1:
         staged = staged.withColumn("_bucket", F.abs(F.xxhash64(key)) % salt_buckets)
         local = Window.partitionBy(*group, "_bucket")
