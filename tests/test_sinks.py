@@ -12,6 +12,7 @@ from tests.support import data_dir
 from weblens import schema
 from weblens.functions.messages import message_line
 from weblens.operators import views
+from weblens.operators.archive import replace_dates
 from weblens.operators.parsing import archive_records, parse_logs
 from weblens.plans import archive_queries, batch_jobs, view_queries
 from weblens.sources import archive, logs, results, views_store
@@ -133,3 +134,14 @@ def test_rerunning_the_daily_job_replaces_its_run_only(spark):
     reports = spark.read.parquet(f"{store}/{batch_jobs.REPORTS}")
     assert reports.where(F.col("run_key") == "daily/a").count() == second
     assert reports.where(F.col("run_key") == "daily/other").count() == first
+
+
+def test_replace_dates_preview_equals_the_reingest_job(spark):
+    path = f"{_tmp()}/archive"
+    stored = archive_queries.archived_requests(spark, data_dir("sf0.001"))
+    archive.append_archive(stored, path)
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    preview = replace_dates(archive.read_archive(spark, path), archive_records(parse_logs(lines))).checkpoint()
+    batch_jobs.reingest_dates(lines, path)
+    after = archive.read_archive(spark, path)
+    assert preview.exceptAll(after).count() == 0 and after.exceptAll(preview).count() == 0

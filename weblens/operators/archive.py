@@ -45,11 +45,12 @@ def dates_with_repeats(archive: DataFrame) -> DataFrame:
 
 
 def replace_dates(archive: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """The archive after re-ingesting ``new_rows``: every date they touch is replaced.
+    """The archive as re-ingesting ``new_rows`` leaves it: every date they touch is replaced.
 
-    Archived rows are kept only for dates the new rows do not have; the
-    anti-join is on the small set of touched dates.
+    A preview of ``weblens.sources.archive.replace_archive_dates``. The touched
+    dates (at most one per day) are collected and filter the archive as an
+    in-set predicate, which prunes its date partitions and needs no join.
     """
-    touched = new_rows.select("log_date").distinct()
-    kept = archive.join(touched, "log_date", "left_anti")
+    touched = [r.log_date for r in new_rows.select("log_date").distinct().collect()]
+    kept = archive.where(~F.col("log_date").isin(touched)) if touched else archive
     return new_rows.select(*schema.ARCHIVE_COLUMNS).unionByName(kept.select(*schema.ARCHIVE_COLUMNS))
