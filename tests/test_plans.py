@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import data_dir
 from weblens.operators import parsing, topk
 from weblens.plans import archive_queries, line_queries, run_queries
+from weblens.plans.batch_jobs import partials_aggregate
 from weblens.sources import archive
 
 
@@ -59,3 +60,13 @@ def test_archive_reads_prune_date_partitions(spark):
     assert "PartitionFilters: [isnotnull(log_date" in plan and "log_date#" in plan
     assert df.count() == archive_queries.archived_requests(spark, data_dir("sf0.001")).where(
         F.col("log_date") == "2024-02-10").count()
+
+
+def test_daily_aggregate_reads_and_matches_each_line_once(spark):
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    plan = _plan(partials_aggregate(parsing.parse_logs(lines), "daily/x"))
+    assert plan.count("FileScan") == 1
+    assert plan.count("regexp_replace") == 1
+    assert plan.count("Expand") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_count" in plan

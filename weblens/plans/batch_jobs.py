@@ -24,15 +24,11 @@ REJECTED = "rejected"
 REPORTS = "reports"
 
 
-def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
-    """The run's partial tables, parse totals and rejected lines from one aggregation.
+def partials_aggregate(parsed: DataFrame, run_key: str) -> DataFrame:
+    """The run's partials, rejected lines and outcome counts as one grouping-sets aggregation.
 
-    A single grouping-sets aggregation computes everything, so the lines are
-    read and matched once: the three additive partials, and the rejected
-    lines grouped by reason and text (repeats counted, never lost), from
-    which the parse totals follow. The combined result is checkpointed to the
-    shared folder and split from there. Every table is stamped with the run
-    key and the time it was computed.
+    One scan and one match of every line, one shuffle: rows of each grouping
+    set are told apart by the ``_all_*`` grouping flags.
     """
     keyed = parsed.select(
         "reject_reason",
@@ -46,7 +42,7 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
     )
     sets = [["reject_reason", "raw"], ["log_date", "hour", "response_code"], ["log_date", "host"], ["endpoint"]]
     keys = ["reject_reason", "raw", "log_date", "hour", "response_code", "host", "endpoint"]
-    combined = (
+    return (
         keyed.groupingSets(sets, *keys)
         .agg(
             F.count(F.lit(1)).alias("lines"),
@@ -60,9 +56,21 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
         )
         .withColumn("run_key", F.lit(run_key))
         .withColumn("computed_at", F.current_timestamp())
-        .checkpoint()
     )
 
+
+def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
+    """The run's partial tables, parse totals and rejected lines from one aggregation.
+
+    A single grouping-sets aggregation computes everything, so the lines are
+    read and matched once: the three additive partials, and the rejected
+    lines grouped by reason and text (repeats counted, never lost), from
+    which the parse totals follow. The combined result is checkpointed to the
+    shared folder and split from there. Every table is stamped with the run
+    key and the time it was computed.
+    """
+    combined = partials_aggregate(parsed, run_key).checkpoint()
+
     def grouped_by(col: str) -> DataFrame:
         return combined.where(F.col(f"_all_{col}") == 0)
 
