@@ -117,3 +117,21 @@ def test_parse_counts_stream_adds_up(spark):
     counts = live_queries.stream_parse_counts(spark, data_dir("odd")).first()
     total = spark.read.parquet(f"{data_dir('odd')}/log_messages.parquet").count()
     assert counts.messages == total == counts.parsed + counts.rejected
+
+
+def test_running_totals_and_host_sketches_survive_restarts(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic = Topic(spark, root)
+    counts, hosts = f"{root}/counts", f"{root}/hosts"
+    # Made-up lines for the test: valid requests from changing hosts, and broken lines.
+    batches = [
+        [_line(1, "/a"), "broken", _line(2, "/b").replace("10.0.0.1", "10.0.0.2")],
+        [_line(3, "/a").replace("10.0.0.1", "10.0.0.3"), "", _line(4, "/c")],
+    ]
+    for lines in batches:
+        topic.send(lines)
+        live.parse_counts_stream(topic.stream(), counts, f"{root}/cp-counts", trigger=DRAIN).awaitTermination()
+        live.daily_unique_hosts_stream(topic.stream(), hosts, f"{root}/cp-hosts", trigger=DRAIN).awaitTermination()
+    total = spark.read.parquet(counts).first()
+    assert (total.messages, total.parsed, total.rejected) == (6, 4, 2)
+    assert [(r.date, r.hosts) for r in spark.read.parquet(hosts).collect()] == [(dt.date(2024, 1, 1), 3)]
