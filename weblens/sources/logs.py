@@ -99,7 +99,9 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     """
     if lines.isStreaming:
         return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
+    try:
+        target = lines.sparkSession.sparkContext.defaultParallelism
+        current = lines.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
         return lines
-    return lines.repartition(target)
+    return lines if current >= target else lines.repartition(target)
