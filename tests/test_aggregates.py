@@ -257,3 +257,18 @@ def test_latest_versions_agree_above_and_below_the_collect_bound(spark):
         joined = partials.latest_versions(runs, max_inline=1)
         assert inline.count() == joined.count()
         assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+
+
+def test_several_rankings_in_one_pass_equal_brute_force(spark):
+    rows = [(g, f"k{i:03d}", (i * 31 + g) % 17, (i * 7) % 5) for g in range(3) for i in range(400)]
+    df = spark.createDataFrame(rows, "g int, key string, a bigint, b bigint")
+    specs = [("by_a", F.col("a") > 0, "a", 7), ("first_b", F.col("b") > 0, None, 5)]
+    got = topk.rankings_per_group(df, ["g"], "key", specs, salt_buckets=6).collect()
+    for name, col, value_index, k in (("by_a", "a", 2, 7), ("first_b", "b", None, 5)):
+        have = {(r.g, r.key, r[name]) for r in got if r[name] is not None}
+        want = set()
+        for g in range(3):
+            eligible = [r for r in rows if r[0] == g and r[2 if col == "a" else 3] > 0]
+            order = (lambda r: (-r[value_index], r[1])) if value_index is not None else (lambda r: r[1])
+            want |= {(g, r[1], i + 1) for i, r in enumerate(sorted(eligible, key=order)[:k])}
+        assert have == want, name
