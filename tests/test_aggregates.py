@@ -272,3 +272,24 @@ def test_several_rankings_in_one_pass_equal_brute_force(spark):
             order = (lambda r: (-r[value_index], r[1])) if value_index is not None else (lambda r: r[1])
             want |= {(g, r[1], i + 1) for i, r in enumerate(sorted(eligible, key=order)[:k])}
         assert have == want, name
+
+
+def test_merging_stored_daily_runs_gives_every_metric(spark):
+    store = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/store"
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    halves = lines.randomSplit([0.5, 0.5], seed=11)
+    batch_jobs.run_daily_report(spark, halves[0], "daily/one", store)
+    batch_jobs.run_daily_report(spark, halves[1], "daily/two", store)
+
+    def stored(name):
+        return spark.read.parquet(f"{store}/{name}")
+
+    merged = report.merge_runs(stored(batch_jobs.HOST_DAYS), stored(batch_jobs.STATUS_HOURS),
+                               stored(batch_jobs.ENDPOINTS), "both", parse_totals=stored(batch_jobs.PARSE_TOTALS))
+    whole = report.summary_report(parsing.parse_logs(lines), "both")
+
+    def rows(df):
+        return sorted((r.metric, r.item or "", r.position or 0, r.long_value, round(r.double_value or 0.0, 9))
+                      for r in df.collect())
+
+    assert rows(merged) == rows(whole)

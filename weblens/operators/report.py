@@ -238,12 +238,28 @@ def summary_report(parsed: DataFrame, run_key: str) -> DataFrame:
     )
 
 
-def merge_runs(host_days: DataFrame, status_hours: DataFrame, endpoints: DataFrame, run_key: str) -> DataFrame:
+def merge_runs(
+    host_days: DataFrame,
+    status_hours: DataFrame,
+    endpoints: DataFrame,
+    run_key: str,
+    parse_totals: DataFrame | None = None,
+) -> DataFrame:
     """One report over the latest version of every stored run, labelled ``run_key``.
 
     Runs are added as partials; thresholds and limits apply after the merge.
+    ``parse_totals`` (stored per run version by the daily job) adds the
+    parse-outcome counts; without it they are null.
     """
+
     def merged(df: DataFrame) -> DataFrame:
         return partials.latest_versions(df).withColumn(RUN, F.lit(run_key))
 
-    return report_from_partials(merged(host_days), merged(status_hours), merged(endpoints))
+    totals = None
+    if parse_totals is not None:
+        totals = merged(parse_totals).groupBy(RUN).agg(
+            F.sum("total_lines").alias("total_lines"),
+            F.sum("parsed_lines").alias("parsed_lines"),
+            F.sum("rejected_lines").alias("rejected_lines"),
+        )
+    return report_from_partials(merged(host_days), merged(status_hours), merged(endpoints), parse_totals=totals)
