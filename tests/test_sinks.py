@@ -145,3 +145,14 @@ def test_replace_dates_preview_equals_the_reingest_job(spark):
     batch_jobs.reingest_dates(lines, path)
     after = archive.read_archive(spark, path)
     assert preview.exceptAll(after).count() == 0 and after.exceptAll(preview).count() == 0
+
+
+def test_scan_results_keys_do_not_depend_on_the_session_time_zone(spark):
+    rows = [("daily/a", dt.datetime(2024, 3, 2, 0, 31, 25), 5)]
+    keys = []
+    for zone in ("UTC", "America/New_York"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", zone)
+        df = session.createDataFrame(rows, "run_key string, computed_at timestamp, requests bigint")
+        keys.append(results.scan_results(df, ["run_key", "computed_at"]).first().key)
+    assert keys[0] == keys[1] == "daily/a/2024-03-02T00:31:25.000000Z"

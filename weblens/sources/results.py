@@ -38,7 +38,17 @@ def scan_results(results: DataFrame, key_columns: list[str]) -> DataFrame:
     """Every stored row as one keyed record: ``key`` joins the key columns with '/',
     ``value`` is a JSON object of the remaining cells."""
     cells = [c for c in results.columns if c not in key_columns]
-    key = F.concat_ws("/", *[F.col(c).cast("string") for c in key_columns])
+    session_zone = results.sparkSession.conf.get("spark.sql.session.timeZone")
+    types = dict(results.dtypes)
+
+    def part(c: str):
+        if types[c] == "timestamp":
+            # Instants render as UTC, so keys do not depend on the session time zone.
+            utc = F.to_utc_timestamp(F.col(c), session_zone)
+            return F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+        return F.col(c).cast("string")
+
+    key = F.concat_ws("/", *[part(c) for c in key_columns])
     return results.select(key.alias("key"), F.to_json(F.struct(*cells)).alias("value"))
 
 
