@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -154,3 +155,15 @@ def test_extract_fields_read_unicode_whitespace_and_strict_line_ends(spark):
     assert rows[0].host == "192.0.2"
     assert rows[1].content_size is None and rows[1].response_code == 200
     assert rows[2].content_size == 87
+
+
+def test_decode_handles_json_escapes_like_a_json_parser(spark):
+    # Made-up message bodies for the test, each a JSON string with escapes.
+    bodies = [r'"café \/path\n"', r'"smile 😀"', r'"tab\tand\\backslash"', r'"quote \" inside\r\n"']
+    df = spark.createDataFrame([("t", 0, i, b.encode()) for i, b in enumerate(bodies)],
+                               "topic string, partition int, offset bigint, value binary")
+    got = {r.offset: r.line for r in parsing.decode_messages(df).collect()}
+    for i, body in enumerate(bodies):
+        want = json.loads(body)
+        want = want[:-2] if want.endswith("\r\n") else want[:-1] if want.endswith("\n") else want
+        assert got[i] == want
