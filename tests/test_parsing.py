@@ -167,3 +167,9 @@ def test_decode_handles_json_escapes_like_a_json_parser(spark):
         want = json.loads(body)
         want = want[:-2] if want.endswith("\r\n") else want[:-1] if want.endswith("\n") else want
         assert got[i] == want
+
+
+def test_raw_envelope_keeps_quoted_text(spark):
+    df = spark.createDataFrame([("t", 0, 0, b'"quoted"\n')], "topic string, partition int, offset bigint, value binary")
+    assert parsing.decode_messages(df, envelope="raw").first().line == '"quoted"'
+    assert parsing.decode_messages(df).first().line == "quoted"

@@ -27,9 +27,18 @@ def unquote_json_string(text: Column) -> Column:
     return F.when(text.rlike(JSON_STRING_PATTERN), decoded).otherwise(text)
 
 
-def message_line(value: Column) -> Column:
-    """The log line a message carries: UTF-8 text, JSON-unquoted, one line break removed."""
-    return F.regexp_replace(unquote_json_string(utf8_text(value)), TRAILING_LINE_BREAK, "")
+def message_line(value: Column, envelope: str = "json") -> Column:
+    """The log line a message carries: UTF-8 text, JSON-unquoted, one line break removed.
+
+    ``envelope="raw"`` is for topics whose values are the bare line: the text
+    is then taken as it is, apart from the line break.
+    """
+    text = utf8_text(value)
+    if envelope == "json":
+        text = unquote_json_string(text)
+    elif envelope != "raw":
+        raise ValueError(f"envelope must be 'json' or 'raw', not {envelope!r}")
+    return F.regexp_replace(text, TRAILING_LINE_BREAK, "")
 
 
 def json_string_bytes(line: Column) -> Column:

@@ -121,12 +121,14 @@ def reject_samples(parsed: DataFrame, n: int = 5) -> DataFrame:
     return samples.join(totals, "reject_reason").select("reject_reason", "lines", "position", "raw")
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
+def decode_messages(messages: DataFrame, envelope: str = "json") -> DataFrame:
     """Topic records to log text: UTF-8, JSON-string quoting undone, one line break removed.
 
-    ``line`` is null for tombstones and for bytes that are not UTF-8.
+    ``line`` is null for tombstones and for bytes that are not UTF-8. With
+    ``envelope="raw"`` values are taken as bare lines (no JSON unquoting).
     """
-    return messages.select("topic", "partition", "offset", message_line(F.col("value")).alias("line"))
+    line = message_line(F.col("value"), envelope)
+    return messages.select("topic", "partition", "offset", line.alias("line"))
 
 
 def extract_fields(lines: DataFrame, column: str = "value") -> DataFrame:
