@@ -8,6 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weblens.sources.tables import shared_folder
+
 #: Characters that the model looks back.
 ORDER = 4
 #: One in so many URLs with a rule sets the threshold instead of training the models.
@@ -97,6 +99,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RU
     nothing to tell apart and the score threshold is 0. Rows may repeat; URLs
     that are null count as empty; other columns are ignored.
     """
+    shared_folder(pages.sparkSession)  # for the checkpoint
     rule, verdict = matching_rule(rules)
     urls = with_host_and_path(pages.select("page_id", "url")).withColumns({"rule": rule, "ruled": verdict})
     addresses = urls.groupBy("host", "path", "ruled").agg(F.count("*").alias("n"))
