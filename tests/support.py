@@ -18,6 +18,7 @@ TABLES = (
     "run_host_days",
     "run_status_hours",
     "run_endpoints",
+    "run_parse_totals",
 )
 
 

@@ -250,13 +250,9 @@ def test_summary_report_equals_the_stored_daily_report(spark):
     assert rows(direct) == rows(stored)
 
 
-def test_latest_versions_agree_above_and_below_the_collect_bound(spark):
-    for name in ("run_host_days", "run_status_hours", "run_endpoints"):
-        runs = spark.read.parquet(f"{data_dir('odd')}/{name}.parquet")
-        inline = partials.latest_versions(runs)
-        joined = partials.latest_versions(runs, max_inline=1)
-        assert inline.count() == joined.count()
-        assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
+def test_latest_versions_drop_earlier_ones(spark):
+    runs = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("a", 2, 7), ("b", 1, 8)], "run_key string, computed_at int, n int")
+    assert sorted(r.n for r in partials.latest_versions(runs).collect()) == [6, 7, 8]
 
 
 def test_several_rankings_in_one_pass_equal_brute_force(spark):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,3 +174,13 @@ def test_raw_envelope_keeps_quoted_text(spark):
     df = spark.createDataFrame([("t", 0, 0, b'"quoted"\n')], "topic string, partition int, offset bigint, value binary")
     assert parsing.decode_messages(df, envelope="raw").first().line == '"quoted"'
     assert parsing.decode_messages(df).first().line == "quoted"
+
+
+def test_long_truncated_lines_take_no_longer_than_whole_ones(spark):
+    # Made-up lines: the request of 200,000 characters has no closing quote.
+    line = 'h - - [01/Mar/2024:10:00:00 +0000] "GET /' + 'x"a' * 66_000
+    df = spark.createDataFrame([(line,), (line.replace('"a', "aa"),)], "value string").coalesce(1)
+    parsing.parse_logs(df).collect()
+    start = time.perf_counter()
+    assert [r.reject_reason for r in parsing.parse_logs(df).collect()] == ["format", "format"]
+    assert time.perf_counter() - start < 5

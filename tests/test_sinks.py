@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from weblens import schema
 from weblens.functions.messages import message_line
-from weblens.operators import views
+from weblens.operators import partials, report, views
 from weblens.operators.archive import replace_dates
 from weblens.operators.parsing import archive_records, parse_logs
 from weblens.plans import archive_queries, batch_jobs, view_queries
@@ -156,3 +158,74 @@ def test_scan_results_keys_do_not_depend_on_the_session_time_zone(spark):
         df = session.createDataFrame(rows, "run_key string, computed_at timestamp, requests bigint")
         keys.append(results.scan_results(df, ["run_key", "computed_at"]).first().key)
     assert keys[0] == keys[1] == "daily/a/2024-03-02T00:31:25.000000Z"
+
+
+# Log lines below are made up for the tests.
+def _line(day: int, endpoint: str, size: str = "5") -> str:
+    return f'h{day} - - [{day:02d}/Mar/2024:10:00:00 +0000] "GET {endpoint} HTTP/1.1" 200 {size}'
+
+
+def _backfill(spark, root: str, folder: str) -> None:
+    batch_jobs.backfill_archive(spark, f"{root}/{folder}", f"{root}/archive", f"{root}/rejects", f"{root}/cp-{folder}")
+
+
+def _log_file(path: str, *lines: str, days_old: int = 0) -> None:
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w") as file:
+        file.write("".join(f"{line}\n" for line in lines))
+    then = time.time() - days_old * 86400
+    os.utime(path, (then, then))
+
+
+def _endpoints(spark, root: str) -> list[str]:
+    return sorted(r.endpoint for r in archive.read_archive(spark, f"{root}/archive").collect())
+
+
+def test_several_backfills_and_repairs_share_one_archive(spark):
+    root = _tmp()
+    _log_file(f"{root}/a/1.log", _line(1, "/a"), _line(2, "/b"), "junk")
+    _log_file(f"{root}/b/1.log", _line(1, "/c"))
+    _backfill(spark, root, "a")
+    _backfill(spark, root, "b")
+    _log_file(f"{root}/a/old.log", _line(1, "/old"), _line(1, "/old"), days_old=30)
+    _backfill(spark, root, "a")
+    _backfill(spark, root, "a")  # nothing new
+    assert _endpoints(spark, root) == ["/a", "/b", "/c", "/old", "/old"]
+    assert [r.raw for r in spark.read.parquet(f"{root}/rejects").collect()] == ["junk"]
+    more = archive_records(parse_logs(spark.createDataFrame([(_line(2, "/d"),)], "value string")))
+    archive.append_archive(more, f"{root}/archive")
+    archive.rewrite_distinct_dates(spark, f"{root}/archive")
+    assert _endpoints(spark, root) == ["/a", "/b", "/c", "/d", "/old"]
+    batch_jobs.reingest_dates(spark.createDataFrame([(_line(1, "/new"),)], "value string"), f"{root}/archive")
+    assert _endpoints(spark, root) == ["/b", "/d", "/new"]
+
+
+def test_a_rerun_replaces_all_tables_of_its_run_and_keys_stay_text(spark):
+    store = f"{_tmp()}/store"
+    run = lambda key, *lines: batch_jobs.run_daily_report(spark, spark.createDataFrame([(x,) for x in lines], "value string"), key, store)
+    for key in ("2024-03-05", "007", "7"):
+        run(key, _line(1, "/a"), "junk")
+    run("007", _line(1, "/a"))
+    assert {r.run_key for r in results.read_results(spark, f"{store}/{batch_jobs.REJECTED}").collect()} == {"2024-03-05", "7"}
+    run("7", "junk")
+    hosts = results.read_results(spark, f"{store}/{batch_jobs.HOST_DAYS}")
+    assert sorted(r.run_key for r in hosts.collect()) == ["007", "2024-03-05"]
+    assert {r.run_key for r in results.read_results(spark, f"{store}/{batch_jobs.REPORTS}").collect()} == {"2024-03-05", "007", "7"}
+
+
+def test_sizes_near_the_64_bit_limit_are_averaged(spark):
+    most = 2**63 - 1
+    lines = spark.createDataFrame([(_line(1, "/a", str(most)),)] * 2, "value string")
+    parsed = parse_logs(lines)
+    assert report.report_scalars(parsed).first().avg_size == float(most)
+    store = f"{_tmp()}/store"
+    stored = batch_jobs.run_daily_report(spark, lines, "big", store)
+    assert float(most) in {r.double_value for r in stored.collect()}
+    sizes = spark.createDataFrame([(1, most, most, most)] * 2, "requests bigint, size_sum bigint, size_min bigint, size_max bigint")
+    assert partials.merged_content_size_stats(sizes).first().avg_size == float(most)
+
+
+def test_published_lines_read_back_as_json_strings(spark):
+    path = f"{_tmp()}/topic"
+    logs.publish_log_lines(spark.createDataFrame([('a "b" \\ é',)], "value string"), path, fmt="parquet")
+    assert [json.loads(bytes(r.value)) for r in spark.read.parquet(path).collect()] == ['a "b" \\ é']

@@ -90,14 +90,11 @@ def test_archive_stream_restarts_without_duplicates(spark):
     topic = Topic(spark, root)
     # Made-up lines for the test: two valid requests and one broken line.
     topic.send([_line(1, "/a"), _line(2, "/b"), "not a log line"])
-    args = (f"{root}/archive", f"{root}/cp", f"{root}/quarantine", f"{root}/cp-q")
-    for q in live.archive_stream(topic.stream(), *args, trigger=DRAIN):
-        q.awaitTermination()
-    for q in live.archive_stream(topic.stream(), *args, trigger=DRAIN):  # nothing new: adds nothing
-        q.awaitTermination()
+    args = (f"{root}/archive", f"{root}/cp", f"{root}/quarantine")
+    live.archive_stream(topic.stream(), *args, trigger=DRAIN).awaitTermination()
+    live.archive_stream(topic.stream(), *args, trigger=DRAIN).awaitTermination()  # nothing new: adds nothing
     topic.send([_line(3, "/c")])
-    for q in live.archive_stream(topic.stream(), *args, trigger=DRAIN):
-        q.awaitTermination()
+    live.archive_stream(topic.stream(), *args, trigger=DRAIN).awaitTermination()
     archive = read_archive(spark, f"{root}/archive")
     assert sorted(r.endpoint for r in archive.collect()) == ["/a", "/b", "/c"]
     assert [r.log_date for r in archive.select("log_date").distinct().collect()] == [dt.date(2024, 1, 1)]

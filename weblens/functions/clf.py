@@ -34,23 +34,26 @@ SIZE = "size"
 MAX_OFFSET_SECONDS = 18 * 3600
 
 # (?U): \s, \S and \w follow Unicode rules; (?s): '.' also crosses line breaks.
-# Possessive quantifiers are used wherever backtracking cannot change the
-# match, which keeps failing lines linear; the endpoint and protocol keep
-# ordinary quantifiers because their split depends on backtracking.
+# All quantifiers over long runs are possessive, so the work grows with the
+# line's length, even if its closing quote is missing. The quote can end the
+# endpoint, end the protocol, or stand alone after white space; each place has
+# its own branch. _QUOTED reads a token up to a quote before white space.
 # The outer alternation makes every line match: groups stay empty when the
 # first branch fails.
+_QUOTED = r'([^\s"]*+(?:"(?!\s)[^\s"]*+)*+)"'
 CLF_PATTERN = (
     r"(?sU)^(?:"
     r"(\S++) (\S++) (\S++) "  # 1-3 host, identd, user
     r"\[(?:([0-9]{2})/(\w{3})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})|[\w:/]++)"  # 4-9 wall clock
     r"\s([+\-][0-9]{4})\] "  # 10 offset
-    r'"(\S++) (\S+)\s*(\S*)\s*" '  # 11-13 method, endpoint, protocol
-    r"([0-9]{3}) (\S++)"  # 14-15 status, size
-    r"(?:\s+([0-9]{1,18})\s*\z|.*)"  # 16 digits-only tail
-    r"|.*)"
+    r'"(\S++) '  # 11 method
+    rf'(?:(\S++)\s++(?:{_QUOTED}|(\S++)\s++")|(?!"\s){_QUOTED}) '  # 12-14 endpoint, protocol; 15 endpoint alone
+    r"([0-9]{3}) (\S++)"  # 16-17 status, size
+    r"(?:\s++([0-9]{1,18})\s*+\z|.*+)"  # 18 digits-only tail
+    r"|.*+)"
 )
 GROUPS = 16
-_REPLACEMENT = " ".join(f"${i}" for i in range(1, GROUPS + 1))
+_REPLACEMENT = " ".join([*(f"${i}" for i in range(1, 12)), "$12$15", "$13$14", "$16", "$17", "$18"])
 
 # Positions in the token array.
 HOST, IDENTD, USER, DAY, MONTH, YEAR, HOUR, MINUTE, SECOND, OFFSET = range(10)

@@ -26,12 +26,6 @@ from pyspark.sql import functions as F
 from weblens.functions.predicates import is_non_ok, is_not_found
 from weblens.operators.topk import top_k
 
-# Up to this many run keys, the latest version of each is selected with an
-# in-set filter built from the collected (run_key, computed_at) pairs; beyond
-# it, with a join that Spark plans by the measured size of the pairs.
-MAX_INLINE_RUN_KEYS = 10_000
-
-
 def _log_date(logs: DataFrame) -> Column:
     return F.col("log_date") if "log_date" in logs.columns else F.to_date("date_time").alias("log_date")
 
@@ -44,16 +38,27 @@ def host_day_partials(logs: DataFrame) -> DataFrame:
     )
 
 
-def status_hour_partials(logs: DataFrame) -> DataFrame:
-    """Requests and size sum/min/max per log_date, wall-clock hour and status."""
+def status_hour_totals(logs: DataFrame) -> DataFrame:
+    """Requests and size sum/min/max per log_date, wall-clock hour and status; the sum is a decimal, so it can't overflow."""
     return logs.groupBy(_log_date(logs), F.hour("date_time").alias("hour"), "response_code").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.sum("content_size").alias("size_sum"),
+        F.sum(F.col("content_size").cast("decimal(20,0)")).alias("size_sum"),
         F.min("content_size").alias("size_min"),
         F.max("content_size").alias("size_max"),
     )
 
 
+def as_stored(totals: DataFrame) -> DataFrame:
+    """Status-hour totals with ``size_sum`` as a 64-bit number: sums beyond its range become the nearest one in it."""
+    most = F.lit(2**63 - 1)
+    return totals.withColumn("size_sum", F.greatest(-most, F.least(most, F.col("size_sum"))).cast("bigint"))
+
+
+def status_hour_partials(logs: DataFrame) -> DataFrame:
+    """The status-hour totals of ``logs`` as runs store them."""
+    return as_stored(status_hour_totals(logs))
+
+
 def endpoint_partials(logs: DataFrame) -> DataFrame:
     """All, non-200 and 404 requests per endpoint."""
     return logs.groupBy("endpoint").agg(
@@ -63,24 +68,12 @@ def endpoint_partials(logs: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(runs: DataFrame, max_inline: int = MAX_INLINE_RUN_KEYS) -> DataFrame:
+def latest_versions(runs: DataFrame) -> DataFrame:
     """The rows of each run key's latest ``computed_at``; earlier versions are dropped entirely.
 
-    The per-key maxima (one row per run key) are collected only when there
-    are at most ``max_inline`` of them; they then filter the runs in place as
-    an in-set predicate, with no shuffle of the run rows, so a run holding a
-    large share of all rows is never gathered in one task. Beyond the bound
-    the maxima are semi-joined, and adaptive execution broadcasts them when
-    their measured size allows.
+    Spark broadcasts the latest versions, one row per run key, if their size allows.
     """
     latest = runs.groupBy("run_key").agg(F.max("computed_at").alias("computed_at"))
-    # Instants travel as epoch microseconds, so no time zone is involved.
-    pairs = latest.select("run_key", F.unix_micros("computed_at").alias("at")).limit(max_inline + 1).collect()
-    if len(pairs) <= max_inline:
-        if not pairs:
-            return runs.where(F.lit(False))
-        wanted = [F.struct(F.lit(r.run_key), F.lit(r.at)) for r in pairs]
-        return runs.where(F.struct("run_key", F.unix_micros("computed_at")).isin(wanted))
     return runs.join(latest, ["run_key", "computed_at"], "left_semi")
 
 
@@ -102,12 +95,18 @@ def merged_content_size_stats(status_hours: DataFrame) -> DataFrame:
     requests = F.sum("requests")
     return status_hours.agg(
         F.coalesce(requests, F.lit(0).cast("bigint")).alias("requests"),
-        (F.sum("size_sum") / requests).cast("double").alias("avg_size"),
+        (F.sum(F.col("size_sum").cast("decimal(28,0)")) / requests).cast("double").alias("avg_size"),
         F.min("size_min").alias("min_size"),
         F.max("size_max").alias("max_size"),
     )
 
 
+def merged_parse_counts(parse_totals: DataFrame) -> DataFrame:
+    """Lines read, parsed and rejected, added over all runs; 0 without runs."""
+    zero = F.lit(0).cast("bigint")
+    return parse_totals.agg(*(F.coalesce(F.sum(c), zero).alias(c) for c in ("total_lines", "parsed_lines", "rejected_lines")))
+
+
 def merged_status_counts(status_hours: DataFrame, limit: int = 100) -> DataFrame:
     counts = status_hours.groupBy("response_code").agg(F.sum("requests").alias("requests"))
     return counts.orderBy("response_code").limit(limit)

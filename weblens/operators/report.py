@@ -94,7 +94,7 @@ def report_from_partials(
     # Run-level scalars from the status hours.
     sizes = status_hours.groupBy(RUN).agg(
         F.sum("requests").alias("requests"),
-        (F.sum("size_sum") / F.sum("requests")).alias("avg"),
+        (F.sum(F.col("size_sum").cast("decimal(28,0)")) / F.sum("requests")).cast("double").alias("avg"),
         F.min("size_min").alias("min"),
         F.max("size_max").alias("max"),
         F.sum(F.when(is_not_found(), col("requests")).otherwise(0)).alias("not_found"),
@@ -192,7 +192,7 @@ def report_scalars(parsed: DataFrame) -> DataFrame:
     per_host = parsed.groupBy("host").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(valid).alias("parsed"),
-        F.sum("content_size").alias("size_sum"),
+        F.sum(F.col("content_size").cast("decimal(20,0)")).alias("size_sum"),
         F.count("content_size").alias("sizes"),
         F.min("content_size").alias("min_size"),
         F.max("content_size").alias("max_size"),
@@ -232,7 +232,7 @@ def summary_report(parsed: DataFrame, run_key: str) -> DataFrame:
     )
     return report_from_partials(
         keyed(partials.host_day_partials(logs)),
-        keyed(partials.status_hour_partials(logs)),
+        keyed(partials.status_hour_totals(logs)),
         keyed(partials.endpoint_partials(logs)),
         parse_totals=keyed(totals),
     )

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from weblens import schema
 from weblens.functions.predicates import is_non_ok, is_not_found
-from weblens.operators import parsing, report
+from weblens.operators import parsing, partials, report
 from weblens.sources import archive, logs, results
 from weblens.sources.tables import fresh_folder, read_table
+from weblens.streaming import live
 
 LINES = "log_lines"
 
@@ -47,7 +48,7 @@ def partials_aggregate(parsed: DataFrame, run_key: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count("host").alias("requests"),
-            F.sum("content_size").alias("size_sum"),
+            F.sum(F.col("content_size").cast("decimal(20,0)")).alias("size_sum"),
             F.min("content_size").alias("size_min"),
             F.max("content_size").alias("size_max"),
             F.count_if(is_not_found()).alias("not_found"),
@@ -107,12 +108,12 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
     run_report = report.report_from_partials(
         tables[HOST_DAYS], tables[STATUS_HOURS], tables[ENDPOINTS], parse_totals=tables[PARSE_TOTALS]
     )
-    writes = [(results.write_partials, df, f"{store}/{name}") for name, df in tables.items()]
-    writes.append((results.write_report, run_report, f"{store}/{REPORTS}"))
+    tables[STATUS_HOURS] = partials.as_stored(tables[STATUS_HOURS])
+    writes = [(df, f"{store}/{name}") for name, df in [*tables.items(), (REPORTS, run_report)]]
     # Every table, the report included, reads the checkpointed aggregate;
     # submitting the writes together lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-        for done in [pool.submit(write, df, path) for write, df, path in writes]:
+        for done in [pool.submit(results.write_run, df, path, run_key) for df, path in writes]:
             done.result()
     return results.read_results(spark, f"{store}/{REPORTS}").where(F.col("run_key") == run_key)
 
@@ -136,30 +137,15 @@ def backfill_archive(
     """Appends the valid records of every new log file in ``log_folder`` to the archive.
 
     Runs as a drained file stream: the checkpoint remembers which files were
-    ingested and the file sink commits each batch once, so running the job
-    again over the same files adds nothing, and new files are picked up by
-    the next run. Rejected lines with their reasons go to ``quarantine_path``.
+    ingested, so running the job again over the same files adds nothing, and
+    new files are picked up by the next run, however old they are. Other jobs,
+    backfills of other folders too, can fill the same archive. Rejected lines
+    with their reasons go to ``quarantine_path``; each line is parsed once.
     """
-    drain = {"availableNow": True}
-    lines = logs.read_log_text_stream(spark, log_folder, min_partitions=spark.sparkContext.defaultParallelism)
-    parsed = parsing.parse_logs(lines)
-    records = parsing.archive_records(parsed)
-    rejects = parsing.rejected_logs(parsed)
-    queries = [
-        records.writeStream.format("parquet")
-        .option("path", archive_path)
-        .option("checkpointLocation", f"{checkpoint_root}/archive")
-        .partitionBy("log_date")
-        .trigger(**drain)
-        .start(),
-        rejects.writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .trigger(**drain)
-        .start(),
-    ]
-    for q in queries:
-        q.awaitTermination()
+    live.store_parsed_stream(
+        parsing.parse_logs(logs.read_log_text_stream(spark, log_folder)),
+        parsing.archive_records, parsing.rejected_logs, archive_path, quarantine_path, checkpoint_root, {"availableNow": True},
+    ).awaitTermination()
 
 
 def reingest_dates(lines: DataFrame, archive_path: str) -> None:

@@ -42,8 +42,7 @@ def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The recorded topic as a stream, read in a job session of its own."""
     session = stream_session(spark)
     path, options = stream_table_source(tables_dir, MESSAGES)
-    spread = session.sparkContext.defaultParallelism
-    return read_log_stream(session, path, fmt="parquet", options=options, min_partitions=spread)
+    return read_log_stream(session, path, fmt="parquet", options=options)
 
 
 def _drain(*queries) -> None:
@@ -63,12 +62,11 @@ def stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archives valid topic records by log_date, rejects aside; returns the archive."""
     root = fresh_folder(spark, "stream-archive")
     _drain(
-        *live.archive_stream(
+        live.archive_stream(
             topic_stream(spark, tables_dir),
             f"{root}/archive",
-            f"{root}/checkpoint-archive",
+            f"{root}/checkpoint",
             quarantine_path=f"{root}/quarantine",
-            quarantine_checkpoint=f"{root}/checkpoint-quarantine",
             trigger=DRAIN,
         )
     )

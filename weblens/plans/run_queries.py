@@ -15,6 +15,7 @@ from weblens.sources.tables import fresh_folder, read_table
 HOST_DAYS = "run_host_days"
 STATUS_HOURS = "run_status_hours"
 ENDPOINTS = "run_endpoints"
+PARSE_TOTALS = "run_parse_totals"
 MERGED_RUN_KEY = "merged"
 
 
@@ -41,6 +42,11 @@ def merged_content_size_stats(spark: SparkSession, tables_dir: str) -> DataFrame
     return partials.merged_content_size_stats(_latest(spark, tables_dir, STATUS_HOURS))
 
 
+def merged_parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines read, parsed and rejected over all stored runs."""
+    return partials.merged_parse_counts(_latest(spark, tables_dir, PARSE_TOTALS))
+
+
 def merged_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partials.merged_status_counts(_latest(spark, tables_dir, STATUS_HOURS))
 
@@ -209,3 +215,10 @@ MERGED_NOT_FOUND_BY_DAY_SQL = f"""
 SELECT CAST(day(log_date) AS INTEGER) AS day, CAST(sum(not_found) AS BIGINT) AS requests
 FROM ({latest_sql('run_host_days')}) GROUP BY 1 HAVING sum(not_found) > 0 ORDER BY 1 LIMIT 100
 """
+
+MERGED_PARSE_COUNTS_SQL = """
+SELECT CAST(coalesce(sum(total_lines), 0) AS BIGINT) AS total_lines, CAST(coalesce(sum(parsed_lines), 0) AS BIGINT) AS parsed_lines,
+       CAST(coalesce(sum(rejected_lines), 0) AS BIGINT) AS rejected_lines
+FROM run_parse_totals AS r
+WHERE computed_at = (SELECT max(computed_at) FROM run_parse_totals AS o WHERE o.run_key = r.run_key)
+"""

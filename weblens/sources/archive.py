@@ -1,11 +1,15 @@
 """The date-partitioned Parquet archive of request records.
 
-Layout: ``<path>/log_date=YYYY-MM-DD/part-*.parquet`` with the request
-columns, so readers that filter on ``log_date`` touch only those folders.
+Layout: ``<path>/log_date=YYYY-MM-DD/`` with the request columns, so readers
+that filter on ``log_date`` touch only those folders. A date's folder holds
+the files of batch jobs and a folder for each stream batch. Any number of
+jobs can add to an archive; replacing a date replaces all of its folder.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +32,25 @@ def append_archive(records: DataFrame, path: str) -> None:
     _writer(records).mode("append").parquet(path)
 
 
+def write_archive_batch(records: DataFrame, path: str, batch: str) -> None:
+    """Adds the records of one stream batch, in the folder ``batch`` of each date that they touch.
+
+    ``batch`` names the stream and its batch, so a batch that is tried again
+    replaces what it wrote before and nothing else.
+    """
+    records = records.select(*schema.ARCHIVE_COLUMNS)
+    dates = [r.log_date for r in records.select("log_date").distinct().collect()]
+
+    def write(date) -> None:
+        day = records.where(F.col("log_date") == date).drop("log_date")
+        day.write.mode("overwrite").parquet(f"{path}/log_date={date}/{batch}")
+
+    if not dates:
+        append_archive(records, path)  # so that an archive without rows can be read
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(write, dates))
+
+
 def archive_logs(logs: DataFrame, path: str, partition_by: str = "event") -> None:
     """Appends request records to the archive, one folder per date.
 

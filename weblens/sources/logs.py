@@ -19,19 +19,19 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def read_log_text_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, min_partitions: int | None = None
-) -> DataFrame:
-    """Log files arriving in a folder, as a stream of lines; each file is read once.
+#: File streams skip files much older than the newest one; backfills bring such files.
+ANY_AGE = "36500d"
+
+
+def read_log_text_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Log files arriving in a folder, as a stream of lines; each file is read once, however old it is.
 
-    ``min_partitions`` spreads each micro-batch round-robin over that many
-    tasks, since gzip files cannot be split and parsing is CPU-bound.
+    Batches have as many partitions as their files give.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", "\n").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.text(path)
-    return lines.repartition(min_partitions) if min_partitions else lines
+    return reader.text(path)
 
 
 def read_log_stream(
@@ -46,9 +46,9 @@ def read_log_stream(
     With ``fmt="kafka"`` ``source`` is the topic, read from the earliest
     offset; pass ``kafka.bootstrap.servers`` in ``options``. Any other format
     reads a folder of files with the same columns, which is how recorded
-    topics are replayed and tested. ``min_partitions`` spreads each
-    micro-batch over at least that many tasks: Kafka splits offset ranges,
-    a file stream is repartitioned round-robin.
+    topics are replayed and tested. ``min_partitions`` makes Kafka split its
+    offset ranges further; batches of files have as many partitions as the
+    files give.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -57,8 +57,8 @@ def read_log_stream(
         if min_partitions:
             options.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
-    stream = spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
-    return stream.repartition(min_partitions) if min_partitions else stream
+    options.setdefault("maxFileAge", ANY_AGE)
+    return spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
 
 
 def log_messages(lines: DataFrame, column: str = "value") -> DataFrame:

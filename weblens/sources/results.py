@@ -1,14 +1,16 @@
 """Stored run results: report partials, reports, and their export.
 
 Each table is Parquet partitioned by ``run_key``. Writing a run replaces that
-run's folder only (dynamic partition overwrite), so reruns are idempotent and
-other runs are untouched.
+run's folder only, so reruns are idempotent and other runs are untouched.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _replace_runs(df: DataFrame, path: str) -> None:
@@ -20,6 +22,12 @@ def _replace_runs(df: DataFrame, path: str) -> None:
     )
 
 
+def write_run(df: DataFrame, path: str, run_key: str) -> None:
+    """Stores one run's rows of a table, replacing all that the run had there, also if there are none now."""
+    escaped = re.sub(r"[\x00-\x7f]", lambda c: c[0] if re.match(r"[\w. -]", c[0]) else f"%{ord(c[0]):02X}", run_key)
+    df.drop("run_key").write.mode("overwrite").parquet(f"{path}/run_key={escaped}")
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Stores reports under their run keys, replacing earlier reports of those keys only."""
     _replace_runs(report, path)
@@ -31,7 +39,10 @@ def write_partials(partials: DataFrame, path: str) -> None:
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """A stored table; run keys are text, whatever they look like."""
+    found = spark.read.parquet(path).schema
+    text = StructType([StructField(f.name, StringType()) if f.name == "run_key" else f for f in found])
+    return spark.read.schema(text).parquet(path)
 
 
 def scan_results(results: DataFrame, key_columns: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ own checkpoint folder; restarting from it resumes where it stopped.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from weblens import schema
 from weblens.functions.messages import message_line
 from weblens.operators.parsing import parse_logs, with_log_date
 from weblens.operators.views import windowed_endpoint_views
+from weblens.sources.archive import write_archive_batch
 from weblens.sources.views_store import append_view_batch
 
 COORDINATES = ("topic", "partition", "offset", "timestamp")
@@ -73,22 +75,40 @@ def archive_stream(
     archive_path: str,
     checkpoint: str,
     quarantine_path: str | None = None,
-    quarantine_checkpoint: str | None = None,
     trigger: dict | None = None,
-) -> list[StreamingQuery]:
-    """Continuously archives valid records by ``log_date``; rejects go to their own folder.
+) -> StreamingQuery:
+    """Continuously archives valid records by ``log_date``; rejects go to ``quarantine_path`` if given.
 
-    The file sink's commit log makes every micro-batch land once: a retried
-    batch adds no rows and a restart resumes from the checkpoint. The
-    quarantine, when asked for, is a second query with its own checkpoint.
+    Each message is parsed once. A batch writes to folders of its own, named by
+    the query and the batch: a retried batch replaces only itself, a restart
+    resumes from the checkpoint, and other jobs can add to the same archive.
     """
-    parsed = parsed_messages(messages)
-    queries = [_file_sink(valid_message_records(parsed), archive_path, checkpoint, trigger, "log_date")]
-    if quarantine_path:
-        if not quarantine_checkpoint:
-            raise ValueError("the quarantine needs its own checkpoint folder")
-        queries.append(_file_sink(quarantined_messages(parsed), quarantine_path, quarantine_checkpoint, trigger))
-    return queries
+    return store_parsed_stream(
+        parsed_messages(messages), valid_message_records, quarantined_messages, archive_path, quarantine_path, checkpoint, trigger)
+
+
+def store_parsed_stream(
+    parsed: DataFrame,
+    records: Callable[[DataFrame], DataFrame],
+    rejects: Callable[[DataFrame], DataFrame],
+    archive_path: str,
+    quarantine_path: str | None,
+    checkpoint: str,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Archives ``records`` of each batch of parsed lines and sets its ``rejects`` aside."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        name = f"{stream_query_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        batch = batch.persist()
+        try:
+            write_archive_batch(records(batch), archive_path, name)
+            if quarantine_path:
+                rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={name}")
+        finally:
+            batch.unpersist()
+
+    return _start(parsed.writeStream.foreachBatch(store), checkpoint, trigger)
 
 
 def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
