@@ -192,7 +192,7 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
         .select("doc_id", "quality", "text").mapInArrow(features, f"doc_id {kind}, quality double, features binary")
         .toPandas().sort_values("doc_id")
     )
-    found = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), -1)
+    found = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(len(rows), vectors.shape[1] + 7)
     return train(found, rows["quality"].to_numpy(float), vectors)
 
 
