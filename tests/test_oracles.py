@@ -59,6 +59,11 @@ PAIRS = {
     "status_hour_partials": (A.status_hour_partials, A.STATUS_HOUR_PARTIALS_SQL),
     "endpoint_partials": (A.endpoint_partials, A.ENDPOINT_PARTIALS_SQL),
     "archive_date_counts": (A.archive_date_counts, A.ARCHIVE_DATE_COUNTS_SQL),
+    "endpoint_latency": (A.endpoint_latency, A.ENDPOINT_LATENCY_SQL),
+    "host_visits": (A.host_visits, A.HOST_VISITS_SQL),
+    "reconcile_runs": (R.reconcile_runs, R.RECONCILE_RUNS_SQL),
+    "archive_status_hour_merge": (R.archive_status_hour_merge, R.ARCHIVE_STATUS_HOUR_MERGE_SQL),
+    "merged_parse_counts": (R.merged_parse_counts, R.MERGED_PARSE_COUNTS_SQL),
     "latest_run_versions": (R.latest_run_versions, R.LATEST_RUN_VERSIONS_SQL),
     "upsert_run_host_days": (R.upsert_run_host_days, R.UPSERT_RUN_HOST_DAYS_SQL),
     "merged_content_size_stats": (R.merged_content_size_stats, R.MERGED_CONTENT_SIZE_STATS_SQL),

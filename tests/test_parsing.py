@@ -146,16 +146,18 @@ def test_parse_cases_hold_without_ansi_mode(spark):
             assert getattr(rows[line], name) == value, (line, name)
 
 
-def test_extract_fields_read_unicode_whitespace_and_strict_line_ends(spark):
+def test_extract_fields_split_at_ascii_whitespace_and_disregard_one_line_break(spark):
     lines = [
-        BASE.replace("192.0.2.1", "192.0.2 1"),  # no-break space inside the host
-        BASE + " 87\r",  # the line ends with a carriage return, not digits
+        BASE.replace("192.0.2.1", "192.0.2\u00a01"),  # no-break space inside the host
+        BASE + " 87\r",  # one final line break
         BASE + " 87",
+        BASE + " 87\n\n",  # two of them
     ]
     rows = parsing.extract_fields(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
-    assert rows[0].host == "192.0.2"
-    assert rows[1].content_size is None and rows[1].response_code == 200
+    assert rows[0].host == "192.0.2\u00a01"
+    assert rows[1].content_size == 87 and rows[1].response_code == 200
     assert rows[2].content_size == 87
+    assert rows[3].content_size is None
 
 
 def test_decode_handles_json_escapes_like_a_json_parser(spark):

@@ -2,9 +2,9 @@
 
 Each field is found on its own, so a damaged line still yields whatever
 fields it has, for live views that should show whatever a damaged line
-still carries; it accepts any method and either offset sign. Whitespace means Unicode whitespace, as in
-the full parser, and a field that "ends the line" is followed by nothing,
-not even a carriage return.
+still carries; it accepts any method and either offset sign. Whitespace means ASCII
+whitespace only, unlike in the full parser, and a field that "ends the line"
+may be followed by one final line break.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HOST_PATTERN = r"(?U)^(\S+)"
+HOST_PATTERN = r"^(\S+)"
 # The last bracketed CLF timestamp in the line.
-DATE_TIME_PATTERN = r"(?sU)^.*\[([0-9]{2}/\w{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+DATE_TIME_PATTERN = r"(?s)^.*\[([0-9]{2}/\w{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
 # After the opening quote and a method token, the shortest text up to " HTTP".
-ENDPOINT_PATTERN = r'(?U)"\S+ ([^\n]*?) HTTP'
-STATUS_PATTERN = r"(?U)\s([0-9]{3})\s"
-TRAILING_DIGITS_PATTERN = r"(?U)\s([0-9]+)\z"
+ENDPOINT_PATTERN = r'"\S+ ([^\n]*?) HTTP'
+STATUS_PATTERN = r"\s([0-9]{3})\s"
+TRAILING_DIGITS_PATTERN = r"\s([0-9]+)$"
 
 
 def stream_host(line: Column) -> Column:

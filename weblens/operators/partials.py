@@ -20,12 +20,15 @@ run key replaces all earlier ones entirely.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weblens.functions.predicates import is_non_ok, is_not_found
 from weblens.operators.topk import top_k
 
+
 def _log_date(logs: DataFrame) -> Column:
     return F.col("log_date") if "log_date" in logs.columns else F.to_date("date_time").alias("log_date")
 
@@ -87,6 +90,38 @@ def latest_run_versions(status_hours: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_runs(parse_totals: DataFrame, host_days: DataFrame, status_hours: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Per run key, the parsed lines beside the requests that each partial table holds.
+
+    Takes the latest versions of the four tables. ``mismatches`` counts the
+    partial tables whose requests differ from the parsed lines; a table
+    without the run has 0 requests. Runs that add up are listed too.
+    """
+    counts = ["parsed_lines", "rejected_lines", "host_requests", "status_requests", "endpoint_requests"]
+    parts = [parse_totals.select("run_key", "parsed_lines", "rejected_lines")] + [
+        table.select("run_key", F.col("requests").alias(name))
+        for table, name in zip((host_days, status_hours, endpoints), counts[2:])
+    ]
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = every.groupBy("run_key").agg(*(F.coalesce(F.sum(c), F.lit(0).cast("bigint")).alias(c) for c in counts))
+    differ = [(F.col(c) != F.col("parsed_lines")).cast("int") for c in counts[2:]]
+    return sums.withColumn("mismatches", differ[0] + differ[1] + differ[2])
+
+
+def merge_status_hours(*totals: DataFrame) -> DataFrame:
+    """Adds up status-hour totals of different requests, whatever runs or archives they come from."""
+    parts = [
+        t.select("log_date", "hour", "response_code", "requests", F.col("size_sum").cast("decimal(38,0)").alias("size_sum"), "size_min", "size_max")
+        for t in totals
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("log_date", "hour", "response_code").agg(
+        F.sum("requests").alias("requests"),
+        F.sum("size_sum").alias("size_sum"),
+        F.min("size_min").alias("size_min"),
+        F.max("size_max").alias("size_max"),
+    )
+
+
 # ---- merged metrics over the latest versions of all runs -------------------
 
 

@@ -168,6 +168,32 @@ def failure_duration(logs: DataFrame, failed: Column | None = None) -> DataFrame
     return duration_stats(logs, failed)
 
 
+def endpoint_latency(logs: DataFrame) -> DataFrame:
+    """Requests with a processing time per endpoint, and the median, 95th, 99th percentile and maximum of it.
+
+    A percentile is the smallest time that at least so many percent of the
+    endpoint's requests don't exceed, so it is always a time that occurs.
+    Requests are first counted per endpoint and time; what is then sorted
+    grows with an endpoint's distinct times, not with its requests.
+    """
+    times = logs.where(F.col("duration_ms").isNotNull()).groupBy("endpoint", "duration_ms").agg(F.count(F.lit(1)).alias("n"))
+    of_endpoint = Window.partitionBy("endpoint")
+    ranked = times.select(
+        "endpoint", "duration_ms",
+        F.sum("n").over(of_endpoint.orderBy("duration_ms")).alias("so_far"),
+        F.sum("n").over(of_endpoint).alias("total"),
+    )
+
+    def percentile(percent: int, name: str) -> Column:
+        return F.min(F.when(F.col("so_far") * 100 >= F.col("total") * percent, F.col("duration_ms"))).alias(name)
+
+    return ranked.groupBy("endpoint").agg(
+        F.max("total").alias("timed_requests"),
+        percentile(50, "median_ms"), percentile(95, "p95_ms"), percentile(99, "p99_ms"),
+        F.max("duration_ms").alias("max_ms"),
+    )
+
+
 def daily_requests_and_errors(logs: DataFrame, failed: Column | None = None) -> DataFrame:
     """Requests and failures per calendar date of the wall clock; the dashboard's line series."""
     failed = is_failed() if failed is None else failed

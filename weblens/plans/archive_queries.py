@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weblens import schema
 from weblens.operators import archive as archive_ops
-from weblens.operators import parsing, partials, topk, traffic, views
+from weblens.operators import parsing, partials, topk, traffic, views, visits
 from weblens.sources.tables import read_table
 
 ARCHIVE = "archived_requests"
@@ -181,6 +181,16 @@ def archive_date_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return archive_ops.archive_date_counts(archived_requests(spark, tables_dir))
 
 
+def endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and worst processing times per endpoint, which an overall mean hides."""
+    return traffic.endpoint_latency(archived_requests(spark, tables_dir))
+
+
+def host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each host, separated by 30 minutes without a request."""
+    return visits.host_visits(archived_requests(spark, tables_dir))
+
+
 # ---- DuckDB SQL stating what each query returns -----------------------------
 
 CONTENT_SIZE_STATS_SQL = """
@@ -310,3 +320,23 @@ SELECT log_date, count(*) AS requests, count(DISTINCT host) AS hosts,
 FROM archived_requests GROUP BY log_date
 """
 ARCHIVE_DISTINCT_ROWS_SQL = f"SELECT DISTINCT {ARCHIVE_COLUMNS_SQL} FROM archived_requests"
+ENDPOINT_LATENCY_SQL = """
+WITH r AS (SELECT endpoint, duration_ms, count(*) OVER (PARTITION BY endpoint) AS n,
+                  row_number() OVER (PARTITION BY endpoint ORDER BY duration_ms) AS place
+           FROM archived_requests WHERE duration_ms IS NOT NULL)
+SELECT endpoint, count(*) AS timed_requests, min(duration_ms) FILTER (place * 100 >= n * 50) AS median_ms,
+       min(duration_ms) FILTER (place * 100 >= n * 95) AS p95_ms, min(duration_ms) FILTER (place * 100 >= n * 99) AS p99_ms,
+       max(duration_ms) AS max_ms
+FROM r GROUP BY endpoint
+"""
+HOST_VISITS_SQL = """
+WITH gaps AS (SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY host ORDER BY event_time) AS gap
+              FROM archived_requests WHERE event_time IS NOT NULL),
+numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000000) OVER (PARTITION BY host ORDER BY event_time) AS visit FROM gaps),
+ends AS (SELECT *, min(event_time) OVER v AS visit_start, max(event_time) OVER v AS visit_end
+         FROM numbered WINDOW v AS (PARTITION BY host, visit))
+SELECT host, visit_start, visit_end, count(*) AS requests, count(DISTINCT endpoint) AS endpoints,
+       count(*) FILTER (response_code >= 400) AS errors, min(endpoint) FILTER (event_time = visit_start) AS entry_endpoint,
+       min(endpoint) FILTER (event_time = visit_end) AS exit_endpoint
+FROM ends GROUP BY host, visit_start, visit_end
+"""

@@ -204,13 +204,14 @@ LINES_FREQUENT_HOSTS_SQL = f"""
 SELECT host, count(*) AS requests FROM ({VALID_LOG_RECORDS_SQL}) GROUP BY host HAVING count(*) > 10
 """
 
+_ASCII_WS, _NON_ASCII_WS = r"[ \t\n\x0B\f\r]", r"[^ \t\n\x0B\f\r]"
 EXTRACT_STREAM_FIELDS_SQL = rf"""
 WITH x AS (
-  SELECT regexp_extract(value, '^({_NON_WS}+)', 1) AS host,
-         regexp_extract(value, '(?s)^.*\[([0-9]{{2}}/{_WORD}{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\]', 1) AS date_time,
-         regexp_extract(value, '"{_NON_WS}+ ([^\n]*?) HTTP', 1) AS endpoint,
-         TRY_CAST(regexp_extract(value, '{_WS}([0-9]{{3}}){_WS}', 1) AS INTEGER) AS response_code,
-         TRY_CAST(regexp_extract(value, '{_WS}([0-9]+)$', 1) AS BIGINT) AS content_size
+  SELECT regexp_extract(value, '^({_NON_ASCII_WS}+)', 1) AS host,
+         regexp_extract(value, '(?s)^.*\[([0-9]{{2}}/[0-9A-Za-z_]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\]', 1) AS date_time,
+         regexp_extract(value, '"{_NON_ASCII_WS}+ ([^\n]*?) HTTP', 1) AS endpoint,
+         TRY_CAST(regexp_extract(value, '{_ASCII_WS}([0-9]{{3}}){_ASCII_WS}', 1) AS INTEGER) AS response_code,
+         TRY_CAST(regexp_extract(value, '{_ASCII_WS}([0-9]+)(?:\r\n|[\n\r\x{{85}}\x{{2028}}\x{{2029}}])?$', 1) AS BIGINT) AS content_size
   FROM log_lines
 )
 SELECT host, date_time, endpoint, response_code, content_size,

@@ -47,6 +47,17 @@ def merged_parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partials.merged_parse_counts(_latest(spark, tables_dir, PARSE_TOTALS))
 
 
+def reconcile_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each stored run's partial tables add up to the lines it parsed."""
+    return partials.reconcile_runs(*(_latest(spark, tables_dir, name) for name in (PARSE_TOTALS, HOST_DAYS, STATUS_HOURS, ENDPOINTS)))
+
+
+def archive_status_hour_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals per date, hour and status over the archive and all stored runs."""
+    archived = partials.status_hour_totals(read_table(spark, tables_dir, "archived_requests"))
+    return partials.merge_status_hours(archived, _latest(spark, tables_dir, STATUS_HOURS))
+
+
 def merged_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return partials.merged_status_counts(_latest(spark, tables_dir, STATUS_HOURS))
 
@@ -222,3 +233,24 @@ SELECT CAST(coalesce(sum(total_lines), 0) AS BIGINT) AS total_lines, CAST(coales
 FROM run_parse_totals AS r
 WHERE computed_at = (SELECT max(computed_at) FROM run_parse_totals AS o WHERE o.run_key = r.run_key)
 """
+RECONCILE_RUNS_SQL = f"""
+WITH t AS (SELECT run_key, parsed_lines, rejected_lines FROM ({latest_sql('run_parse_totals')})),
+h AS (SELECT run_key, sum(requests) AS n FROM ({latest_sql('run_host_days')}) GROUP BY run_key),
+s AS (SELECT run_key, sum(requests) AS n FROM ({latest_sql('run_status_hours')}) GROUP BY run_key),
+e AS (SELECT run_key, sum(requests) AS n FROM ({latest_sql('run_endpoints')}) GROUP BY run_key),
+k AS (SELECT run_key FROM t UNION SELECT run_key FROM h UNION SELECT run_key FROM s UNION SELECT run_key FROM e),
+j AS (SELECT k.run_key, coalesce(parsed_lines, 0) AS parsed_lines, coalesce(rejected_lines, 0) AS rejected_lines,
+             CAST(coalesce(h.n, 0) AS BIGINT) AS hosts, CAST(coalesce(s.n, 0) AS BIGINT) AS statuses, CAST(coalesce(e.n, 0) AS BIGINT) AS endpoints
+      FROM k LEFT JOIN t USING (run_key) LEFT JOIN h USING (run_key) LEFT JOIN s USING (run_key) LEFT JOIN e USING (run_key))
+SELECT *, (hosts <> parsed_lines)::INT + (statuses <> parsed_lines)::INT + (endpoints <> parsed_lines)::INT AS mismatches FROM j
+"""
+ARCHIVE_STATUS_HOUR_MERGE_SQL = f"""
+WITH every AS (
+  SELECT log_date, CAST(hour(date_time) AS INTEGER) AS hour, response_code, 1 AS requests, content_size AS total, content_size AS least, content_size AS most
+  FROM archived_requests
+  UNION ALL
+  SELECT log_date, hour, response_code, requests, size_sum, size_min, size_max FROM ({latest_sql('run_status_hours')}))
+SELECT log_date, hour, response_code, CAST(sum(requests) AS BIGINT) AS requests, CAST(sum(total) AS DECIMAL(38,0)) AS size_sum,
+       min(least) AS size_min, max(most) AS size_max
+FROM every GROUP BY log_date, hour, response_code
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from weblens import schema
 from weblens.operators.archive import archive_distinct_rows, dates_with_repeats
+from weblens.sources.tables import fresh_folder
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -87,3 +88,32 @@ def rewrite_distinct_dates(spark: SparkSession, path: str) -> list:
         distinct = archive_distinct_rows(affected).checkpoint()
         replace_archive_dates(distinct, path)
     return dates
+
+
+def archive_files(spark: SparkSession, path: str) -> DataFrame:
+    """How many files that hold rows, and how many bytes, each ``log_date`` of the archive has."""
+    files = read_archive(spark, path).select("log_date", "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy("log_date").agg(F.count(F.lit(1)).alias("files"), F.sum("file_size").alias("bytes"))
+
+
+def compact_archive(spark: SparkSession, path: str, file_bytes: int = 256 << 20) -> list:
+    """Folds the small files of each date into files of about ``file_bytes``, changing no row.
+
+    Only dates with more files than their size calls for are rewritten; they
+    are returned, one per day at most. Their rows are first copied to the
+    shared folder, since a job cannot overwrite what it reads, so they are
+    never only in a half-written date folder. No other job may write to these
+    dates meanwhile.
+    """
+    wanted = F.ceil(F.col("bytes") / file_bytes).cast("int")
+    crowded = archive_files(spark, path).select("log_date", "files", wanted.alias("wanted")).where("files > wanted").collect()
+    if not crowded:
+        return []
+    copy = fresh_folder(spark, "compaction")
+    dates = [r.log_date for r in crowded]
+    read_archive(spark, path).where(F.col("log_date").isin(dates)).write.parquet(copy)
+    sizes = spark.createDataFrame([(r.log_date, r.wanted) for r in crowded], "log_date date, wanted int")
+    part = F.pmod(F.xxhash64("host", "date_time", "endpoint", "event_time"), F.col("wanted"))
+    rows = spark.read.schema(schema.ARCHIVE).parquet(copy).join(F.broadcast(sizes), "log_date")  # one row per day
+    replace_archive_dates(rows.repartition(sum(r.wanted for r in crowded), "log_date", part), path)
+    return dates
