@@ -74,7 +74,7 @@ def test_top_k_breaks_ties_by_key_at_the_cut(spark):
 def test_top_k_per_group_equals_a_global_ranking_per_group(spark):
     rows = [(g, f"k{i:03d}", (i * 7919 + g) % 13) for g in range(3) for i in range(300)]
     counts = spark.createDataFrame(rows, "g int, key string, requests bigint")
-    got = {(r.g, r.rank, r.key, r.requests) for r in topk.top_k_per_group(counts, ["g"], "key", 7, salt_buckets=5).collect()}
+    got = {(r.g, r.rank, r.key, r.requests) for r in topk.top_k_per_group(counts, ["g"], "key", 7).collect()}
     want = set()
     for g in range(3):
         ranked = sorted([r for r in rows if r[0] == g], key=lambda r: (-r[2], r[1]))[:7]
@@ -255,13 +255,15 @@ def test_latest_versions_drop_earlier_ones(spark):
     assert sorted(r.n for r in partials.latest_versions(runs).collect()) == [6, 7, 8]
 
 
-def test_several_rankings_in_one_pass_equal_brute_force(spark):
+def test_rankings_of_eligible_rows_equal_brute_force(spark):
     rows = [(g, f"k{i:03d}", (i * 31 + g) % 17, (i * 7) % 5) for g in range(3) for i in range(400)]
     df = spark.createDataFrame(rows, "g int, key string, a bigint, b bigint")
-    specs = [("by_a", F.col("a") > 0, "a", 7), ("first_b", F.col("b") > 0, None, 5)]
-    got = topk.rankings_per_group(df, ["g"], "key", specs, salt_buckets=6).collect()
+    ranked = {
+        "by_a": topk.top_k_per_group(df.where("a > 0"), ["g"], "key", 7, "a").collect(),
+        "first_b": topk.top_k_per_group(df.where("b > 0"), ["g"], "key", 5, None).collect(),
+    }
     for name, col, value_index, k in (("by_a", "a", 2, 7), ("first_b", "b", None, 5)):
-        have = {(r.g, r.key, r[name]) for r in got if r[name] is not None}
+        have = {(r.g, r.key, r.rank) for r in ranked[name]}
         want = set()
         for g in range(3):
             eligible = [r for r in rows if r[0] == g and r[2 if col == "a" else 3] > 0]

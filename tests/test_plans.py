@@ -70,3 +70,11 @@ def test_daily_aggregate_reads_and_matches_each_line_once(spark):
     assert plan.count("Expand") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan
+
+
+def test_groups_are_limited_before_the_shuffle(spark):
+    # Most keys belong to one group, spread over tasks by key: only the best of each task may move.
+    counts = spark.range(1000).selectExpr("id DIV 900 AS g", "cast(id AS string) AS key", "id AS requests").repartition(8, "key")
+    plan = _plan(topk.top_k_per_group(counts, ["g"], "key", 5))
+    after, before = plan.index("Exchange hashpartitioning(g"), plan.rindex("WindowGroupLimit")
+    assert after < before and "Partial" in plan[before : before + 200]

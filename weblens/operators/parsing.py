@@ -110,9 +110,8 @@ def reject_samples(parsed: DataFrame, n: int = 5) -> DataFrame:
     """Per reject reason: the rejected lines, and the first ``n`` distinct texts in code-point order.
 
     One row per reason and sample: ``lines`` is the reason's total, repeated
-    on each of its samples; ``position`` numbers the samples from 1. The
-    samples come from a salted per-reason ranking, so a reason holding most
-    of the rejects is never sorted in one task.
+    on each of its samples; ``position`` numbers the samples from 1. Only
+    the first ``n`` texts a task are shuffled, however many a reason has.
     """
     rejected = parsed.where(~F.col("is_valid")).groupBy("reject_reason", "raw").agg(F.count(F.lit(1)).alias("copies"))
     totals = rejected.groupBy("reject_reason").agg(F.sum("copies").alias("lines"))

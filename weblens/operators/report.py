@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from weblens.functions.predicates import is_not_found
 from weblens.operators import partials
-from weblens.operators.topk import rankings_per_group, top_k_per_group
+from weblens.operators.topk import top_k_per_group
 
 # Metric names, in report order.
 REQUESTS = "requests"
@@ -86,7 +86,7 @@ def report_from_partials(
     parse-outcome counts; without it the parsed count is the summed requests
     and the other two are left null. Each branch below reads one aggregate
     and emits every metric it determines, so the whole report is a handful
-    of aggregations and two salted ranking passes.
+    of aggregations and a ranking for each cut-off list.
     """
     col = F.col
     out: list[DataFrame] = []
@@ -120,10 +120,10 @@ def report_from_partials(
         ))
     out.append(_emit(sizes, *size_entries))
 
-    # Status codes: the first 100 per run (a small bounded key needs no salting).
+    # Status codes: the first 100 per run.
     statuses = top_k_per_group(
         status_hours.groupBy(RUN, "response_code").agg(F.sum("requests").alias("requests")),
-        [RUN], "response_code", 100, value=None, salt_buckets=1,
+        [RUN], "response_code", 100, value=None,
     )
     out.append(_emit(statuses, _entry(STATUS_COUNTS, item="`response_code`", long_value="`requests`")))
 
@@ -132,28 +132,21 @@ def report_from_partials(
     out.append(_emit(hosts.groupBy(RUN).agg(F.count(F.lit(1)).alias("n")), _entry(UNIQUE_HOSTS, long_value="`n`")))
     out.append(_emit(hosts, _entry(FREQUENT_HOSTS, item="`host`", long_value="`requests`",
                                    when=f"requests > {more_than}")))
-    host_ranks = rankings_per_group(hosts, [RUN], "host", [("nf", col("not_found") > 0, "not_found", 25)])
-    out.append(_emit(host_ranks, _entry(TOP_NOT_FOUND_HOSTS, item="`host`", position="`nf`",
-                                        long_value="`not_found`", when="`nf` IS NOT NULL")))
+    host_ranks = top_k_per_group(hosts.where("not_found > 0"), [RUN], "host", 25, "not_found")
+    out.append(_emit(host_ranks, _entry(TOP_NOT_FOUND_HOSTS, item="`host`", position="`rank`", long_value="`not_found`")))
 
-    # Endpoints: all counts, plus three rankings in one pass.
+    # Endpoints: all counts, plus three rankings.
     per_endpoint = endpoints.groupBy(RUN, "endpoint").agg(
         F.sum("requests").alias("requests"), F.sum("non_ok").alias("non_ok"), F.sum("not_found").alias("not_found")
     )
     out.append(_emit(per_endpoint, _entry(ENDPOINT_COUNTS, item="`endpoint`", long_value="`requests`")))
-    endpoint_ranks = rankings_per_group(per_endpoint, [RUN], "endpoint", [
-        ("err", col("non_ok") > 0, "non_ok", 10),
-        ("nf_first", col("not_found") > 0, None, 40),
-        ("nf", col("not_found") > 0, "not_found", 20),
-    ])
-    out.append(_emit(
-        endpoint_ranks,
-        _entry(TOP_ERROR_ENDPOINTS, item="`endpoint`", position="`err`", long_value="`non_ok`",
-               when="`err` IS NOT NULL"),
-        _entry(NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`nf_first`", when="`nf_first` IS NOT NULL"),
-        _entry(TOP_NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`nf`", long_value="`not_found`",
-               when="`nf` IS NOT NULL"),
-    ))
+    errors = top_k_per_group(per_endpoint.where("non_ok > 0"), [RUN], "endpoint", 10, "non_ok")
+    out.append(_emit(errors, _entry(TOP_ERROR_ENDPOINTS, item="`endpoint`", position="`rank`", long_value="`non_ok`")))
+    missing = per_endpoint.where("not_found > 0")
+    first = top_k_per_group(missing, [RUN], "endpoint", 40, value=None)
+    out.append(_emit(first, _entry(NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`rank`")))
+    most = top_k_per_group(missing, [RUN], "endpoint", 20, "not_found")
+    out.append(_emit(most, _entry(TOP_NOT_FOUND_ENDPOINTS, item="`endpoint`", position="`rank`", long_value="`not_found`")))
 
     # Days of the month: distinct hosts and requests per host, the first 30.
     days = (
@@ -162,7 +155,7 @@ def report_from_partials(
         .groupBy(RUN, "day")
         .agg(F.count(F.lit(1)).alias("hosts"), (F.sum("requests") / F.count(F.lit(1))).alias("avg"))
     )
-    days = top_k_per_group(days, [RUN], "day", 30, value=None, salt_buckets=1)
+    days = top_k_per_group(days, [RUN], "day", 30, value=None)
     out.append(_emit(days, _entry(DAILY_UNIQUE_HOSTS, item="`day`", long_value="`hosts`"),
                      _entry(DAILY_REQUESTS_PER_HOST, item="`day`", double_value="`avg`")))
 
@@ -173,7 +166,7 @@ def report_from_partials(
         .agg(F.sum("requests").alias("requests"))
         .where(col("requests") > 0)
     )
-    by_day = top_k_per_group(by_day, [RUN], "day", 100, value=None, salt_buckets=1)
+    by_day = top_k_per_group(by_day, [RUN], "day", 100, value=None)
     out.append(_emit(by_day, _entry(NOT_FOUND_BY_DAY, item="`day`", long_value="`requests`")))
     by_hour = not_found_rows.groupBy(RUN, "hour").agg(F.sum("requests").alias("requests")).where(col("requests") > 0)
     out.append(_emit(by_hour, _entry(NOT_FOUND_BY_HOUR, item="`hour`", long_value="`requests`")))

@@ -9,34 +9,19 @@ k best rows and one task merges them, so nothing larger than
 k x partitions rows meets in one place. Ranks are numbered after the cut, over
 at most k rows.
 
-Per-group top-k (one ranking per run key, say) is done in two rounds so that
-a group holding a large share of all rows is never sorted in one task: each
-group is first split into salt buckets by a hash of the key, the k best of
-every bucket survive, and the final ranking per group sees at most
-k x buckets candidates. Every key lives in exactly one bucket, so the result
-is exact.
+Per-group top-k (one ranking per run key, say) filters on a row number, for
+which Spark keeps only the k best rows of each group in every task before it
+shuffles. So a group holding a large share of all rows never meets in one task.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weblens.functions.predicates import is_non_ok, is_not_found
 from weblens.operators.traffic import endpoint_counts, host_counts
 
-# Salt buckets per group: at least this many, and at least one per core, so a
-# group holding most rows still spreads its first ranking round over the cluster.
-MIN_SALT_BUCKETS = 64
-
-
-def _salt_buckets(df: DataFrame, requested: int | None) -> int:
-    if requested is not None:
-        return requested
-    return max(MIN_SALT_BUCKETS, df.sparkSession.sparkContext.defaultParallelism)
-
 
 def _order(key: str, value: str | None) -> list[Column]:
     return [F.asc(key)] if value is None else [F.desc(value), F.asc(key)]
@@ -52,34 +37,11 @@ def top_k(counts: DataFrame, key: str, k: int, value: str | None = "requests", l
 
 
 def top_k_per_group(
-    counts: DataFrame,
-    group: list[str],
-    key: str,
-    k: int,
-    value: str | None = "requests",
-    label: str = "rank",
-    salt_buckets: int | None = None,
+    counts: DataFrame, group: list[str], key: str, k: int, value: str | None = "requests", label: str = "rank"
 ) -> DataFrame:
-    """The k best rows of every group, exact, in two rounds (see the module notes).
-
-    All input columns are kept and the rank is added as ``label``. Keys with
-    a small bounded domain (status codes, days of the month) need no salting:
-    pass ``salt_buckets=1`` for a single round.
-    """
-    order = _order(key, value)
-    salt_buckets = _salt_buckets(counts, salt_buckets)
-    candidates = counts
-    if salt_buckets > 1:
-        bucket = (F.abs(F.xxhash64(key)) % salt_buckets).alias("_bucket")
-        local = Window.partitionBy(*group, "_bucket").orderBy(*order)
-        candidates = (
-            counts.select("*", bucket)
-            .withColumn("_local", F.row_number().over(local))
-            .where(F.col("_local") <= k)
-            .drop("_bucket", "_local")
-        )
-    final = Window.partitionBy(*group).orderBy(*order)
-    return candidates.withColumn(label, F.row_number().over(final).cast("int")).where(F.col(label) <= k)
+    """The k best rows of every group, with all their columns and their rank as ``label``."""
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*_order(key, value)))
+    return counts.withColumn(label, place).where(F.col(label) <= k)
 
 
 def top_error_endpoints(logs: DataFrame, k: int = 10) -> DataFrame:
@@ -101,43 +63,3 @@ def top_not_found_endpoints(logs: DataFrame, k: int = 20) -> DataFrame:
 def top_not_found_hosts(logs: DataFrame, k: int = 25) -> DataFrame:
     """Hosts with the most 404 responses."""
     return top_k(host_counts(logs.where(is_not_found())), "host", k)
-
-
-def rankings_per_group(
-    rows: DataFrame,
-    group: list[str],
-    key: str,
-    specs: list[tuple[str, Column, str | None, int]],
-    salt_buckets: int | None = None,
-) -> DataFrame:
-    """Several exact per-group top-k rankings of the same rows in one pass.
-
-    ``specs`` holds ``(name, eligible, value, k)``: rows where ``eligible``
-    holds are ranked by ``value`` descending (or by key ascending when
-    ``value`` is None) and the best ``k`` get their rank in column ``name``;
-    every other row has null there. Rows ranked by no spec are dropped. Both
-    rounds of the salted ranking (see the module notes) share one shuffle
-    each for all the specs.
-    """
-
-    def order(eligible: str, value: str | None) -> list[Column]:
-        tail = [F.asc(key)] if value is None else [F.desc(value), F.asc(key)]
-        return [F.desc(eligible), *tail]
-
-    staged = rows.select("*", *[eligible.alias(f"_ok_{name}") for name, eligible, _, _ in specs])
-    salt_buckets = _salt_buckets(rows, salt_buckets)
-    if salt_buckets > 1:
-        staged = staged.withColumn("_bucket", F.abs(F.xxhash64(key)) % salt_buckets)
-        local = Window.partitionBy(*group, "_bucket")
-        for name, _, value, k in specs:
-            ok = f"_ok_{name}"
-            staged = staged.withColumn(ok, F.col(ok) & (F.row_number().over(local.orderBy(*order(ok, value))) <= k))
-        staged = staged.drop("_bucket")
-    staged = staged.where(reduce(lambda a, b: a | b, [F.col(f"_ok_{name}") for name, _, _, _ in specs]))
-    final = Window.partitionBy(*group)
-    ranks = []
-    for name, _, value, k in specs:
-        ok = f"_ok_{name}"
-        rank = F.row_number().over(final.orderBy(*order(ok, value)))
-        ranks.append(F.when(F.col(ok) & (rank <= k), rank.cast("int")).alias(name))
-    return staged.select(*[c for c in rows.columns], *ranks)

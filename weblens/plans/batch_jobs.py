@@ -66,11 +66,14 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
     A single grouping-sets aggregation computes everything, so the lines are
     read and matched once: the three additive partials, and the rejected
     lines grouped by reason and text (repeats counted, never lost), from
-    which the parse totals follow. The combined result is checkpointed to the
-    shared folder and split from there. Every table is stamped with the run
+    which the parse totals follow. The combined result is written to the
+    shared folder as Parquet, and each table reads the columns it needs from there. Every table is stamped with the run
     key and the time it was computed.
     """
-    combined = partials_aggregate(parsed, run_key).checkpoint()
+    spark = parsed.sparkSession
+    folder = fresh_folder(spark, "run-partials")
+    partials_aggregate(parsed, run_key).write.parquet(folder)
+    combined = spark.read.parquet(folder)
 
     def grouped_by(col: str) -> DataFrame:
         return combined.where(F.col(f"_all_{col}") == 0)
@@ -110,7 +113,7 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
     )
     tables[STATUS_HOURS] = partials.as_stored(tables[STATUS_HOURS])
     writes = [(df, f"{store}/{name}") for name, df in [*tables.items(), (REPORTS, run_report)]]
-    # Every table, the report included, reads the checkpointed aggregate;
+    # Every table, the report included, reads the written aggregate;
     # submitting the writes together lets the scheduler run them side by side.
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
         for done in [pool.submit(results.write_run, df, path, run_key) for df, path in writes]:
