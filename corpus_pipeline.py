@@ -8,7 +8,6 @@ lost executor costs a part of one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from weblens.llm import decontamination, exact_dedup, mixing, near_duplicates, quality
 from weblens.sources.tables import fresh_folder
@@ -17,13 +16,12 @@ from weblens.sources.tables import fresh_folder
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, fitted on these documents and ``labels``, scores well."""
     model = quality.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score(docs, model).where(F.col("quality_score") >= quality.THRESHOLD).select(*docs.columns)
+    return quality.good_documents(docs, model)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each distinct text."""
-    found = exact_dedup.exact_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return exact_dedup.distinct_documents(docs)
 
 
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

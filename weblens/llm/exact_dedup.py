@@ -27,7 +27,9 @@ def collapsed_text(text: Column) -> Column:
 
 
 def _digests(text: Column) -> list[Column]:
-    return [F.xxhash64(text).alias("key"), F.unhex(F.sha2(text, 256)).alias("digest")]
+    # declared as never null: a join that had to look for nulls would hash every text twice
+    digest = F.coalesce(F.unhex(F.sha2(text, 256)), F.lit(b""))
+    return [F.xxhash64(text).alias("key"), digest.alias("digest")]
 
 
 def _slot(depth: int) -> Column:
@@ -90,7 +92,7 @@ def look_up(docs: DataFrame, index: DataFrame) -> DataFrame:
     """Each row of ``docs`` with its entry: doc_id, keep_id, group_size, kept, text_sha256."""
     keys = docs.select("doc_id", *_digests(collapsed_text(F.col("text"))))
     return keys.join(index, ["key", "digest"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 
@@ -108,6 +110,22 @@ def exact_duplicates(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFra
     return look_up(docs, index)
 
 
+def distinct_documents(docs: DataFrame, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+    """The rows of ``docs`` that stay, with all their columns: exactly one for each distinct text.
+
+    It is the row with the smallest doc_id. Where that doc_id is repeated with
+    the same text, one of these rows stays; a doc_id repeated with another text
+    is judged for each text by itself.
+    """
+    def named(doc_id: str) -> Column:
+        return F.coalesce(F.col(doc_id).cast("string"), F.lit("")).alias("owner")
+
+    index = build_index(docs, fresh_folder(docs.sparkSession, "text-index"), bucket_rows)
+    rows = docs.select(F.struct("*").alias("document"), named("doc_id"), *_digests(collapsed_text(F.col("text"))))
+    key = ["owner", "key", "digest"]
+    return rows.join(index.select(named("keep_id"), "key", "digest"), key, "left_semi").dropDuplicates(key).select("document.*")
+
+
 def documents_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Exact copies among the ``documents`` of ``folder``."""
     return exact_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -163,8 +163,8 @@ def train(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray, hidden:
 
 
 def in_held_out_fold(doc_id: Column) -> Column:
-    """Whether labels of this document are kept for testing."""
-    return F.crc32(doc_id.cast("string")) % 4 == 2
+    """Whether labels of this document are kept for testing; those of a null doc_id aren't."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
 def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> QualityModel:
@@ -196,19 +196,35 @@ def fit(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS)
     return train(found, rows["quality"].to_numpy(float), vectors)
 
 
+def _scores(batch: pa.RecordBatch, model: QualityModel) -> np.ndarray:
+    texts = pa.RecordBatch.from_arrays([batch.column("text")], names=["text"])
+    return np.concatenate([np.empty(0), *(model.scores(piece.column("text")) for piece in text_slices([texts]))])
+
+
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with column ``quality_score`` (0 to 1) of each whole text; null and empty texts have one too."""
+    """``docs`` with column ``quality_score`` (0 to 1) of each whole text; null and empty texts have one too.
+
+    A column of that name in ``docs`` is replaced.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = pa.RecordBatch.from_arrays([batch.column("text")], names=["text"])
-            scores = [model.scores(piece.column("text")) for piece in text_slices([texts])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.empty(0)]))], names=[*batch.schema.names, "quality_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_scores(batch, model))], names=[*batch.schema.names, "quality_score"])
 
     docs = docs.drop("quality_score")
     return docs.mapInArrow(add, StructType([*docs.schema, StructField("quality_score", DoubleType())]))
 
 
+def good_documents(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score at least ``threshold``, with all their columns and no others."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch, model) >= threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def documents_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of the ``documents`` of ``folder``: doc_id, held_out, score and predicted."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")

@@ -63,7 +63,7 @@ def gram_scores(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     sizes = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("size")
     counts = (
         seen.select("gram", "allow", "block", sizes)
-        .groupBy("size", F.expr(f"right(gram, size + 1)").alias("tail"))
+        .groupBy("size", F.expr("right(gram, size + 1)").alias("tail"))
         .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
     )
     contexts = counts.groupBy("size", F.expr("left(tail, size)").alias("context")).agg(
