@@ -21,6 +21,8 @@ WORDS, SIMILARITY = 5, 0.8
 RECALL = 0.995
 #: Documents whose sets one task compares with so many others at a time.
 BLOCK = 256
+#: Tasks that a group's documents are spread over when they learn how large the group is.
+SALTS = 64
 
 
 def bands_for(similarity: float, recall: float, hashes: int = 160) -> tuple[int, int]:
@@ -165,9 +167,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, words: int
     buckets = kept.select("doc_id", F.posexplode("bands").alias("band", "bucket"))
     least = buckets.groupBy("band", "bucket").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("most")).where("b < most")
     groups = components(buckets.join(least, ["band", "bucket"]).select(F.col("doc_id").alias("a"), "b"))
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    placed = groups.join(blocks, "root").select(
-        F.col("node").alias("doc_id"), "root", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("mine"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    large = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1").select("root", "blocks", salts)
+    blocks = F.coalesce("blocks", F.lit(1))
+    placed = (
+        groups.withColumn("salt", F.pmod(F.hash("node"), F.lit(SALTS))).join(large, ["root", "salt"], "left")
+        .select(F.col("node").alias("doc_id"), "root", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("mine"))
+    )
     placed = placed.join(kept, "doc_id")
     runs = _sets(docs.join(placed.select("doc_id"), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"])
     pair = F.explode(F.expr("transform(sequence(0, blocks - 1), x -> struct(least(x, mine) AS i, greatest(x, mine) AS j))")).alias("pair")
