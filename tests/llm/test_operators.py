@@ -114,6 +114,17 @@ def test_near_copies(docs):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    base = _text(70, 120).split()
+    texts = [" ".join(base[:i] + [f"new{i}"] + base[i + 1 :]) for i in range(0, 120, 2)] + [_text(i, 50) for i in range(80, 90)]
+    sets = [_runs(t) for t in texts]
+    found = _rows(near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")))
+    for i, own in enumerate(sets):
+        linked = sum(len(own & other) >= 0.8 * len(own | other) for other in sets) - 1
+        assert (found[i].n_links, found[i].class_id) == (linked, 0 if i < 60 else i)
+
+
 def test_bands_reach_the_recall():
     bands, rows = near_duplicates.bands_for(0.8, 0.99)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.99
