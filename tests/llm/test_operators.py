@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import textwrap
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -170,6 +172,50 @@ def test_licenses(spark):
     assert [found[i].n_unknown for i in range(5)] == [0, 0, 1, 0, 0]
 
 
+#: The usual notices of the known licences.
+NOTICES = {
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at
+
+http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.""",
+    "BSD-2-Clause": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.""",
+    "GPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "GPL-2.0-or-later": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3.",
+    "GPL-2.0-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.",
+    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "all-rights-reserved": "Copyright (c) 2020 Example Inc. All rights reserved.",
+}
+NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
+
+3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
+
+
+def test_usual_notices_however_wrapped(spark):
+    def wrapped(text: str, width: int, prefix: str) -> str:
+        return "\n".join(prefix + line for part in text.split("\n") for line in textwrap.wrap(part, width) or [""])
+
+    ways = [lambda t: t, lambda t: t.replace("\n\n", " "), *(partial(wrapped, width=w, prefix=p) for w in (20, 47, 72, 79) for p in ("", " * "))]
+    texts = [(name, f"Some title\n{way(text)}\nMore text") for name, text in NOTICES.items() for way in ways]
+    found = _rows(licenses.scan_licenses(spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id int, text string")))
+    assert [(found[i].licenses, t) for i, (_, t) in enumerate(texts)] == [([name], t) for name, t in texts]
+    joined = licenses.scan_licenses(spark.createDataFrame([(0, "Licence: MIT License\nCopyright 2020 A\n" + NOTICES["CC-BY-4.0"])], "doc_id int, text string"))
+    assert joined.first().licenses == ["MIT", "CC-BY-4.0"]
+
+
 def test_url_rules_and_scores(spark):
     urls = ["http://EXAMPLE.com/en/1?x", "https://www.example.com/en/2#a", "http://a.net/es/", "http://a.net/de/", "b.com/x", None, "http://com", "ftp://x.com/://y.net/fr/"]
     urls += [f"http://site{i}.com/good/{i}" for i in range(60)] + [f"http://s{i}.net/fr/bad{i}" for i in range(60)]

@@ -6,33 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: What a sentence about licences mentions.
-MENTION = r"(?i)licen[cs]|copyright|rights reserved|warrant|permission|redistribut|public domain|creative commons|spdx"
+MENTION = (
+    r"(?i)licen[cs]|copyright|rights\W+reserved|warrant|permission|redistribut|public\W+domain|creative\W+commons|spdx|\bcc0\b")
+#: A sentence ends at . ! or ? and at a line without letters or digits, not where a line is wrapped.
+SENTENCE_END = r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*\n"
 
-#: Known licence sentences, as patterns over normalised text (lower case, words parted by one space).
+_GPL = r".*\b(is free software you can redistribute it and or modify it|licensed) under (the terms of )?the gnu general public license (as published by the free software foundation )?"
+_CC = r"(.*\bis )?licensed under (an? |the )?"
+
+#: Known licence phrases, as patterns over normalised text (lower case, words parted by one space). A phrase begins and
+#: ends with its sentence, at a line break or at ; or :, any of which may also stand for a space in it; "." stays in a line.
 SENTENCES = (
-    ("apache2-notice", r"licensed under the apache license version 2 0.*"),
-    ("apache2-copy", r"you may obtain a copy of the license at .*"),
+    ("apache2-notice", r"(.*\bis )?licensed under the apache license version 2 0.*"),
+    ("apache2-copy", r"you may obtain a copy of the license at.*"),
     ("apache2-use", r"you may not use this file except in compliance with the license"),
-    ("as-is", r".*(provided|distributed) (on an )?as is .*without (any )?warrant.*"),
-    ("mit-name", r"(released|licensed|distributed) under the (terms of the )?mit license"),
+    ("as-is", r".*\b(provided|distributed) (on an )?as is (?s:.*?)without (any )?warrant.*"),
+    ("mit-name", r"(.*\bis )?(released|licensed|distributed) under the (terms of the )?mit license"),
     ("mit-name", r"(the )?mit license( mit)?"),
-    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software .*"),
-    ("notice-kept", r"the above copyright notice and this permission notice shall be included in .*"),
-    ("bsd-grant", r"redistribution and use in source and binary forms .* are permitted .*"),
-    ("bsd-source", r"(1 )?redistributions of source code must retain the above copyright notice .*"),
-    ("bsd-binary", r"(2 )?redistributions in binary form must reproduce the above copyright notice .*"),
-    ("bsd-names", r"(3 )?neither the name of .* may be used to endorse or promote products .*"),
-    ("gpl3-notice", r".*licensed under the gnu general public license version 3.*"),
-    ("gpl2-notice", r".*licensed under the gnu general public license version 2.*"),
-    ("gpl-free", r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*"),
-    ("gpl-version3", r"either version 3 of the license or .*"),
-    ("gpl-version2", r"either version 2 of the license or .*"),
-    ("cc-by-nc4", r"licensed under (cc by nc|creative commons attribution noncommercial) 4 0.*"),
-    ("cc-by-sa4", r"licensed under (cc by sa|creative commons attribution sharealike) 4 0.*"),
-    ("cc-by4", r"licensed under (cc by|creative commons attribution) 4 0.*"),
-    ("cc0", r".*(cc0 1 0|dedicated to the public domain).*"),
-    ("reserved", r".*all rights reserved"),
-    ("copyright", r"(copyright )?(c )?copyright .*"),
+    ("mit-grant", r"permission is hereby granted free of charge to any person obtaining a copy of this software.*"),
+    ("notice-kept", r"the above copyright notice and this permission notice shall be included in.*"),
+    ("bsd-grant", r"redistribution and use in source and binary forms (?s:.*?)are permitted.*"),
+    ("bsd-source", r"(1 )?redistributions of source code must retain the above copyright notice.*"),
+    ("bsd-binary", r"(2 )?redistributions in binary form must reproduce the above copyright notice.*"),
+    ("bsd-names", r"(3 )?(neither the name of|nor the names of) (?s:.*?)may be used to endorse or promote products.*"),
+    ("gpl3-later", _GPL + r"(either )?version 3( of the license)? or (at your option )?(any )?later.*"),
+    ("gpl2-later", _GPL + r"(either )?version 2( of the license)? or (at your option )?(any )?later.*"),
+    ("gpl3-notice", _GPL + r"version 3.*"),
+    ("gpl2-notice", _GPL + r"version 2.*"),
+    ("cc-by-nc4", _CC + r"(cc by nc|creative commons attribution non ?commercial) 4 0.*"),
+    ("cc-by-sa4", _CC + r"(cc by sa|creative commons attribution share ?alike) 4 0.*"),
+    ("cc-by4", _CC + r"(cc by|creative commons attribution) 4 0.*"),
+    ("cc0", r".*\b(cc0 1 0|dedicated (the work )?to the public domain).*"),
+    ("reserved", r".*\ball rights reserved"),
+    ("copyright", r"(copyright )?(c )?copyright (?!holders?\b|owners?\b|notice\b).*"),
 )
 
 #: Sequences of sentences and the licence that they grant, tried in this order.
@@ -45,8 +51,8 @@ RULES = (
     (("mit-name",), "MIT"),
     (("bsd-grant", "bsd-source", "bsd-binary", "bsd-names"), "BSD-3-Clause"),
     (("bsd-grant", "bsd-source", "bsd-binary"), "BSD-2-Clause"),
-    (("gpl-free", "gpl-version3"), "GPL-3.0-or-later"),
-    (("gpl-free", "gpl-version2"), "GPL-2.0-or-later"),
+    (("gpl3-later",), "GPL-3.0-or-later"),
+    (("gpl2-later",), "GPL-2.0-or-later"),
     (("gpl3-notice",), "GPL-3.0-only"),
     (("gpl2-notice",), "GPL-2.0-only"),
     (("cc-by-nc4",), "CC-BY-NC-4.0"),
@@ -57,28 +63,40 @@ RULES = (
 )
 
 
-def _identifier(sentence: Column) -> Column:
-    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def _words(sentence: Column) -> Column:
+    """The lower-case words of a sentence, parted by a line break where a phrase may begin or end and else by a space."""
+    parted = F.regexp_replace(F.lower(sentence), r"(?<![^\p{L}\p{N}])[^\p{L}\p{N}]*(?:[;:]\s|\n)[^\p{L}\p{N}]*", "\n")
+    return F.trim(F.regexp_replace(parted, r"[^\p{L}\p{N}\n]+", " "))
+
+
+def _pattern(phrases: list[str]) -> str:
+    return f"(?m)^(?:{'|'.join(phrases)})$".replace(" ", r"\s")
+
+
+def _identifier(phrase: Column) -> Column:
     known = F.lit("unknown")
     for name, pattern in reversed(SENTENCES):
-        known = F.when(words.rlike(f"^(?:{pattern})$"), F.lit(name)).otherwise(known)
+        known = F.when(phrase.rlike(_pattern([pattern])), F.lit(name)).otherwise(known)
     return known
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licences of each row of ``docs`` (doc_id, text): doc_id, licenses, sentences, n_unknown.
 
-    Sentences that mention licensing are named by SENTENCES, then rules
-    replace runs of such names by the licence they amount to, the first rule
-    first. ``licenses`` has each licence once, in order of appearance;
-    ``sentences`` has all names in order; ``n_unknown`` counts sentences that
-    mention licensing but aren't known. A text that mentions none, is empty or
+    The phrases of SENTENCES are sought in the sentences that mention
+    licensing, however their lines are wrapped, then rules replace runs of
+    their names by the licence they amount to, the first rule first.
+    ``licenses`` has each licence once, in order of appearance; ``sentences``
+    has all names in order; ``n_unknown`` counts sentences that mention
+    licensing but have no known phrase. A text that mentions none, is empty or
     null has empty lists. Works within each row, so no rows move.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    parts = F.filter(F.split(text, r"\n|(?<=[.!?;:])\s+"), lambda s: s.rlike(MENTION))
+    parts = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(MENTION))
+    phrases = F.transform(parts, lambda s: F.regexp_extract_all(_words(s), F.lit(_pattern([p for _, p in SENTENCES])), F.lit(0)))
+    names = F.transform(phrases, lambda p: F.when(F.size(p) == 0, F.array(F.lit("unknown"))).otherwise(F.transform(p, _identifier)))
     none = F.array().cast("array<string>")
-    named = docs.select("doc_id", F.when(text.rlike(MENTION), F.transform(parts, _identifier)).otherwise(none).alias("sentences"))
+    named = docs.select("doc_id", F.when(text.rlike(MENTION), F.flatten(names)).otherwise(none).alias("sentences"))
     run = F.concat(F.lit(";"), F.array_join("sentences", ";;"), F.lit(";"))
     for names, license_name in RULES:
         run = F.regexp_replace(run, "".join(f";{n};" for n in names), f";={license_name};")
