@@ -284,3 +284,20 @@ def test_main_text(spark):
     pages = [(0, "http://h.org/", ARTICLE), (1, None, None), (2, None, "")] + [(3 + i, "http://h.org/x", p) for i, p in enumerate(plain)]
     found = {r.page_id: r.text for r in html_extraction.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()}
     assert found == {0: "A & B\none two <x>", 1: "", 2: "", **{3 + i: _text(i, 12) for i in range(3)}}
+
+
+def test_large_hosts_lose_the_same_words(spark, monkeypatch):
+    rng = random.Random(5)
+    passages = [_text(100 + i, 9) for i in range(30)]
+    pages = [(i, f"http://{'ab'[i % 7 == 0]}.org/{i}", f"<p>{_text(200 + i, i % 12)}</p><div>{passages[i % 30]}</div>{_text(i, 3)} {rng.choice(passages)}") for i in range(60)]
+    pages += [(60 + i, *p[1:]) for i, p in enumerate(pages[:5])]
+    pages += [(70, "http://a.org/", "<p>" + "one two " * 20), (71, "http://a.org/", "few words")]
+    pages_by_id = {number: html for number, _, html in pages}
+    table = spark.createDataFrame(pages, "page_id int, url string, html string")
+    whole = sorted(html_extraction.extract_main_text(table).collect())
+    monkeypatch.setattr(html_extraction, "GROUP_PAGES", 3)
+    assert sorted(html_extraction.extract_main_text(table).collect()) == whole
+    for number, url, text in whole:
+        for passage in passages:
+            holders = {html for _, other, html in pages if passage in html and other[7] == url[7]}
+            assert (passage in text) == (holders == {pages_by_id[number]})

@@ -16,7 +16,7 @@ from weblens.sources.tables import fresh_folder
 
 #: Words in a row that several pages of a host must share to count as boilerplate.
 RUN_WORDS = 6
-#: Pages of a host that are compared with each other.
+#: Pages of a host that one task compares; the runs of a host with more are dealt over all tasks.
 GROUP_PAGES = 2000
 
 _HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|iframe|svg|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
@@ -82,7 +82,8 @@ def repeated_words(pages: list[list[str]], run: int = RUN_WORDS) -> list[np.ndar
     in every word count as one.
     """
     copies = {tuple(p): i for i, p in reversed(list(enumerate(pages)))}
-    words = pd.factorize(np.array([w for i, p in enumerate(pages) for w in (*p, f"\0{i}")], dtype=object))[0].astype(np.int64)
+    numbers: dict[str, int] = {}
+    words = np.array([numbers.setdefault(w, len(numbers)) for i, p in enumerate(pages) for w in (*p, f" {i}")], dtype=np.int64)
     ends = np.cumsum([len(p) + 1 for p in pages])
     page = np.repeat([copies[tuple(p)] for p in pages], [len(p) + 1 for p in pages])
     rank, length = words, 1
@@ -100,21 +101,54 @@ def repeated_words(pages: list[list[str]], run: int = RUN_WORDS) -> list[np.ndar
     return [covered[e - 1 - len(p) : e - 1] for e, p in zip(ends, pages)]
 
 
+def _without(blocks: list[str], gone: np.ndarray) -> str:
+    """The text of a page's blocks without the words that are ``gone``."""
+    kept, at = [], 0
+    for block in blocks:
+        own = block.split(" ")
+        kept.append(" ".join(w for w, g in zip(own, gone[at : at + len(own)]) if not g))
+        at += len(own)
+    return "\n".join(k for k in kept if k)
+
+
 def _unique_text(pages: pd.DataFrame) -> pd.DataFrame:
     """The texts of a host's pages without the words that its pages repeat."""
-    blocks = [list(b) for b in pages["blocks"]]
-    words = [[w for b in page for w in b.split(" ")] for page in blocks]
-    texts = []
-    for page, gone in zip(blocks, repeated_words(words)):
-        kept, at = [], 0
-        for block in page:
-            own = block.split(" ")
-            kept.append(" ".join(w for w, g in zip(own, gone[at : at + len(own)]) if not g))
-            at += len(own)
-        texts.append("\n".join(k for k in kept if k))
+    words = [[w for b in page for w in b.split(" ")] for page in pages["blocks"]]
+    texts = [_without(page, gone) for page, gone in zip(pages["blocks"], repeated_words(words))]
     return pd.DataFrame({"page_id": pages["page_id"], "url": pages["url"], "text": texts})
 
 
+def _unique_text_of_large_hosts(pages: DataFrame, kind: str) -> DataFrame:
+    """What ``_unique_text`` gives for each host of ``pages`` (page_id, url, host, blocks), with no host in one task.
+
+    The suffixes of all pages are dealt by host and first RUN_WORDS words, so
+    equal runs meet wherever their pages are. Equal ones are combined in each
+    task before that, and only the places of repeated runs return to a page.
+    Pages equal in every word count as one.
+    """
+    pages = pages.withColumn("content", F.unhex(F.md5(F.array_join("blocks", " "))))
+    words = pages.groupBy("host", "content").agg(F.first(F.array_join("blocks", " ")).alias("text")).select("host", "content", F.split("text", " ").alias("words"))
+    starts = F.sequence(F.lit(1), F.size("words") - RUN_WORDS + 1)
+    suffixes = (
+        words.where(F.size("words") >= RUN_WORDS).select("host", "content", "words", F.explode(starts).alias("start"))
+        .select("host", "content", "start", F.unhex(F.md5(F.array_join(F.slice("words", F.col("start"), RUN_WORDS), " "))).alias("run"))
+    )
+    repeated = suffixes.groupBy("host", "run").agg(F.min("content").alias("one"), F.max("content").alias("other")).where("one <> other").select("host", "run")
+    places = suffixes.join(repeated, ["host", "run"], "left_semi").groupBy("host", "content").agg(F.collect_list("start").alias("starts"))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = []
+            for blocks, found in zip(batch["blocks"], batch["starts"]):
+                gone = np.zeros(sum(b.count(" ") + 1 for b in blocks), dtype=bool)
+                if found is not None:
+                    gone[(np.asarray(found)[:, None] - 1 + np.arange(RUN_WORDS)).ravel()] = True
+                texts.append(_without(blocks, gone))
+            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts})
+
+    return pages.join(places, ["host", "content"], "left").select("page_id", "url", "blocks", "starts").mapInPandas(cut, kind)
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url and text of each row of ``pages`` (page_id, url, html).
 
@@ -141,10 +175,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages.select("page_id", "url", "html").mapInArrow(read, f"{kind}, blocks array<string>").write.parquet(folder)
     read_pages = spark.read.parquet(folder)
     unmarked = read_pages.where("text is null").withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1)))
-    groups = unmarked.groupBy("host").agg(F.ceil(F.count("*") / GROUP_PAGES).alias("groups"))
+    large = F.broadcast(unmarked.groupBy("host").count().where(F.col("count") > GROUP_PAGES).select("host"))
     compared = (
-        unmarked.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("page_id"), "groups"))
-        .groupBy("host", "part").applyInPandas(_unique_text, kind)
+        unmarked.join(large, "host", "left_anti").groupBy("host").applyInPandas(_unique_text, kind)
+        .unionByName(_unique_text_of_large_hosts(unmarked.join(large, "host", "left_semi"), kind))
     )
     return read_pages.where("text is not null").select("page_id", "url", "text").unionByName(compared)
 
