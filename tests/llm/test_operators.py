@@ -286,6 +286,24 @@ def test_main_text(spark):
     assert found == {0: "A & B\none two <x>", 1: "", 2: "", **{3 + i: _text(i, 12) for i in range(3)}}
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ('<p class="notice">x<p>a</p><p>b</p>', ["a", "b"]),
+    ('<p class="notice">x <span>y<div>a</div>b', ["a", "b"]),
+    ('<p class="notice">x<hr>a', ["a"]),
+    ('<p class="notice">x <button>x</button> <b>x</b> x</p>a', ["a"]),
+    ('<div><p class="notice">x</div>a', ["a"]),
+    ('<ul><li class="ad">x<ul><li>y<li>z</ul>x<li>a<li>b</ul>c', ["a", "b", "c"]),
+    ('<ul><li>a<li class="ad"><p>x</ul>b', ["a", "b"]),
+    ('<dl><dt class="ad">x<dd>a<dd class="ad">x<dt>b</dl>', ["a", "b"]),
+    ('<table><tr><td class="ad">x<table><tr><td>y</table>x<td>a<tr class="ad"><td>x<td>y<tr><td>b</table>c', ["a", "b", "c"]),
+    ('<p>a <span class="ad">x <span>y</span> x</span> b <span class="ad">x</p><p>c', ["a", "b", "c"]),
+    ('<div class="ad">x<div>y</div></p></li>x</div>a', ["a"]),
+    ('<section><aside>x<p>y</section>a', ["a"]),
+])
+def test_skipped_elements_without_end_tags(html, blocks):
+    assert html_extraction.read_page(f"<body><article>{html}</article><p>outside</body>") == (blocks, True)
+
+
 def test_large_hosts_lose_the_same_words(spark, monkeypatch):
     rng = random.Random(5)
     passages = [_text(100 + i, 9) for i in range(30)]

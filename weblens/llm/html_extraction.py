@@ -32,6 +32,31 @@ _BLOCK = {
     "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
 _SPACE = {"br", "td", "th", "img", "input", "option"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Elements that are followed throughout a page; others only while they are left out.
+_FOLLOWED = (_BLOCK | _ASIDE | {"td", "th", "caption"}) - _VOID
+_CELL = {"td", "th", "caption", "table"}
+_ROW = {"tr", "td", "th", "caption"}
+#: What a start tag ends, as end tags may be omitted, and what keeps elements around it open.
+_ENDS = {
+    **dict.fromkeys(
+        (_FOLLOWED | {"hr"}) - {"html", "body", "caption", "button", "select", "textarea", "object", "video", "audio"}, ({"p"}, _FOLLOWED - {"p"})),
+    "li": ({"li", "p"}, {"ul", "ol", "menu"} | _CELL), "dt": ({"dt", "dd", "p"}, {"dl"} | _CELL), "dd": ({"dt", "dd", "p"}, {"dl"} | _CELL),
+    "td": ({"td", "th", "caption"}, {"table"}), "th": ({"td", "th", "caption"}, {"table"}), "tr": (_ROW, {"table"}),
+    **dict.fromkeys(("tbody", "thead", "tfoot"), (_ROW | {"tbody", "thead", "tfoot"}, {"table"}))}
+
+
+def _still_open(elements: list[str], end: str, name: str) -> int:
+    """How many of the open ``elements``, outermost first, stay open at the start or end tag ``name``."""
+    if end:
+        return len(elements) - 1 - elements[::-1].index(name) if name in elements else len(elements)
+    ended, kept = _ENDS.get(name, (set(), _FOLLOWED))
+    stay = len(elements)
+    for i in range(len(elements) - 1, -1, -1):
+        if elements[i] in ended:
+            stay = i
+        elif elements[i] in kept:
+            break
+    return stay
 
 
 def read_page(html: str) -> tuple[list[str], bool]:
@@ -39,7 +64,8 @@ def read_page(html: str) -> tuple[list[str], bool]:
     html = _HIDDEN.sub("", html)
     blocks: dict[bool, list[str]] = {True: [], False: []}
     parts: list[str] = []
-    inside, skipped, depth, at = 0, None, 0, 0
+    elements: list[str] = []
+    inside, skipped, at = 0, None, 0  # skipped: place in elements of the one that is left out
 
     def close() -> None:
         text = " ".join(unescape("".join(parts)).split())
@@ -48,27 +74,39 @@ def read_page(html: str) -> tuple[list[str], bool]:
         parts.clear()
 
     for tag in _TAG.finditer(html):
-        if not skipped:
+        if skipped is None:
             parts.append(html[at : tag.start()])
         at = tag.end()
         if not tag[2]:  # a declaration
             continue
         end, name = tag[1], tag[2].lower()
-        if skipped:
-            if name == skipped and not tag[0].endswith("/>"):
-                depth += -1 if end else 1
-                skipped = skipped if depth else None
+        followed = name in _FOLLOWED or (skipped is not None and name == elements[skipped])
+        if followed or name == "hr":
+            stay = _still_open(elements, end, name)
+            own_end = end and stay == skipped
+            del elements[stay:]
+            if skipped is not None and stay <= skipped:
+                skipped = None
+                if own_end:
+                    continue
+        if skipped is not None:
+            if followed and not end and not tag[0].endswith("/>"):
+                elements.append(name)
             continue
+        if followed and not end:
+            elements.append(name)
         if not end and name not in _VOID and (name in _ASIDE or ("=" in tag[3] and name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(tag[3]))):
             close()
-            skipped, depth = name, 1
+            if not followed:
+                elements.append(name)
+            skipped = len(elements) - 1
         elif name in _BLOCK:
             close()
             if name in ("article", "main"):
                 inside = max(0, inside + (-1 if end else 1))
         elif name in _SPACE:
             parts.append(" ")
-    if not skipped:
+    if skipped is None:
         parts.append(html[at:])
     close()
     return (blocks[True], True) if blocks[True] else (blocks[False], False)
