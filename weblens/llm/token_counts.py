@@ -28,7 +28,7 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @lru_cache(maxsize=4)
-def _fast_encoding(path: str):
+def fast_encoding(path: str):
     """The vocabulary of ``path`` for tiktoken.
 
     The file writes each byte as a printable character: those that are
@@ -107,7 +107,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fast = _fast_encoding(tokenizer_path)
+        fast = fast_encoding(tokenizer_path)
         for batch in batches:
             texts = pc.fill_null(batch.column("text"), "")
             counts = np.zeros(len(texts), dtype=np.int64)
