@@ -221,6 +221,10 @@ def test_sizes_near_the_64_bit_limit_are_averaged(spark):
     store = f"{_tmp()}/store"
     stored = batch_jobs.run_daily_report(spark, lines, "big", store)
     assert float(most) in {r.double_value for r in stored.collect()}
+    batch_jobs.run_daily_report(spark, spark.createDataFrame([(_line(1, "/a", "1"),)] * 2, "value string"), "small", store)
+    tables = [results.read_results(spark, f"{store}/{name}") for name in (batch_jobs.HOST_DAYS, batch_jobs.STATUS_HOURS, batch_jobs.ENDPOINTS)]
+    merged = {r.metric: r.double_value for r in report.merge_runs(*tables, "merged").collect()}
+    assert merged[report.AVG_CONTENT_SIZE] == float(2**62)
     sizes = spark.createDataFrame([(1, most, most, most)] * 2, "requests bigint, size_sum bigint, size_min bigint, size_max bigint")
     assert partials.merged_content_size_stats(sizes).first().avg_size == float(most)
 

@@ -51,15 +51,10 @@ def status_hour_totals(logs: DataFrame) -> DataFrame:
     )
 
 
-def as_stored(totals: DataFrame) -> DataFrame:
-    """Status-hour totals with ``size_sum`` as a 64-bit number: sums beyond its range become the nearest one in it."""
-    most = F.lit(2**63 - 1)
-    return totals.withColumn("size_sum", F.greatest(-most, F.least(most, F.col("size_sum"))).cast("bigint"))
-
-
 def status_hour_partials(logs: DataFrame) -> DataFrame:
-    """The status-hour totals of ``logs`` as runs store them."""
-    return as_stored(status_hour_totals(logs))
+    """The status-hour totals with ``size_sum`` as a 64-bit number: sums beyond its range become the nearest one in it."""
+    most = F.lit(2**63 - 1)
+    return status_hour_totals(logs).withColumn("size_sum", F.greatest(-most, F.least(most, F.col("size_sum"))).cast("bigint"))
 
 
 def endpoint_partials(logs: DataFrame) -> DataFrame:

@@ -23,26 +23,26 @@ from weblens.functions.predicates import is_not_found
 from weblens.operators import partials
 from weblens.operators.topk import top_k_per_group
 
-# Metric names, in report order.
-REQUESTS = "requests"
-PARSED_REQUESTS = "parsed_requests"
-REJECTED_REQUESTS = "rejected_requests"
-AVG_CONTENT_SIZE = "avg_content_size"
-MIN_CONTENT_SIZE = "min_content_size"
-MAX_CONTENT_SIZE = "max_content_size"
-UNIQUE_HOSTS = "unique_hosts"
-NOT_FOUND = "not_found"
-STATUS_COUNTS = "status_counts"
-FREQUENT_HOSTS = "frequent_hosts"
-ENDPOINT_COUNTS = "endpoint_counts"
-TOP_ERROR_ENDPOINTS = "top_error_endpoints"
-DAILY_UNIQUE_HOSTS = "daily_unique_hosts"
-DAILY_REQUESTS_PER_HOST = "daily_requests_per_host"
-NOT_FOUND_ENDPOINTS = "not_found_endpoints"
-TOP_NOT_FOUND_ENDPOINTS = "top_not_found_endpoints"
-TOP_NOT_FOUND_HOSTS = "top_not_found_hosts"
-NOT_FOUND_BY_DAY = "not_found_by_day"
-NOT_FOUND_BY_HOUR = "not_found_by_hour"
+# Metric names, in report order, as dashboards know them.
+REQUESTS = "num_requests"
+PARSED_REQUESTS = "num_successful_requests"
+REJECTED_REQUESTS = "num_failed_requests"
+AVG_CONTENT_SIZE = "content_sizes_avg"
+MIN_CONTENT_SIZE = "content_size_min"
+MAX_CONTENT_SIZE = "content_size_max"
+UNIQUE_HOSTS = "unique_host_count"
+NOT_FOUND = "bad_records"
+STATUS_COUNTS = "http_codes"
+FREQUENT_HOSTS = "host_more_than_10"
+ENDPOINT_COUNTS = "endpoints"
+TOP_ERROR_ENDPOINTS = "top_ten_rrr_URLs"
+DAILY_UNIQUE_HOSTS = "daily_hosts_list"
+DAILY_REQUESTS_PER_HOST = "avg_daily_req_per_host_list"
+NOT_FOUND_ENDPOINTS = "bad_unique_endpoints_pick_40"
+TOP_NOT_FOUND_ENDPOINTS = "bad_endpoints_top_20"
+TOP_NOT_FOUND_HOSTS = "err_hosts_top_25"
+NOT_FOUND_BY_DAY = "err_by_date"
+NOT_FOUND_BY_HOUR = "err_hour_list"
 
 METRICS = (
     REQUESTS, PARSED_REQUESTS, REJECTED_REQUESTS, AVG_CONTENT_SIZE, MIN_CONTENT_SIZE,
@@ -86,13 +86,19 @@ def report_from_partials(
     parse-outcome counts; without it the parsed count is the summed requests
     and the other two are left null. Each branch below reads one aggregate
     and emits every metric it determines, so the whole report is a handful
-    of aggregations and a ranking for each cut-off list.
+    of aggregations and a ranking for each cut-off list. With ``parse_totals``
+    a run without any valid line has all eight scalar metrics too: counts are
+    0 and sizes null.
     """
     col = F.col
     out: list[DataFrame] = []
 
+    def every_run(df: DataFrame) -> DataFrame:
+        """``df`` and a row without values for each run."""
+        return df if parse_totals is None else df.unionByName(parse_totals.select(RUN), allowMissingColumns=True)
+
     # Run-level scalars from the status hours.
-    sizes = status_hours.groupBy(RUN).agg(
+    sizes = every_run(status_hours.select(RUN, "response_code", "requests", "size_sum", "size_min", "size_max")).groupBy(RUN).agg(
         F.sum("requests").alias("requests"),
         (F.sum(F.col("size_sum").cast("decimal(28,0)")) / F.sum("requests")).cast("double").alias("avg"),
         F.min("size_min").alias("min"),
@@ -129,7 +135,7 @@ def report_from_partials(
 
     # Hosts: the distinct count, the frequent ones, and the 404 ranking.
     hosts = host_days.groupBy(RUN, "host").agg(F.sum("requests").alias("requests"), F.sum("not_found").alias("not_found"))
-    out.append(_emit(hosts.groupBy(RUN).agg(F.count(F.lit(1)).alias("n")), _entry(UNIQUE_HOSTS, long_value="`n`")))
+    out.append(_emit(every_run(hosts.select(RUN, "host")).groupBy(RUN).agg(F.count("host").alias("n")), _entry(UNIQUE_HOSTS, long_value="`n`")))
     out.append(_emit(hosts, _entry(FREQUENT_HOSTS, item="`host`", long_value="`requests`",
                                    when=f"requests > {more_than}")))
     host_ranks = top_k_per_group(hosts.where("not_found > 0"), [RUN], "host", 25, "not_found")
@@ -160,15 +166,14 @@ def report_from_partials(
                      _entry(DAILY_REQUESTS_PER_HOST, item="`day`", double_value="`avg`")))
 
     # 404s by day of the month (first 100) and by hour.
-    not_found_rows = status_hours.where(is_not_found())
     by_day = (
-        not_found_rows.groupBy(RUN, F.dayofmonth("log_date").alias("day"))
-        .agg(F.sum("requests").alias("requests"))
+        host_days.groupBy(RUN, F.dayofmonth("log_date").alias("day"))
+        .agg(F.sum("not_found").alias("requests"))
         .where(col("requests") > 0)
     )
     by_day = top_k_per_group(by_day, [RUN], "day", 100, value=None)
     out.append(_emit(by_day, _entry(NOT_FOUND_BY_DAY, item="`day`", long_value="`requests`")))
-    by_hour = not_found_rows.groupBy(RUN, "hour").agg(F.sum("requests").alias("requests")).where(col("requests") > 0)
+    by_hour = status_hours.where(is_not_found()).groupBy(RUN, "hour").agg(F.sum("requests").alias("requests")).where(col("requests") > 0)
     out.append(_emit(by_hour, _entry(NOT_FOUND_BY_HOUR, item="`hour`", long_value="`requests`")))
 
     return reduce(DataFrame.unionByName, out)
@@ -250,9 +255,5 @@ def merge_runs(
 
     totals = None
     if parse_totals is not None:
-        totals = merged(parse_totals).groupBy(RUN).agg(
-            F.sum("total_lines").alias("total_lines"),
-            F.sum("parsed_lines").alias("parsed_lines"),
-            F.sum("rejected_lines").alias("rejected_lines"),
-        )
+        totals = partials.merged_parse_counts(merged(parse_totals)).withColumn(RUN, F.lit(run_key))
     return report_from_partials(merged(host_days), merged(status_hours), merged(endpoints), parse_totals=totals)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weblens import schema
 from weblens.functions.predicates import is_non_ok, is_not_found
-from weblens.operators import parsing, partials, report
+from weblens.operators import parsing, report
 from weblens.sources import archive, logs, results
 from weblens.sources.tables import fresh_folder, read_table
 from weblens.streaming import live
@@ -79,10 +79,14 @@ def run_partials(parsed: DataFrame, run_key: str) -> dict[str, DataFrame]:
         return combined.where(F.col(f"_all_{col}") == 0)
 
     outcomes = grouped_by("raw")
-    totals = outcomes.groupBy("run_key", "computed_at").agg(
-        F.sum("lines").alias("total_lines"),
-        F.sum(F.when(F.col("reject_reason").isNull(), F.col("lines")).otherwise(0)).alias("parsed_lines"),
-        F.sum(F.when(F.col("reject_reason").isNotNull(), F.col("lines")).otherwise(0)).alias("rejected_lines"),
+    parsed_ok = F.col("reject_reason").isNull()
+    zero = F.lit(0).cast("bigint")
+    totals = outcomes.agg(  # one row even without any line
+        F.lit(run_key).alias("run_key"),
+        F.coalesce(F.max("computed_at"), F.current_timestamp()).alias("computed_at"),
+        F.coalesce(F.sum("lines"), zero).alias("total_lines"),
+        F.coalesce(F.sum(F.when(parsed_ok, F.col("lines"))), zero).alias("parsed_lines"),
+        F.coalesce(F.sum(F.when(~parsed_ok, F.col("lines"))), zero).alias("rejected_lines"),
     )
     rejected = outcomes.where(F.col("reject_reason").isNotNull()).select(
         "run_key", "computed_at", "reject_reason", "raw", "lines"
@@ -111,7 +115,6 @@ def run_daily_report(spark: SparkSession, lines: DataFrame, run_key: str, store:
     run_report = report.report_from_partials(
         tables[HOST_DAYS], tables[STATUS_HOURS], tables[ENDPOINTS], parse_totals=tables[PARSE_TOTALS]
     )
-    tables[STATUS_HOURS] = partials.as_stored(tables[STATUS_HOURS])
     writes = [(df, f"{store}/{name}") for name, df in [*tables.items(), (REPORTS, run_report)]]
     # Every table, the report included, reads the written aggregate;
     # submitting the writes together lets the scheduler run them side by side.
