@@ -138,7 +138,7 @@ def daily_traffic_report(spark: SparkSession, tables_dir: str, run_key: str = "d
 
 
 def backfill_archive(
-    spark: SparkSession, log_folder: str, archive_path: str, quarantine_path: str, checkpoint_root: str
+    spark: SparkSession, log_folder: str, archive_path: str, quarantine_path: str, checkpoint_root: str, files_per_batch: int | None = None
 ) -> None:
     """Appends the valid records of every new log file in ``log_folder`` to the archive.
 
@@ -147,10 +147,13 @@ def backfill_archive(
     new files are picked up by the next run, however old they are. Other jobs,
     backfills of other folders too, can fill the same archive. Rejected lines
     with their reasons go to ``quarantine_path``; each line is parsed once.
+    A batch is kept on the executors while it is stored: for a large backlog,
+    set ``files_per_batch`` so that it fits there.
     """
     live.store_parsed_stream(
-        parsing.parse_logs(logs.read_log_text_stream(spark, log_folder)),
-        parsing.archive_records, parsing.rejected_logs, archive_path, quarantine_path, checkpoint_root, {"availableNow": True},
+        logs.read_log_text_stream(spark, log_folder, files_per_batch),
+        parsing.parse_logs, parsing.archive_records, parsing.rejected_logs, archive_path, quarantine_path, checkpoint_root,
+        {"availableNow": True},
     ).awaitTermination()
 
 

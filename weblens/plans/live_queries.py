@@ -14,8 +14,8 @@ from weblens.operators.views import current_endpoint_views
 from weblens.plans.archive_queries import ARCHIVE_COLUMNS_SQL, sliding_views_sql
 from weblens.plans.line_queries import DECODED_MESSAGES_SQL, parsed_lines_sql
 from weblens.sources.archive import read_archive
-from weblens.sources.logs import read_log_stream
-from weblens.sources.tables import fresh_folder, stream_table_source
+from weblens.sources.logs import missing_partitions, read_log_stream
+from weblens.sources.tables import fresh_folder, read_table, stream_table_source
 from weblens.sources.views_store import read_view_batches
 from weblens.streaming import live
 
@@ -39,10 +39,11 @@ def stream_session(spark: SparkSession) -> SparkSession:
 
 
 def topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The recorded topic as a stream, read in a job session of its own."""
+    """The recorded topic as a stream on all cores, read in a job session of its own."""
     session = stream_session(spark)
     path, options = stream_table_source(tables_dir, MESSAGES)
-    return read_log_stream(session, path, fmt="parquet", options=options)
+    partitions = missing_partitions(read_table(spark, tables_dir, MESSAGES))
+    return read_log_stream(session, path, fmt="parquet", options=options, min_partitions=partitions)
 
 
 def _drain(*queries) -> None:

@@ -8,8 +8,6 @@ jobs can add to an archive; replacing a date replaces all of its folder.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +34,21 @@ def append_archive(records: DataFrame, path: str) -> None:
 def write_archive_batch(records: DataFrame, path: str, batch: str) -> None:
     """Adds the records of one stream batch, in the folder ``batch`` of each date that they touch.
 
-    ``batch`` names the stream and its batch, so a batch that is tried again
-    replaces what it wrote before and nothing else.
+    One job writes all dates to a hidden folder of the archive; renaming its
+    date folders then publishes them. ``batch`` names the stream and its
+    batch, so a batch that is tried again publishes only what is still missing
+    of it. Renaming is cheap on HDFS and the like; object stores copy.
     """
-    records = records.select(*schema.ARCHIVE_COLUMNS)
-    dates = [r.log_date for r in records.select("log_date").distinct().collect()]
-
-    def write(date) -> None:
-        day = records.where(F.col("log_date") == date).drop("log_date")
-        day.write.mode("overwrite").parquet(f"{path}/log_date={date}/{batch}")
-
-    if not dates:
-        append_archive(records, path)  # so that an archive without rows can be read
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(write, dates))
+    staged = f"{path}/_batches/{batch}"
+    _writer(records).mode("overwrite").parquet(staged)
+    spark = records.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    fs = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for date in [f.getPath().getName() for f in fs.listStatus(hadoop.Path(staged)) if f.isDirectory()]:
+        target = hadoop.Path(f"{path}/{date}/{batch}")
+        if not fs.exists(target):
+            fs.mkdirs(target.getParent())
+            fs.rename(hadoop.Path(f"{staged}/{date}"), target)
 
 
 def archive_logs(logs: DataFrame, path: str, partition_by: str = "event") -> None:

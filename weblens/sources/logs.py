@@ -47,8 +47,8 @@ def read_log_stream(
     offset; pass ``kafka.bootstrap.servers`` in ``options``. Any other format
     reads a folder of files with the same columns, which is how recorded
     topics are replayed and tested. ``min_partitions`` makes Kafka split its
-    offset ranges further; batches of files have as many partitions as the
-    files give.
+    offset ranges further, and deals out the records of files anew; without it
+    batches have as many partitions as the source gives.
     """
     options = dict(options or {})
     if fmt == "kafka":
@@ -58,7 +58,8 @@ def read_log_stream(
             options.setdefault("minPartitions", str(min_partitions))
         return spark.readStream.format("kafka").options(**options).load()
     options.setdefault("maxFileAge", ANY_AGE)
-    return spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
+    records = spark.readStream.format(fmt).schema(schema.MESSAGE).options(**options).load(source)
+    return records.repartition(min_partitions) if min_partitions else records
 
 
 def log_messages(lines: DataFrame, column: str = "value") -> DataFrame:
@@ -88,6 +89,12 @@ def publish_log_lines(
     return messages
 
 
+def missing_partitions(lines: DataFrame) -> int | None:
+    """The cluster's cores if ``lines``, which is no stream, has fewer partitions than that; else None."""
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return cores if lines.rdd.getNumPartitions() < cores else None
+
+
 def spread_lines(lines: DataFrame) -> DataFrame:
     """Lines spread over every core when the input arrives in fewer partitions than that.
 
@@ -97,11 +104,5 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     Inputs that already have enough partitions, and streams, are returned
     unchanged.
     """
-    if lines.isStreaming:
-        return lines
-    try:
-        target = lines.sparkSession.sparkContext.defaultParallelism
-        current = lines.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input as it is
-        return lines
-    return lines if current >= target else lines.repartition(target)
+    cores = None if lines.isStreaming else missing_partitions(lines)
+    return lines.repartition(cores) if cores else lines

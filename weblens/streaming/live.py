@@ -26,6 +26,7 @@ from weblens.functions.messages import message_line
 from weblens.operators.parsing import parse_logs, with_log_date
 from weblens.operators.views import windowed_endpoint_views
 from weblens.sources.archive import write_archive_batch
+from weblens.sources.logs import spread_lines
 from weblens.sources.views_store import append_view_batch
 
 COORDINATES = ("topic", "partition", "offset", "timestamp")
@@ -84,11 +85,12 @@ def archive_stream(
     resumes from the checkpoint, and other jobs can add to the same archive.
     """
     return store_parsed_stream(
-        parsed_messages(messages), valid_message_records, quarantined_messages, archive_path, quarantine_path, checkpoint, trigger)
+        messages, parsed_messages, valid_message_records, quarantined_messages, archive_path, quarantine_path, checkpoint, trigger)
 
 
 def store_parsed_stream(
-    parsed: DataFrame,
+    lines: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
     records: Callable[[DataFrame], DataFrame],
     rejects: Callable[[DataFrame], DataFrame],
     archive_path: str,
@@ -96,19 +98,19 @@ def store_parsed_stream(
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Archives ``records`` of each batch of parsed lines and sets its ``rejects`` aside."""
+    """Parses each batch on all cores, archives its ``records`` and sets its ``rejects`` aside."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
         name = f"{stream_query_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        batch = batch.persist()
+        parsed = parse(spread_lines(batch)).persist()
         try:
-            write_archive_batch(records(batch), archive_path, name)
+            write_archive_batch(records(parsed), archive_path, name)
             if quarantine_path:
-                rejects(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch={name}")
+                rejects(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={name}")
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
-    return _start(parsed.writeStream.foreachBatch(store), checkpoint, trigger)
+    return _start(lines.writeStream.foreachBatch(store), checkpoint, trigger)
 
 
 def quarantine_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
