@@ -19,6 +19,7 @@ TABLES = (
     "run_status_hours",
     "run_endpoints",
     "run_parse_totals",
+    "log_file_lines",
 )
 
 

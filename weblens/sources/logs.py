@@ -19,6 +19,24 @@ def read_log_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines with the ``file_name`` and the time (``delivered_at``) of the file they are in; an empty file has one null line."""
+    written = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))  # Spark gives the name as in a URL
+    lines = read_log_text(spark, path).select(
+        F.url_decode(written).alias("file_name"), F.col("_metadata.file_modification_time").alias("delivered_at"), "value")
+    empty = spark.createDataFrame(_empty_files(spark, path), "file_name string, millis bigint")
+    return lines.unionByName(empty.select("file_name", F.timestamp_millis("millis").alias("delivered_at"), F.lit(None).cast("string").alias("value")))
+
+
+def _empty_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
+    """Name and modification time of the files without content, which Spark's readers skip."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = fs.globStatus(folder) or []
+    files = [f for top in found for f in (fs.listStatus(top.getPath()) if top.isDirectory() else [top])]
+    return [(f.getPath().getName(), f.getModificationTime()) for f in files if f.isFile() and not f.getLen() and f.getPath().getName()[0] not in "._"]
+
+
 #: File streams skip files much older than the newest one; backfills bring such files.
 ANY_AGE = "36500d"
 
