@@ -20,7 +20,7 @@ from weblens.operators.parsing import parse_logs
 from weblens.plans.archive_queries import ARCHIVE_COLUMNS_SQL
 from weblens.plans.line_queries import parsed_lines_sql
 from weblens.sources.logs import spread_lines
-from weblens.sources.tables import fresh_folder, read_table
+from weblens.sources.tables import folder_exists, fresh_folder, read_table
 
 FILE_LINES = "log_file_lines"
 DELIVERY = ("file_name", "delivered_at")
@@ -38,7 +38,8 @@ def _replace_folders(rows: DataFrame, path: str, *folders: str) -> None:
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
     """Every delivery that was begun, and again when it was ``finished``, with the dates it has rows in."""
-    spark.createDataFrame([], _LEDGER).write.mode("append").parquet(f"{store}/ledger")  # so that a new store has one
+    if not folder_exists(spark, f"{store}/ledger"):
+        return spark.createDataFrame([], _LEDGER)
     return spark.read.schema(_LEDGER).parquet(f"{store}/ledger")
 
 

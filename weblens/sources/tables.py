@@ -34,6 +34,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/weblens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, in whatever file system it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def stream_table_source(folder: str, name: str) -> tuple[str, dict[str, str]]:
     """Path and options under which a file stream reads table ``name`` of ``folder``.
 
