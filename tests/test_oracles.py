@@ -10,6 +10,7 @@ import pytest
 
 from tests.support import data_dir, diff, duck, spark_rows, sql_rows
 from weblens.plans import archive_queries as A
+from weblens.plans import file_deliveries, running_report
 from weblens.plans import line_queries as L
 from weblens.plans import live_queries as S
 from weblens.plans import run_queries as R
@@ -83,6 +84,14 @@ PAIRS = {
     "stream_quarantine": (S.stream_quarantine, S.STREAM_QUARANTINE_SQL),
     "stream_archive_by_arrival": (S.stream_archive_by_arrival, S.STREAM_ARCHIVE_BY_ARRIVAL_SQL),
     "stream_parse_counts": (S.stream_parse_counts, S.STREAM_PARSE_COUNTS_SQL),
+    "live_host_visits": (S.live_host_visits, S.LIVE_HOST_VISITS_SQL),
+    "archive_messages_once": (S.archive_messages_once, S.ARCHIVE_MESSAGES_ONCE_SQL),
+    "live_error_rates": (S.live_error_rates, S.LIVE_ERROR_RATES_SQL),
+    "topic_offset_ranges": (L.topic_offset_ranges, L.TOPIC_OFFSET_RANGES_SQL),
+    "page_transitions": (A.page_transitions, A.PAGE_TRANSITIONS_SQL),
+    "peak_host_rates": (A.peak_host_rates, A.PEAK_HOST_RATES_SQL),
+    "corrected_log_files": (file_deliveries.corrected_log_files, file_deliveries.CORRECTED_LOG_FILES_SQL),
+    "refresh_merged_report": (running_report.refresh_merged_report, running_report.REFRESH_MERGED_REPORT_SQL),
 }
 
 SCALES = ["sf0.001", "odd"]

@@ -213,3 +213,14 @@ def approx_daily_unique_hosts(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
     return logs.groupBy(F.to_date("date_time").alias("date")).agg(
         F.approx_count_distinct("host", rsd).alias("hosts")
     )
+
+
+def error_counts(logs: DataFrame, *keys: Column) -> DataFrame:
+    """Requests, failed ones (status 400 or above) and their share, for each value of ``keys``."""
+    requests, errors = F.count(F.lit(1)), F.count_if(is_failed())
+    return logs.groupBy(*keys).agg(requests.alias("requests"), errors.alias("errors"), (errors / requests).alias("error_rate"))
+
+
+def error_rates_by_hour(logs: DataFrame) -> DataFrame:
+    """The share of failed requests in each hour of day (by wall clock), over all dates: hour, usual_rate."""
+    return error_counts(logs, F.hour("date_time").alias("hour")).select("hour", F.col("error_rate").alias("usual_rate"))

@@ -47,3 +47,57 @@ def host_visits(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
         F.min(F.struct("first", "endpoint"))["endpoint"].alias("entry_endpoint"),
         F.min(F.struct(-F.unix_micros("last"), "endpoint"))["endpoint"].alias("exit_endpoint"),
     )
+
+
+def visit_slots(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Each host's requests by clock slots as long as the pause: partial visits that can be added up later.
+
+    Slots of the same host and number, from any batches, belong together, however late they come.
+    """
+    slot = F.floor(F.unix_seconds("event_time") / (pause_minutes * 60))
+    return logs.where(F.col("event_time").isNotNull()).groupBy("host", slot.alias("slot")).agg(
+        F.min("event_time").alias("first"), F.max("event_time").alias("last"),
+        F.count(F.lit(1)).alias("requests"), F.count_if(is_failed()).alias("errors"))
+
+
+def visits_of_slots(slots: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """The visits that ``visit_slots`` of any number of batches make up: host, visit_start, visit_end, requests, errors."""
+    whole = slots.groupBy("host", "slot").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    begins = F.when(F.coalesce(pause > pause_minutes * 60_000_000, F.lit(True)), F.col("first"))
+    return (
+        whole.withColumn("begins", begins)
+        .withColumn("visit_start", F.last("begins", ignorenulls=True).over(in_order))
+        .groupBy("host", "visit_start")
+        .agg(F.max("last").alias("visit_end"), F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    )
+
+
+def page_transitions(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """How often each endpoint is followed by each other one within a visit, and by how many hosts.
+
+    Rows equal in every column count once; requests without ``event_time`` are
+    left out. Requests of the same instant follow each other by endpoint.
+
+    A host's requests are ordered within clock slots twice as long as the
+    pause, so that a busy host isn't sorted as a whole. The first request of a
+    slot can only follow the last one of the slot before.
+    """
+    slot = F.floor(F.unix_seconds("event_time") / (pause_minutes * 120))
+    requests = logs.where(F.col("event_time").isNotNull()).distinct().select("host", "event_time", "endpoint", slot.alias("slot"))
+    in_order = Window.partitionBy("host", "slot").orderBy("event_time", "endpoint")
+    request = F.struct("event_time", "endpoint")
+    within = requests.withColumn("before", F.lag(request).over(in_order))
+    ends = requests.groupBy("host", "slot").agg(F.min(request).alias("first"), F.max(request).alias("last"))
+    across = ends.select("host", "slot", "first").join(ends.select("host", (F.col("slot") + 1).alias("slot"), "last"), ["host", "slot"])
+    steps = within.where("before IS NOT NULL").select("host", "before", request.alias("now")).unionByName(
+        across.select("host", F.col("last").alias("before"), F.col("first").alias("now")))
+    pause = F.unix_micros("now.event_time") - F.unix_micros("before.event_time")
+    per_host = (
+        steps.where(pause <= pause_minutes * 60_000_000)
+        .groupBy(F.col("before.endpoint").alias("from_endpoint"), F.col("now.endpoint").alias("to_endpoint"), "host")
+        .agg(F.count(F.lit(1)).alias("transitions"))
+    )
+    return per_host.groupBy("from_endpoint", "to_endpoint").agg(F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("hosts"))

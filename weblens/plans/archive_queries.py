@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weblens import schema
 from weblens.operators import archive as archive_ops
-from weblens.operators import parsing, partials, topk, traffic, views, visits
-from weblens.sources.tables import read_table
+from weblens.operators import audience, parsing, partials, rates, topk, traffic, views, visits
+from weblens.sources.tables import fresh_folder, read_table
 
 ARCHIVE = "archived_requests"
 
@@ -186,6 +186,23 @@ def endpoint_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.endpoint_latency(archived_requests(spark, tables_dir))
 
 
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How visitors move through the site: each endpoint's successors within a visit."""
+    return visits.page_transitions(archived_requests(spark, tables_dir))
+
+
+def peak_host_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's busiest 60 seconds, to find floods and choose a rate limit."""
+    return rates.peak_host_rates(archived_requests(spark, tables_dir))
+
+
+def trailing_unique_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct hosts of the 7 and 30 days up to each date, from sketches that are stored once per date."""
+    store = fresh_folder(spark, "host-sketches")
+    audience.host_sketches(archived_requests(spark, tables_dir)).write.parquet(store)
+    return audience.trailing_hosts(spark.read.parquet(store), 7, 30)
+
+
 def host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each host, separated by 30 minutes without a request."""
     return visits.host_visits(archived_requests(spark, tables_dir))
@@ -340,3 +357,15 @@ SELECT host, visit_start, visit_end, count(*) AS requests, count(DISTINCT endpoi
        min(endpoint) FILTER (event_time = visit_end) AS exit_endpoint
 FROM ends GROUP BY host, visit_start, visit_end
 """
+PAGE_TRANSITIONS_SQL = """
+WITH steps AS (SELECT host, event_time, endpoint, lag(endpoint) OVER w AS from_endpoint, epoch_us(event_time) - lag(epoch_us(event_time)) OVER w AS gap
+               FROM (SELECT DISTINCT * FROM archived_requests WHERE event_time IS NOT NULL) WINDOW w AS (PARTITION BY host ORDER BY event_time, endpoint))
+SELECT from_endpoint, endpoint AS to_endpoint, count(*) AS transitions, count(DISTINCT host) AS hosts
+FROM steps WHERE gap <= 1800000000 GROUP BY ALL
+"""
+PEAK_HOST_RATES_SQL = """
+WITH counted AS (SELECT host, event_time, count(*) OVER (PARTITION BY host ORDER BY epoch_us(event_time) RANGE BETWEEN CURRENT ROW AND 59999999 FOLLOWING) AS n
+                 FROM archived_requests WHERE event_time IS NOT NULL)
+SELECT host, count(*) AS requests, max(n) AS peak_requests, arg_max(event_time, (n, -epoch_us(event_time))) AS peak_start
+FROM counted GROUP BY host
+"""

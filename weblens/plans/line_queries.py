@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weblens.operators import parsing, report, topk, traffic
+from weblens.operators import offsets, parsing, report, topk, traffic
 from weblens.sources.logs import spread_lines
 from weblens.sources.tables import fresh_folder, read_table
 
@@ -66,6 +66,11 @@ def decode_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsing.decode_messages(spread_lines(read_table(spark, tables_dir, MESSAGES)))
 
 
+def topic_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unbroken offset ranges of the recorded topic and what is missing between them."""
+    return offsets.offset_ranges(read_table(spark, tables_dir, MESSAGES))
+
+
 def lines_top_not_found_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw lines: the 20 endpoints with the most 404s."""
     return topk.top_not_found_endpoints(valid_lines(spark, tables_dir))
@@ -229,3 +234,10 @@ SELECT topic, "partition", "offset", "timestamp",
 FROM t
 """
 DECODE_LOG_MESSAGES_SQL = f'SELECT topic, "partition", "offset", line FROM ({DECODED_MESSAGES_SQL})'
+TOPIC_OFFSET_RANGES_SQL = """
+WITH numbered AS (SELECT topic, "partition", "offset", "offset" - row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS range
+                  FROM (SELECT DISTINCT topic, "partition", "offset" FROM log_messages)),
+ranges AS (SELECT topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages
+           FROM numbered GROUP BY topic, "partition", range)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY topic, "partition" ORDER BY first_offset) - 1 AS missing_before FROM ranges
+"""

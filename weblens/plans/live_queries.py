@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weblens.operators.traffic import error_rates_by_hour
 from weblens.operators.views import current_endpoint_views
-from weblens.plans.archive_queries import ARCHIVE_COLUMNS_SQL, sliding_views_sql
+from weblens.plans.archive_queries import ARCHIVE_COLUMNS_SQL, archived_requests, sliding_views_sql
 from weblens.plans.line_queries import DECODED_MESSAGES_SQL, parsed_lines_sql
 from weblens.sources.archive import read_archive
 from weblens.sources.logs import missing_partitions, read_log_stream
@@ -112,6 +113,29 @@ def finalized_endpoint_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/views").select("window_start", "window_end", "endpoint", "view_count")
 
 
+def live_host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each host's visits on the topic, as all messages make them up."""
+    root = fresh_folder(spark, "live-visits")
+    _drain(live.host_visits_stream(topic_stream(spark, tables_dir), f"{root}/slots", f"{root}/checkpoint", trigger=DRAIN))
+    return live.current_host_visits(spark, f"{root}/slots")
+
+
+def archive_messages_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive of the topic's requests, each message in it once however often it was sent."""
+    root = fresh_folder(spark, "archive-once")
+    _drain(live.archive_once_stream(
+        topic_stream(spark, tables_dir), f"{root}/archive", f"{root}/checkpoint", quarantine_path=f"{root}/quarantine", trigger=DRAIN))
+    return read_archive(spark, f"{root}/archive")
+
+
+def live_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's error rate on the topic beside the archive's usual rate for that hour of day."""
+    root = fresh_folder(spark, "error-rates")
+    messages = topic_stream(spark, tables_dir)
+    usual = error_rates_by_hour(archived_requests(messages.sparkSession, tables_dir))
+    _drain(live.error_rates_stream(messages, usual, f"{root}/rates", f"{root}/checkpoint", trigger=DRAIN))
+    return spark.read.parquet(f"{root}/rates").select("log_date", "hour", "requests", "errors", "error_rate", "usual_rate")
+
 
 
 # ---- DuckDB SQL stating what each query returns -----------------------------
@@ -142,3 +166,21 @@ STREAM_PARSE_COUNTS_SQL = f"""
 SELECT count(*) AS messages, count(*) FILTER (WHERE is_valid) AS parsed, count(*) FILTER (WHERE NOT is_valid) AS rejected
 FROM ({PARSED_MESSAGES_SQL})
 """
+LIVE_HOST_VISITS_SQL = f"""
+WITH requests AS (SELECT host, event_time, response_code FROM ({PARSED_MESSAGES_SQL}) WHERE is_valid AND event_time IS NOT NULL),
+gaps AS (SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY host ORDER BY event_time) AS gap FROM requests),
+numbered AS (SELECT *, count(*) FILTER (gap IS NULL OR gap > 1800000000) OVER (PARTITION BY host ORDER BY event_time) AS visit FROM gaps)
+SELECT host, min(event_time) AS visit_start, max(event_time) AS visit_end, count(*) AS requests, count(*) FILTER (response_code >= 400) AS errors
+FROM numbered GROUP BY host, visit
+"""
+ARCHIVE_MESSAGES_ONCE_SQL = f"""
+WITH once AS (SELECT value, min(("partition", "offset", topic)) AS place FROM log_messages GROUP BY value)
+SELECT {ARCHIVE_COLUMNS_SQL.replace("log_date", "CAST(date_time AS DATE) AS log_date")}
+FROM ({PARSED_MESSAGES_SQL}) AS m JOIN once ON place = (m."partition", m."offset", m.topic) WHERE is_valid
+"""
+LIVE_ERROR_RATES_SQL = f"""
+WITH usual AS (SELECT hour(date_time) AS hour, count(*) FILTER (response_code >= 400) / count(*) AS usual_rate FROM archived_requests GROUP BY 1),
+live AS (SELECT CAST(date_time AS DATE) AS log_date, hour(date_time) AS hour, count(*) AS requests, count(*) FILTER (response_code >= 400) AS errors
+         FROM ({PARSED_MESSAGES_SQL}) WHERE is_valid GROUP BY 1, 2)
+SELECT log_date, CAST(hour AS INTEGER) AS hour, requests, errors, errors / requests AS error_rate, usual_rate FROM live LEFT JOIN usual USING (hour)
+"""

@@ -144,9 +144,8 @@ def _items(metric: str, key: str, value: str, source: str, rest: str = "", doubl
     return f"SELECT * FROM (SELECT '{metric}', CAST({key} AS VARCHAR), {values} FROM {source} GROUP BY {key} {rest})"
 
 
-REFRESH_MERGED_REPORT_SQL = f"""
-WITH p AS ({latest_sql(PARSE_TOTALS)}), s AS ({latest_sql(STATUS_HOURS)}), h AS ({latest_sql(HOST_DAYS)}), e AS ({latest_sql(ENDPOINTS)}),
-r(metric, item, long_value, double_value) AS (""" + "\nUNION ALL ".join([
+#: The report over p (parse totals), s (status hours), h (host days) and e (endpoints), which a WITH clause before it defines.
+REPORT_SQL = """r(metric, item, long_value, double_value) AS (""" + "\nUNION ALL ".join([
     _scalar("num_requests", "coalesce(sum(total_lines), 0)", "p"),
     _scalar("num_successful_requests", "coalesce(sum(parsed_lines), 0)", "p"),
     _scalar("num_failed_requests", "coalesce(sum(rejected_lines), 0)", "p"),
@@ -167,3 +166,6 @@ r(metric, item, long_value, double_value) AS (""" + "\nUNION ALL ".join([
     _items("daily_hosts_list", "day(log_date)", "count(DISTINCT host)", "h", "ORDER BY day(log_date) LIMIT 30"),
     _items("avg_daily_req_per_host_list", "day(log_date)", "sum(requests) / count(DISTINCT host)", "h", "ORDER BY day(log_date) LIMIT 30", double=True),
 ]) + ")\nSELECT * FROM r"
+REFRESH_MERGED_REPORT_SQL = f"""
+WITH p AS ({latest_sql(PARSE_TOTALS)}), s AS ({latest_sql(STATUS_HOURS)}), h AS ({latest_sql(HOST_DAYS)}), e AS ({latest_sql(ENDPOINTS)}),
+{REPORT_SQL}"""

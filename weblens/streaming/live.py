@@ -24,7 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from weblens import schema
 from weblens.functions.messages import message_line
 from weblens.operators.parsing import parse_logs, with_log_date
+from weblens.operators.traffic import error_counts
 from weblens.operators.views import windowed_endpoint_views
+from weblens.operators.visits import visit_slots, visits_of_slots
 from weblens.sources.archive import write_archive_batch
 from weblens.sources.logs import spread_lines
 from weblens.sources.views_store import append_view_batch
@@ -218,3 +220,74 @@ def finalized_views_stream(
     parsed = parsed_messages(messages).where(F.col("is_valid")).select("event_time", "endpoint")
     views = windowed_endpoint_views(parsed, size, slide, watermark)
     return _file_sink(views, path, checkpoint, trigger)
+
+
+def store_each_batch(rows: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that keeps ``rows`` of each batch in a folder of its own; a retried batch replaces itself."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        name = f"{stream_query_id(batch.sparkSession, checkpoint)}-{batch_id}"
+        rows(batch).write.mode("overwrite").parquet(f"{path}/batch={name}")
+
+    return store
+
+
+def host_visits_stream(
+    messages: DataFrame, store_path: str, checkpoint: str, pause_minutes: int = 30, trigger: dict | None = None
+) -> StreamingQuery:
+    """Follows each host's visits; read them with ``current_host_visits``.
+
+    Each batch stores its partial visits, and reading joins those that belong
+    together. So a request that comes late, however late, extends a visit or
+    joins two that were reported apart, and the stream itself keeps no state.
+    """
+    def slots(batch: DataFrame) -> DataFrame:
+        return visit_slots(parsed_messages(spread_lines(batch)).where("is_valid"), pause_minutes)
+
+    return _start(messages.writeStream.foreachBatch(store_each_batch(slots, store_path, checkpoint)), checkpoint, trigger)
+
+
+def current_host_visits(spark: SparkSession, store_path: str, pause_minutes: int = 30) -> DataFrame:
+    """The visits as all requests so far make them up; ``pause_minutes`` is that of the stream."""
+    slots = "host string, slot bigint, first timestamp, last timestamp, requests bigint, errors bigint"
+    return visits_of_slots(spark.read.schema(slots).parquet(store_path).drop("batch"), pause_minutes)
+
+
+def archive_once_stream(
+    messages: DataFrame,
+    archive_path: str,
+    checkpoint: str,
+    quarantine_path: str | None = None,
+    remember: str | None = None,
+    trigger: dict | None = None,
+) -> StreamingQuery:
+    """Like ``archive_stream``, but messages with equal value bytes are one message.
+
+    The stream's state holds a 32-byte digest of each message, across batches
+    and restarts. It grows with the topic unless ``remember``, say "7 days",
+    bounds it: then a message that is sent again later than that after its
+    arrival is archived again, and messages that the topic hands over out of
+    order by more than that are dropped. Use the RocksDB state store for large topics.
+    """
+    place = F.concat_ws("/", "topic", "partition", "offset")  # messages without a value are all kept, as rejects
+    named = messages.withColumn("digest", F.coalesce(F.unhex(F.sha2("value", 256)), place.cast("binary")))
+    if remember:
+        once = named.withWatermark("timestamp", remember).dropDuplicatesWithinWatermark(["digest"])
+    else:
+        once = named.dropDuplicates(["digest"])
+    return store_parsed_stream(
+        once, parsed_messages, valid_message_records, quarantined_messages, archive_path, quarantine_path, checkpoint, trigger)
+
+
+def error_rates_stream(messages: DataFrame, usual: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps each hour's error rate beside the ``usual`` one of that hour of day (``error_rates_by_hour``).
+
+    The state is one row for each hour of wall-clock time; the table at ``path`` is replaced each batch.
+    """
+    valid = parsed_messages(messages).where("is_valid")
+    hours = error_counts(valid, F.to_date("date_time").alias("log_date"), F.hour("date_time").alias("hour"))
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        batch.join(F.broadcast(usual), "hour", "left").write.mode("overwrite").parquet(path)  # 24 rows
+
+    return _start(hours.writeStream.outputMode("complete").foreachBatch(compare), checkpoint, trigger)
