@@ -152,6 +152,25 @@ def test_benchmark_leaks(spark):
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_edited_copies_are_found_like_by_aligning_everything(spark):
+    rng = random.Random(7)
+    items = [_text(700 + i, rng.randint(12, 40)) for i in range(12)]
+    texts = []
+    for n in range(150):  # items with words changed, left out and added, next to whole copies and other text
+        words = rng.choice(items).split()
+        for _ in range(rng.randint(0, len(words) // 4)):
+            at = rng.randrange(len(words))
+            words[at : at + 1] = rng.choice([["changed"], [], [words[at], "added"]])
+        texts.append(f"{_text(n, 30)} {' '.join(words)} {_text(n + 1, 30)}")
+    every_fourth = [w if i % 4 < 3 else "other" for i, w in enumerate(items[0].split())]
+    texts += [" ".join(every_fourth), *[items[0]] * 5]
+    hashes = lambda text: np.array([hash(w) for w in text.split()])
+    expected = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if decontamination.align(hashes(item), hashes(text)) >= decontamination.THRESHOLD}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and (150, 0) in expected
+
+
 def test_alignment_equals_the_textbook_recurrence():
     rng = np.random.default_rng(1)
     for _ in range(30):

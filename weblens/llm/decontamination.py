@@ -17,9 +17,9 @@ from weblens.sources.tables import fresh_folder
 
 #: Words of a seed.
 SEED_WORDS = 3
-#: Of so many successive seeds in an item, the one in the fewest documents is looked up. So a
-#: leak is found if it keeps SEED_WORDS + SPAN - 1 words in a row anywhere, whatever else changed.
-SPAN = 2
+#: A copy is found if it keeps this part of the item's seeds, whatever else changed. Changing every
+#: fourth word, which lowers the score to about THRESHOLD, keeps a quarter of them.
+KEPT_PART = 1 / 8
 #: Alignment score over the item's length from which a document counts as contaminated.
 THRESHOLD = 0.5
 #: Benchmark items searched for at once; more items take more passes over the documents.
@@ -90,14 +90,35 @@ def _find_passages(docs: DataFrame, items: _Items) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(find, f"doc_id {kind}, words binary, seeds array<int>")
 
 
-def _rare_seeds(items: _Items, documents: np.ndarray) -> dict[int, list[int]]:
-    """Seeds to look up, with the items that they stand for; ``documents`` counts those that hold each."""
-    chosen: dict[int, set[int]] = {}
-    for item, places in enumerate(items.places):
-        for start in range(max(1, len(places) - SPAN + 1) if len(places) else 0):
-            window = places[start : start + SPAN]
-            chosen.setdefault(int(window[np.argmin(documents[window])]), set()).add(item)
-    return {seed: sorted(of) for seed, of in chosen.items()}
+class _Seeds(NamedTuple):
+    rare: np.ndarray  #: whether a seed can start a comparison
+    first: np.ndarray  #: where the items of each seed begin in ``items``, and the end
+    items: np.ndarray
+    least: np.ndarray  #: seeds that a copy of each item keeps at least
+
+
+def _rare_seeds(items: _Items, documents: np.ndarray) -> _Seeds:
+    """The seeds of all items; ``documents`` counts those that hold each.
+
+    A copy keeps ``least`` of an item's seeds. So it has at least one of those
+    that remain when the ``least - 1`` most common ones are left out.
+    """
+    own = [np.unique(places) for places in items.places]
+    least = np.array([max(1, int(len(seeds) * KEPT_PART)) for seeds in own], np.int64)
+    rare = np.zeros(len(items.grams), bool)
+    for seeds, n in zip(own, least):
+        rare[seeds[np.argsort(documents[seeds], kind="stable")][: len(seeds) - n + 1]] = True
+    seed, item = np.concatenate(own), np.repeat(np.arange(len(own)), [len(seeds) for seeds in own])
+    order = np.argsort(seed, kind="stable")
+    return _Seeds(rare, np.searchsorted(seed[order], np.arange(len(items.grams) + 1)), item[order], least)
+
+
+def _possible_items(found: np.ndarray, seeds: _Seeds) -> np.ndarray:
+    """The items of which a passage with the seeds ``found`` may hold a copy."""
+    if not seeds.rare[found].any():
+        return np.empty(0, np.int64)
+    items, shared = np.unique(np.concatenate([seeds.items[seeds.first[s] : seeds.first[s + 1]] for s in found]), return_counts=True)
+    return items[shared >= seeds.least[items]]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -105,9 +126,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Whole texts
     are searched in one pass for all seeds of the items; how many documents
-    hold each seed then decides which of them are rare. Stretches around rare
-    seeds are aligned with the items, and pairs that reach ``threshold`` are
-    returned with their best score. Items of fewer than SEED_WORDS words, null
+    hold each seed then decides which of them are rare. Stretches that have a
+    rare seed and KEPT_PART of the seeds of an item are aligned with it, and
+    pairs that reach ``threshold`` are returned with their best score. Items of fewer than SEED_WORDS words, null
     and empty texts match nothing. Repeated rows give one pair; other columns
     are ignored.
     """
@@ -138,7 +159,7 @@ def _search(docs: DataFrame, items: _Items, threshold: float, kinds: str) -> Dat
             out = []
             for doc_id, words, seeds in zip(frame["doc_id"], frame["words"], frame["seeds"]):
                 passage = np.frombuffer(words, np.uint32)
-                for item in sorted({i for s in seeds for i in rare.get(int(s), ())}):
+                for item in _possible_items(seeds, rare):
                     value = align(items.words[item], passage)
                     if value >= threshold:
                         out.append((doc_id, items.ids[item], value))
