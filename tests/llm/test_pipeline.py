@@ -61,7 +61,7 @@ def test_one_row_of_each_text_stays(spark, folder):
 
 
 def test_near_copies_and_leaks_go(spark, folder):
-    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id <> 10 or doc_id is null")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     every = _ids(docs)
     kept = corpus_pipeline.keep_dissimilar(spark, docs, folder)
     assert kept.schema == docs.schema
@@ -71,6 +71,16 @@ def test_near_copies_and_leaks_go(spark, folder):
     assert _ids(kept) == [i for i in every if i != 303]
 
 
+def test_a_repeated_or_missing_id_is_judged_for_each_text(spark, folder):
+    near, leak = _text(20).replace(" ", " other ", 1), f"{_text(960)} {ITEM}"
+    rows = [(1, _text(961)), (1, near), (20, _text(20)), (1, leak), (None, leak + " end"), (None, _text(962)), (None, near + " end")]
+    docs = spark.createDataFrame([(i, t, *[None] * 6) for i, t in rows], COLUMNS)
+    texts = lambda df: {r.text for r in df.collect()}
+    assert texts(corpus_pipeline.keep_clean(spark, docs, folder)) == {t for _, t in rows if ITEM not in t}
+    kept = texts(corpus_pipeline.keep_dissimilar(spark, docs, folder))
+    assert {_text(961), _text(962)} < kept and len(kept & {near, near + " end", _text(20)}) == 1 and len(kept & {leak, leak + " end"}) == 1
+
+
 def test_all_stages(spark, folder):
     plan = corpus_pipeline.run(spark, folder)
     ids = {r.doc_id for r in plan.collect()}
