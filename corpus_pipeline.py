@@ -3,11 +3,17 @@
 ``run`` applies all stages to the documents of a folder. Each stage is written
 as Parquet to the shared folder (spark.checkpoint.dir) and read again, so a
 lost executor costs a part of one stage at most.
+
+Every stage judges rows by their id and text together: a ``doc_id`` that is null
+or stands for several texts is judged for each text by itself. A null text
+counts as empty and stays unless the quality classifier rejects it. All columns
+are kept as they are, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weblens.llm import decontamination, exact_dedup, mixing, near_duplicates, quality
 from weblens.sources.tables import fresh_folder
@@ -24,16 +30,27 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return exact_dedup.distinct_documents(docs)
 
 
+def _by_id_and_text(docs: DataFrame) -> DataFrame:
+    """The rows as ``document``, their ``text``, and a ``doc_id`` that no two texts share; it ascends with numeric ids."""
+    name = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    key = F.concat(F.lpad(name, F.greatest(F.length(name), F.lit(20)), F.lit("0")), F.lit(":"), F.hex(F.xxhash64("text")))
+    return docs.select(F.struct("*").alias("document"), key.alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, found: DataFrame) -> DataFrame:
+    return rows.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select("document.*")
+
+
 def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each class of near copies."""
-    found = near_duplicates.near_duplicates(docs).where("doc_id <> class_id").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    rows = _by_id_and_text(docs)
+    return _without(rows, near_duplicates.near_duplicates(rows.select("doc_id", "text")).where("doc_id <> class_id"))
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no item of ``benchmark``."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    rows = _by_id_and_text(docs)
+    return _without(rows, decontamination.find_leaks(rows.select("doc_id", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
