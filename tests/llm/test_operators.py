@@ -323,10 +323,31 @@ def test_skipped_elements_without_end_tags(html, blocks):
     assert html_extraction.read_page(f"<body><article>{html}</article><p>outside</body>") == (blocks, True)
 
 
+@pytest.mark.parametrize("html, blocks", [
+    ("<head><title>t</title><meta charset=u><body><p>a", ["a"]),
+    ("<head><title>t</title><script>if (a<b) x</script><p>a", ["a"]),
+    ("<head><title>t</title></head><header>x</header><p>a", ["a"]),
+    ("<title>t</title><p>a", ["a"]),
+    ('a <svg width="1>2"/> b <svg><title>x</title></svg> c', ["a b c"]),
+    ('<p class="share-price">a<section id="related-work"><p>b</section><div class="no-ads">c</div>', ["a", "b", "c"]),
+    ('<div class="x related-posts">x</div><div id=adSlot1>x</div><div class="site-header">x</div><div role="navigation">x</div>a', ["a"]),
+])
+def test_ordinary_pages(html, blocks):
+    assert html_extraction.read_page(html) == (blocks, False)
+
+
+def test_sentences_are_not_cut(spark):
+    said = "we will never raise this tax again"
+    pages = [(1, "http://h/1", f"<p>The minister said {said} today.<div>Home News Sport Weather About Contact</div>"),
+             (2, "http://h/2", f"<p>He repeated that {said}, then left.<div>Home News Sport Weather About Contact</div>")]
+    found = html_extraction.extract_main_text(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {r.text for r in found} == {f"The minister said {said} today.", f"He repeated that {said}, then left."}
+
+
 def test_large_hosts_lose_the_same_words(spark, monkeypatch):
     rng = random.Random(5)
     passages = [_text(100 + i, 9) for i in range(30)]
-    pages = [(i, f"http://{'ab'[i % 7 == 0]}.org/{i}", f"<p>{_text(200 + i, i % 12)}</p><div>{passages[i % 30]}</div>{_text(i, 3)} {rng.choice(passages)}") for i in range(60)]
+    pages = [(i, f"http://{'ab'[i % 7 == 0]}.org/{i}", f"<p>{_text(200 + i, i % 12)}</p><div>{passages[i % 30]}</div>{_text(i, 3)}<p>{rng.choice(passages)}") for i in range(60)]
     pages += [(60 + i, *p[1:]) for i, p in enumerate(pages[:5])]
     pages += [(70, "http://a.org/", "<p>" + "one two " * 20), (71, "http://a.org/", "few words")]
     pages_by_id = {number: html for number, _, html in pages}

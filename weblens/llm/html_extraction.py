@@ -19,14 +19,24 @@ RUN_WORDS = 6
 #: Pages of a host that one task compares; the runs of a host with more are dealt over all tasks.
 GROUP_PAGES = 2000
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|iframe|svg|head)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|$)|<svg\b(?:[^<>\"']|\"[^\"]*\"|'[^']*')*/>|<svg\b.*?</svg\s*>|<(script|style|template|noscript|iframe)\b.*?(?:</\1\s*>|$)", re.S | re.I)
+#: A page's head, once scripts and styles are gone. It ends where something else than its own elements begins.
+_HEAD = re.compile(r"<head\b(?:[^<]|<(?:/?(?:title|meta|link|base)\b|!))*(?:</head\s*>)?|<title\b.*?</title\s*>", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
 #: Elements that never hold the article's text.
 _ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu", "object", "video", "audio"}
-#: Words in class, id or role that mark such an element.
-_ASIDE_NAME = re.compile(
-    r"(?i)\b(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|)(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal"
-    r"|nav\w*|menu|breadcrumbs?|sidebar|footer|header|masthead|comments?|disqus|replies|share|social|related|newsletter|subscribe|login|search|contentinfo|complementary)(?![a-z])")
+_NAMES = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+_NAME_PARTS = re.compile(r"[-_\d]+|(?<=[a-z])(?=[A-Z])")
+#: A class, id or role marks such an element if it is one of these words, or joins one with words for containers:
+#: "related" and "related-posts" do, "related-work" doesn't.
+_ASIDE_WORDS = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored sponsors promo promos promotion banner cookie cookies consent notice alert popup "
+    "modal nav navbar navigation menu breadcrumb breadcrumbs sidebar footer header masthead comment comments disqus replies share sharing social related "
+    "newsletter subscribe login search contentinfo complementary".split())
+_CONTAINER_WORDS = set(
+    "area articles bar block bottom box button buttons container form global icons inner item items left links list main outer panel posts primary right "
+    "secondary section signup site slot stories thread top unit user widget wrap wrapper".split())
 _BLOCK = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure", "h1", "h2", "h3", "h4",
     "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table", "tbody", "tfoot", "thead", "tr", "ul"}
@@ -45,6 +55,16 @@ _ENDS = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), (_ROW | {"tbody", "thead", "tfoot"}, {"table"}))}
 
 
+def _is_aside(attributes: str) -> bool:
+    """Whether a tag's class, id or role says that the element isn't part of the text."""
+    for values in _NAMES.findall(attributes):
+        for name in "".join(values).split():
+            words = {w.lower() for w in _NAME_PARTS.split(name) if w}
+            if words & _ASIDE_WORDS and words <= _ASIDE_WORDS | _CONTAINER_WORDS:
+                return True
+    return False
+
+
 def _still_open(elements: list[str], end: str, name: str) -> int:
     """How many of the open ``elements``, outermost first, stay open at the start or end tag ``name``."""
     if end:
@@ -61,7 +81,7 @@ def _still_open(elements: list[str], end: str, name: str) -> int:
 
 def read_page(html: str) -> tuple[list[str], bool]:
     """The text blocks of a page outside menus, adverts and the like, and whether they are those of a marked article."""
-    html = _HIDDEN.sub("", html)
+    html = _HEAD.sub("", _HIDDEN.sub("", html))
     blocks: dict[bool, list[str]] = {True: [], False: []}
     parts: list[str] = []
     elements: list[str] = []
@@ -95,7 +115,7 @@ def read_page(html: str) -> tuple[list[str], bool]:
             continue
         if followed and not end:
             elements.append(name)
-        if not end and name not in _VOID and (name in _ASIDE or ("=" in tag[3] and name not in ("html", "body", "article", "main") and _ASIDE_NAME.search(tag[3]))):
+        if not end and name not in _VOID and (name in _ASIDE or ("=" in tag[3] and name not in ("html", "body", "article", "main") and _is_aside(tag[3]))):
             close()
             if not followed:
                 elements.append(name)
@@ -140,17 +160,18 @@ def repeated_words(pages: list[list[str]], run: int = RUN_WORDS) -> list[np.ndar
 
 
 def _without(blocks: list[str], gone: np.ndarray) -> str:
-    """The text of a page's blocks without the words that are ``gone``."""
+    """The text of a page's blocks without those of which every word is ``gone``; no sentence is cut."""
     kept, at = [], 0
     for block in blocks:
-        own = block.split(" ")
-        kept.append(" ".join(w for w, g in zip(own, gone[at : at + len(own)]) if not g))
-        at += len(own)
-    return "\n".join(k for k in kept if k)
+        end = at + block.count(" ") + 1
+        if not gone[at:end].all():
+            kept.append(block)
+        at = end
+    return "\n".join(kept)
 
 
 def _unique_text(pages: pd.DataFrame) -> pd.DataFrame:
-    """The texts of a host's pages without the words that its pages repeat."""
+    """The texts of a host's pages without the blocks that its pages repeat."""
     words = [[w for b in page for w in b.split(" ")] for page in pages["blocks"]]
     texts = [_without(page, gone) for page, gone in zip(pages["blocks"], repeated_words(words))]
     return pd.DataFrame({"page_id": pages["page_id"], "url": pages["url"], "text": texts})
@@ -193,8 +214,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text is that of the page's article or main element, without menus,
     forms, adverts and the like inside it: a line for each block, character
     references decoded, white space as single spaces. Pages that mark no such
-    element are compared with others of their host, and words in long runs
-    that those have too are left out. A null or empty page has an empty text.
+    element are compared with others of their host, and blocks are left out if
+    all their words lie in long runs that those have too. A null or empty page has an empty text.
     All rows are returned, repeated ones too; other columns are ignored.
     """
     spark = pages.sparkSession
@@ -213,7 +234,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     pages.select("page_id", "url", "html").mapInArrow(read, f"{kind}, blocks array<string>").write.parquet(folder)
     read_pages = spark.read.parquet(folder)
     unmarked = read_pages.where("text is null").withColumn("host", F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"://([^/?#]*)", 1)))
-    large = F.broadcast(unmarked.groupBy("host").count().where(F.col("count") > GROUP_PAGES).select("host"))
+    large = unmarked.groupBy("host").count().where(F.col("count") > GROUP_PAGES).select("host")
     compared = (
         unmarked.join(large, "host", "left_anti").groupBy("host").applyInPandas(_unique_text, kind)
         .unionByName(_unique_text_of_large_hosts(unmarked.join(large, "host", "left_semi"), kind))
