@@ -222,6 +222,26 @@ NOTICES["BSD-3-Clause"] = NOTICES["BSD-2-Clause"] + """
 
 3. Neither the name of Example Inc. nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."""
 
+NOTICES |= {
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    "LGPL-2.1-or-later": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    "LGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "AGPL-3.0-or-later": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "EPL-2.0": "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+}
+
+
+def test_tags_and_headings(spark):
+    texts = {f"// SPDX-License-Identifier: {tag}\ncode": [tag] for tag in licenses.TAGGED} | {
+        "SPDX-License-Identifier: MIT OR Apache-2.0": [],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation": ["GPL-3.0-only"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n": ["GPL-2.0-only"],
+        "                                 Apache License\n                           Version 2.0, January 2004\n                        http://www.apache.org/licenses/\n\n": ["Apache-2.0"]}
+    found = _rows(licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")))
+    assert {text: found[i].licenses for i, text in enumerate(texts)} == texts
+
 
 def test_usual_notices_however_wrapped(spark):
     def wrapped(text: str, width: int, prefix: str) -> str:

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 #: What a sentence about licences mentions.
 MENTION = (
-    r"(?i)licen[cs]|copyright|rights\W+reserved|warrant|permission|redistribut|public\W+domain|creative\W+commons|spdx|\bcc0\b")
+    r"(?i)licen[cs]|unencumbered|copyright|rights\W+reserved|warrant|permission|redistribut|public\W+domain|creative\W+commons|spdx|\bcc0\b")
 #: A sentence ends at . ! or ? and at a line without letters or digits, not where a line is wrapped.
 SENTENCE_END = r"(?<=[.!?])\s+|\n[^\p{L}\p{N}\n]*\n"
 
-_GPL = r".*\b(is free software you can redistribute it and or modify it|licensed) under (the terms of )?the gnu general public license (as published by the free software foundation )?"
+_GNU = r".*\b(is free software you can redistribute it and or modify it|licensed) under (the terms of )?the gnu {}general public license (as published by the free software foundation )?"
+_GPL, _LGPL, _AGPL = (_GNU.format(kind) for kind in ("", "lesser ", "affero "))
+_LATER = r"( of the license)? or (at your option )?(any )?later.*"
 _CC = r"(.*\bis )?licensed under (an? |the )?"
 
 #: Known licence phrases, as patterns over normalised text (lower case, words parted by one space). A phrase begins and
@@ -29,10 +31,24 @@ SENTENCES = (
     ("bsd-source", r"(1 )?redistributions of source code must retain the above copyright notice.*"),
     ("bsd-binary", r"(2 )?redistributions in binary form must reproduce the above copyright notice.*"),
     ("bsd-names", r"(3 )?(neither the name of|nor the names of) (?s:.*?)may be used to endorse or promote products.*"),
-    ("gpl3-later", _GPL + r"(either )?version 3( of the license)? or (at your option )?(any )?later.*"),
-    ("gpl2-later", _GPL + r"(either )?version 2( of the license)? or (at your option )?(any )?later.*"),
+    ("gpl3-later", _GPL + r"(either )?version 3" + _LATER),
+    ("gpl2-later", _GPL + r"(either )?version 2" + _LATER),
     ("gpl3-notice", _GPL + r"version 3.*"),
     ("gpl2-notice", _GPL + r"version 2.*"),
+    ("gpl3-text", r"gnu general public license version 3 29 june 2007.*"),
+    ("gpl2-text", r"gnu general public license version 2 june 1991.*"),
+    ("apache2-text", r"apache license version 2 0 january 2004.*"),
+    ("lgpl3-later", _LGPL + r"(either )?version 3" + _LATER),
+    ("lgpl21-later", _LGPL + r"(either )?version 2 1" + _LATER),
+    ("lgpl3-notice", _LGPL + r"version 3.*"),
+    ("lgpl21-notice", _LGPL + r"version 2 1.*"),
+    ("agpl3-later", _AGPL + r"(either )?version 3" + _LATER),
+    ("agpl3-notice", _AGPL + r"version 3.*"),
+    ("mpl2", r"(.* )?mozilla public license( v| v 2 0.*| version 2 0.*)"),
+    ("isc-name", r"(the )?isc license( isc)?"),
+    ("isc-grant", r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted.*"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain"),
+    ("epl2", r".*\bunder the terms of the eclipse public license (v |version )?2 0.*"),
     ("cc-by-nc4", _CC + r"(cc by nc|creative commons attribution non ?commercial) 4 0.*"),
     ("cc-by-sa4", _CC + r"(cc by sa|creative commons attribution share ?alike) 4 0.*"),
     ("cc-by4", _CC + r"(cc by|creative commons attribution) 4 0.*"),
@@ -41,6 +57,13 @@ SENTENCES = (
     ("copyright", r"(copyright )?(c )?copyright (?!holders?\b|owners?\b|notice\b).*"),
 )
 
+#: Licences that a line like "SPDX-License-Identifier: MIT" is known to name. Several in one line are unknown.
+TAGGED = (
+    "AGPL-3.0-only", "AGPL-3.0-or-later", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC0-1.0", "EPL-2.0",
+    "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only", "GPL-3.0-or-later", "ISC", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only",
+    "LGPL-3.0-or-later", "MIT", "MPL-2.0", "Unlicense")
+SENTENCES = (*((f"tag-{tag}", "spdx license identifier " + tag.lower().replace("-", " ").replace(".", " ")) for tag in TAGGED), *SENTENCES)
+
 #: Sequences of sentences and the licence that they grant, tried in this order.
 RULES = (
     (("apache2-notice", "apache2-use", "apache2-copy"), "Apache-2.0"),
@@ -55,11 +78,26 @@ RULES = (
     (("gpl2-later",), "GPL-2.0-or-later"),
     (("gpl3-notice",), "GPL-3.0-only"),
     (("gpl2-notice",), "GPL-2.0-only"),
+    (("gpl3-text",), "GPL-3.0-only"),
+    (("gpl2-text",), "GPL-2.0-only"),
+    (("apache2-text",), "Apache-2.0"),
+    (("lgpl3-later",), "LGPL-3.0-or-later"),
+    (("lgpl21-later",), "LGPL-2.1-or-later"),
+    (("lgpl3-notice",), "LGPL-3.0-only"),
+    (("lgpl21-notice",), "LGPL-2.1-only"),
+    (("agpl3-later",), "AGPL-3.0-or-later"),
+    (("agpl3-notice",), "AGPL-3.0-only"),
+    (("mpl2",), "MPL-2.0"),
+    (("isc-grant",), "ISC"),
+    (("isc-name",), "ISC"),
+    (("unlicense",), "Unlicense"),
+    (("epl2",), "EPL-2.0"),
     (("cc-by-nc4",), "CC-BY-NC-4.0"),
     (("cc-by-sa4",), "CC-BY-SA-4.0"),
     (("cc-by4",), "CC-BY-4.0"),
     (("cc0",), "CC0-1.0"),
     (("reserved",), "all-rights-reserved"),
+    *(((f"tag-{tag}",), tag) for tag in TAGGED),
 )
 
 
