@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weblens import schema
 from weblens.operators import archive as archive_ops
-from weblens.operators import audience, parsing, partials, rates, topk, traffic, views, visits
+from weblens.operators import audience, latency, parsing, partials, rates, topk, traffic, views, visits
 from weblens.sources.tables import fresh_folder, read_table
 
 ARCHIVE = "archived_requests"
@@ -203,6 +203,13 @@ def trailing_unique_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.trailing_hosts(spark.read.parquet(store), 7, 30)
 
 
+def stored_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and worst processing times of successful and failed requests over all dates, from sketches stored once per date."""
+    store = fresh_folder(spark, "duration-sketches")
+    latency.duration_sketches(archived_requests(spark, tables_dir), "log_date").write.parquet(store)
+    return latency.merged_durations(spark.read.parquet(store), "failed")
+
+
 def host_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visits of each host, separated by 30 minutes without a request."""
     return visits.host_visits(archived_requests(spark, tables_dir))
