@@ -65,6 +65,7 @@ PAIRS = {
     "reconcile_runs": (R.reconcile_runs, R.RECONCILE_RUNS_SQL),
     "archive_status_hour_merge": (R.archive_status_hour_merge, R.ARCHIVE_STATUS_HOUR_MERGE_SQL),
     "merged_parse_counts": (R.merged_parse_counts, R.MERGED_PARSE_COUNTS_SQL),
+    "changed_run_results": (R.changed_run_results, R.CHANGED_RUN_RESULTS_SQL),
     "latest_run_versions": (R.latest_run_versions, R.LATEST_RUN_VERSIONS_SQL),
     "upsert_run_host_days": (R.upsert_run_host_days, R.UPSERT_RUN_HOST_DAYS_SQL),
     "merged_content_size_stats": (R.merged_content_size_stats, R.MERGED_CONTENT_SIZE_STATS_SQL),

@@ -233,3 +233,12 @@ def test_published_lines_read_back_as_json_strings(spark):
     path = f"{_tmp()}/topic"
     logs.publish_log_lines(spark.createDataFrame([('a "b" \\ é',)], "value string"), path, fmt="parquet")
     assert [json.loads(bytes(r.value)) for r in spark.read.parquet(path).collect()] == ['a "b" \\ é']
+
+
+def test_changes_turn_one_export_into_the_next(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, "key string, value string")
+    before, after = frame(("a", "1"), ("b", "2"), ("c", "3")), frame(("a", "1"), ("b", "5"), ("d", "4"))
+    changes = results.changed_records(before, after)
+    assert {tuple(r) for r in changes.collect()} == {("b", "changed", "5"), ("c", "removed", None), ("d", "added", "4")}
+    assert {tuple(r) for r in results.apply_changes(before, changes).collect()} == {tuple(r) for r in after.collect()}
+    assert results.changed_records(after, after).count() == 0

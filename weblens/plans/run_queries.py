@@ -157,6 +157,15 @@ def export_stored_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema("table string, key string, value string").json(folder)
 
 
+def changed_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoint records that differ between the first and the latest version of their run, for a service that has the first."""
+    runs = _runs(spark, tables_dir, ENDPOINTS)
+    first = runs.groupBy("run_key").agg(F.min("computed_at").alias("computed_at"))
+    versions = (runs.join(first, ["run_key", "computed_at"], "left_semi"), partials.latest_versions(runs))
+    return results.changed_records(*(
+        results.scan_results(v.select("run_key", "endpoint", "requests", "non_ok", "not_found"), ["run_key", "endpoint"]) for v in versions))
+
+
 # ---- DuckDB SQL stating what each query returns -----------------------------
 
 
@@ -254,3 +263,12 @@ SELECT log_date, hour, response_code, CAST(sum(requests) AS BIGINT) AS requests,
        min(least) AS size_min, max(most) AS size_max
 FROM every GROUP BY log_date, hour, response_code
 """
+CHANGED_RUN_RESULTS_SQL = """
+WITH ends AS (SELECT run_key, min(computed_at) AS first, max(computed_at) AS last FROM run_endpoints GROUP BY run_key),
+records AS (SELECT computed_at = first AS is_old, computed_at = last AS is_new, run_key || '/' || endpoint AS key,
+                   CAST(to_json({requests: requests, non_ok: non_ok, not_found: not_found}) AS VARCHAR) AS value
+            FROM run_endpoints JOIN ends USING (run_key)),
+o AS (SELECT * FROM records WHERE is_old), n AS (SELECT * FROM records WHERE is_new)
+SELECT coalesce(o.key, n.key) AS key, CASE WHEN o.key IS NULL THEN 'added' WHEN n.key IS NULL THEN 'removed' ELSE 'changed' END AS change, n.value
+FROM o FULL JOIN n ON o.key = n.key WHERE o.value IS DISTINCT FROM n.value
+"""

@@ -66,3 +66,23 @@ def scan_results(results: DataFrame, key_columns: list[str]) -> DataFrame:
 def export_results(records: DataFrame, path: str) -> None:
     """Writes keyed records as JSON lines for the dashboard service."""
     records.write.mode("overwrite").json(path)
+
+
+def changed_records(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What turns the records ``before`` into those ``after`` (both key, value): key, change and the new value.
+
+    ``change`` is 'added', 'changed' or 'removed'; removed records have no value, equal ones are left out.
+    """
+    both = before.select("key", F.col("value").alias("old"), F.lit(True).alias("was")).join(
+        after.select("key", "value", F.lit(True).alias("is")), "key", "full")
+    change = (
+        F.when(F.col("was").isNull(), F.lit("added")).when(F.col("is").isNull(), F.lit("removed"))
+        .when(~F.col("old").eqNullSafe(F.col("value")), F.lit("changed"))
+    )
+    return both.select("key", change.alias("change"), "value").where("change IS NOT NULL")
+
+
+def apply_changes(records: DataFrame, changes: DataFrame) -> DataFrame:
+    """The ``records`` (key, value) after ``changes``, as a service that holds an older export would make them."""
+    kept = records.select("key", "value").join(changes, "key", "left_anti")
+    return kept.unionByName(changes.where("change <> 'removed'").select("key", "value"))
