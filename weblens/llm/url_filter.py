@@ -59,32 +59,32 @@ def gram_scores(seen: DataFrame, wanted: DataFrame) -> DataFrame:
     every order up to ORDER; a longer context's frequencies are blended with
     the next shorter one's in proportion to how many different characters
     followed it (Witten and Bell), so rare contexts lean on shorter ones.
-    """
-    sizes = F.explode(F.sequence(F.lit(0), F.lit(ORDER))).alias("size")
-    counts = (
-        seen.select("gram", "allow", "block", sizes)
-        .groupBy("size", F.expr("right(gram, size + 1)").alias("tail"))
-        .agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
-    )
-    contexts = counts.groupBy("size", F.expr("left(tail, size)").alias("context")).agg(
-        F.sum("allow").alias("allow_all"), F.sum("block").alias("block_all"),
-        F.count_if(F.col("allow") > 0).alias("allow_kinds"), F.count_if(F.col("block") > 0).alias("block_kinds"),
-    )
-    steps = (
-        wanted.select("gram", sizes)
-        .withColumns({"tail": F.expr("right(gram, size + 1)"), "context": F.expr(f"substring(gram, {ORDER + 1} - size, size)")})
-        .join(counts, ["size", "tail"], "left").join(contexts, ["size", "context"], "left")
-        .fillna(0).groupBy("gram")
-        .agg(F.array_sort(F.collect_list(F.struct(
-            "size", "allow", "block", "allow_all", "block_all", "allow_kinds", "block_kinds"))).alias("steps"))
-    )
 
+    Orders are worked out from the shortest up, each for the distinct endings
+    of ``wanted`` only. So a key of the joins has at most as many rows as there
+    are different characters, however many URLs there are.
+    """
     def chance(name: str) -> Column:
-        blend = lambda shorter, s: F.when(s[f"{name}_all"] == 0, shorter).otherwise(
-            (s[name] + s[f"{name}_kinds"] * shorter) / (s[f"{name}_all"] + s[f"{name}_kinds"]))
-        return F.aggregate("steps", F.lit(1 / 256), blend)
-
-    return steps.select("gram", (F.log(chance("allow")) - F.log(chance("block"))).alias("ratio"))
+        blend = (F.col(name) + F.col(f"{name}_kinds") * F.col(f"{name}_chance")) / (F.col(f"{name}_all") + F.col(f"{name}_kinds"))
+        return F.when(F.col(f"{name}_all") == 0, F.col(f"{name}_chance")).otherwise(blend).alias(f"{name}_chance")
+
+    shorter = None
+    for size in range(ORDER + 1):
+        tail = F.expr(f"right(gram, {size + 1})").alias("tail")
+        context = F.expr(f"left(tail, {size})").alias("context")
+        counts = seen.groupBy(tail).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+        contexts = counts.groupBy(context).agg(
+            F.sum("allow").alias("allow_all"), F.sum("block").alias("block_all"),
+            F.count_if(F.col("allow") > 0).alias("allow_kinds"), F.count_if(F.col("block") > 0).alias("block_kinds"),
+        )
+        asked = wanted.select(tail).distinct().select("tail", context, F.expr(f"right(tail, {size})").alias("ending"))
+        found = asked.join(counts, "tail", "left").join(contexts, "context", "left").fillna(0)
+        if shorter is None:
+            found = found.withColumns({"allow_chance": F.lit(1 / 256), "block_chance": F.lit(1 / 256)})
+        else:
+            found = found.join(shorter, "ending")
+        shorter = found.select(F.col("tail").alias("ending"), chance("allow"), chance("block"))
+    return shorter.select(F.col("ending").alias("gram"), (F.log("allow_chance") - F.log("block_chance")).alias("ratio"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RULES) -> DataFrame:
@@ -99,7 +99,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RU
     nothing to tell apart and the score threshold is 0. Rows may repeat; URLs
     that are null count as empty; other columns are ignored.
     """
-    shared_folder(pages.sparkSession)  # for the checkpoint
+    shared_folder(pages.sparkSession)  # for the checkpoints
     rule, verdict = matching_rule(rules)
     urls = with_host_and_path(pages.select("page_id", "url")).withColumns({"rule": rule, "ruled": verdict})
     addresses = urls.groupBy("host", "path", "ruled").agg(F.count("*").alias("n"))
@@ -109,11 +109,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = HOST_RU
     seen = addresses.where(~F.col("kept_out") & F.col("ruled").isNotNull()).select("ruled", "n", _grams()).groupBy("gram").agg(
         F.sum(F.when(F.col("ruled") == "allow", F.col("n")).otherwise(0)).alias("allow"),
         F.sum(F.when(F.col("ruled") == "block", F.col("n")).otherwise(0)).alias("block"),
-    )
+    ).checkpoint()
     places = judged.select("host", "path", "ruled", "n", _grams())
     scores = (
         places.groupBy("host", "path", "ruled", "n", "gram").agg(F.count("*").alias("times"))
-        .join(gram_scores(seen, places.select("gram").distinct()), "gram")
+        .join(gram_scores(seen, places.select("gram").distinct().checkpoint()), "gram")
         .groupBy("host", "path", "ruled", "n")
         .agg((F.sum(F.col("ratio") * F.col("times")) / F.sum("times")).alias("score"))
     ).checkpoint()
