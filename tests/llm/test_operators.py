@@ -80,6 +80,14 @@ def test_overfull_buckets_are_split(spark):
     assert sum(r["count"] for r in placed) == 4000 and max(r["count"] for r in placed) <= 300
 
 
+def test_texts_are_found_in_the_bucket_of_their_key(docs, tmp_path):
+    index = exact_dedup.build_index(docs, str(tmp_path), bucket_rows=2)
+    sizes = {r["bucket"]: r["count"] for r in index.entries.groupBy("bucket").count().collect()}
+    assert len(sizes) > 4 and max(sizes.values()) <= 2
+    elsewhere = index._replace(slots=index.slots.withColumn("bucket", F.col("bucket") + 1000))
+    assert exact_dedup.look_up(docs, index).count() == docs.count() and exact_dedup.look_up(docs, elsewhere).count() == 0
+
+
 def test_repeated_bytes(docs):
     first: dict[bytes, int] = {}
     texts = {i: _bytes(t) for i, t in enumerate(_odd_texts())}
@@ -269,6 +277,31 @@ def test_url_rules_and_scores(spark):
     assert url_filter.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_url_model_against_plain_counting(spark):
+    rng = random.Random(8)
+    draw = lambda n, letters: ["".join(rng.choices(letters, k=url_filter.ORDER + 1)) for _ in range(n)]
+    seen = {g: (rng.randint(0, 3), rng.randint(0, 3)) for g in draw(200, "abcdé")}
+    wanted = sorted({*draw(60, "abcdéx"), *list(seen)[:20]})
+
+    def chance(gram: str, side: int) -> float:
+        found = 1 / 256
+        for size in range(url_filter.ORDER + 1):
+            after = Counter()
+            for other, times in seen.items():
+                if other[-size - 1 : -1] == gram[-size - 1 : -1]:
+                    after[other[-1]] += times[side]
+            kinds = sum(n > 0 for n in after.values())
+            if after.total():
+                found = (after[gram[-1]] + kinds * found) / (after.total() + kinds)
+        return found
+
+    table = spark.createDataFrame([(g, *times) for g, times in seen.items()], "gram string, allow bigint, block bigint")
+    scores = url_filter.gram_scores(table, spark.createDataFrame([(g,) for g in wanted], "gram string")).collect()
+    assert sorted(r.gram for r in scores) == wanted
+    for r in scores:
+        assert r.ratio == pytest.approx(np.log(chance(r.gram, 0) / chance(r.gram, 1)), abs=1e-9)
+
+
 def test_token_counts_equal_the_librarys(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     whole = token_counts._tokenizer(path)
@@ -301,6 +334,10 @@ def test_mix_keeps_weights_and_every_document(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_word_vectors_do_not_depend_on_the_number_of_tasks(docs):
+    assert np.array_equal(quality.word_vectors(docs.coalesce(1)), quality.word_vectors(docs.repartition(70)))
+
+
 def test_quality_on_held_out_texts(spark):
     texts = [_text(i, 40) if i % 3 else " ".join(w + "###" for w in _text(i, 40).split()) for i in range(600)] + [None, ""]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id bigint, text string")

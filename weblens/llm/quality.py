@@ -57,8 +57,9 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """A vector for each row of words: its own index vector plus those of all neighbours in ``docs``.
 
-    Every task adds up its documents in a table of fixed size; the tables are
-    summed in blocks, so what reaches the driver is one such table.
+    Every task adds up its documents in a table of fixed size. The tables are
+    summed in blocks, those of 64 neighbouring tasks first, then 64 such sums
+    and so on; what reaches the driver is one such table.
     """
     spots, signs = _index_vectors()
     blocks = 16
@@ -80,9 +81,12 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
 
     def add(parts: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(p) for p in parts["sums"])
-        return pd.DataFrame({"block": parts["block"].iloc[:1], "sums": [total.tobytes()]})
+        return parts[["block", "task"]].iloc[:1].assign(sums=[total.tobytes()])
 
-    found = docs.select("text").mapInArrow(gather, "block int, sums binary").groupBy("block").applyInPandas(add, "block int, sums binary").collect()
+    found = docs.select("text").mapInArrow(gather, "block int, sums binary").withColumn("task", F.spark_partition_id())
+    for _ in range(2):  # up to 64 ** 3 tasks no sum has more than 64 parts
+        found = found.withColumn("task", F.shiftright("task", 6)).groupBy("block", "task").applyInPandas(add, "block int, task int, sums binary")
+    found = found.groupBy("block").applyInPandas(add, "block int, task int, sums binary").collect()
     context = np.zeros((blocks, ROWS * DIMENSIONS // blocks))
     for row in found:
         context[row["block"]] = np.frombuffer(row["sums"])
