@@ -67,6 +67,25 @@ def test_a_peak_of_errors_stands_out(spark, root):
     assert found == {0: (3, 0, False), 1: (2, 2, True)}
 
 
+def test_busy_endpoints_among_very_many(spark, root):
+    rng = random.Random(9)
+    topic, counts, share = Topic(spark, root), defaultdict(Counter), 0.05
+    for _ in range(3):
+        sent = [(rng.choice(["/a", "/b", "/c", *[f"/{rng.random()}"] * 7]), rng.choice([200, 200, 304, 404])) for _ in range(1500)]
+        topic.send([_line(0, status=status).replace("/a HTTP", f"{endpoint} HTTP") for endpoint, status in sent])
+        for endpoint, status in sent:
+            for kind in ("all", *["not_ok"] * (status != 200), *["not_found"] * (status == 404)):
+                counts[kind][endpoint] += 1
+        live.busiest_endpoints_stream(topic.stream(), f"{root}/busiest", f"{root}/cp", share, trigger=DRAIN).awaitTermination()
+    found = {(r.kind, r.endpoint): (r.requests, r.total) for r in spark.read.parquet(f"{root}/busiest").collect()}
+    for kind, own in counts.items():
+        total = own.total()
+        assert {e for e, n in own.items() if n >= share * total} <= {e for k, e in found if k == kind}
+        for (k, endpoint), (requests, all_of_kind) in found.items():
+            assert k != kind or (all_of_kind == total and own[endpoint] <= requests <= own[endpoint] + share / 2 * total)
+    assert len(found) == 9
+
+
 def test_distinct_hosts_of_any_dates(spark):
     logs = archive_queries.archived_requests(spark, data_dir("odd"))
     hosts = defaultdict(set)

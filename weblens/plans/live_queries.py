@@ -137,6 +137,12 @@ def live_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/rates").select("log_date", "hour", "requests", "errors", "error_rate", "usual_rate")
 
 
+def live_busiest_endpoints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Endpoints with a thousandth or more of the topic's requests, or of its requests other than 200 or with 404."""
+    root = fresh_folder(spark, "busiest-endpoints")
+    _drain(live.busiest_endpoints_stream(topic_stream(spark, tables_dir), f"{root}/busiest", f"{root}/checkpoint", trigger=DRAIN))
+    return spark.read.parquet(f"{root}/busiest").select("kind", "endpoint", "requests", "total")
+
 
 # ---- DuckDB SQL stating what each query returns -----------------------------
 # The streams drain the whole topic, so their final results equal these

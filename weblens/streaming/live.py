@@ -15,6 +15,7 @@ own checkpoint folder; restarting from it resumes where it stopped.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -291,3 +292,28 @@ def error_rates_stream(messages: DataFrame, usual: DataFrame, path: str, checkpo
         batch.join(F.broadcast(usual), "hour", "left").write.mode("overwrite").parquet(path)  # 24 rows
 
     return _start(hours.writeStream.outputMode("complete").foreachBatch(compare), checkpoint, trigger)
+
+
+def busiest_endpoints_stream(
+    messages: DataFrame, path: str, checkpoint: str, share: float = 0.001, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keeps the endpoints with at least ``share`` of all requests, of those other than 200, and of those with 404.
+
+    The state is one frequent-items sketch for each of these three kinds, whatever
+    the number of endpoints. Every endpoint that reaches the share is in the table
+    at ``path``, which is replaced each batch: kind, endpoint, requests (never too
+    low, and too high by at most half the share) and total (exact, of the kind).
+    """
+    tracked = math.ceil(8 / share)  # a sketch of n items misses at most 3.5 / n of the total
+    status = F.col("response_code")
+    kinds = F.array_compact(F.array(F.lit("all"), F.when(status != 200, "not_ok"), F.when(status == 404, "not_found")))
+    sketches = (
+        parsed_messages(messages).where("is_valid").select("endpoint", F.explode(kinds).alias("kind")).groupBy("kind")
+        .agg(F.call_function("approx_top_k", "endpoint", F.lit(math.ceil(2 / share)), F.lit(tracked)).alias("busiest"), F.count("*").alias("total"))
+    )
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        found = batch.select("kind", F.inline("busiest").alias("endpoint", "requests"), "total")
+        found.where(F.col("requests") >= share * F.col("total")).write.mode("overwrite").parquet(path)
+
+    return _start(sketches.writeStream.outputMode("complete").foreachBatch(store), checkpoint, trigger)
