@@ -101,6 +101,27 @@ def test_backfill_twice_adds_nothing_and_reads_gzip(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_lines_of_a_large_gzip_file_are_parsed_in_even_parts(spark, monkeypatch):
+    root, largest = _tmp(), []
+    text = F.concat(F.lit('h - - [01/Mar/2024:10:00:00 +0000] "GET /'), F.col("id"), F.lit(' HTTP/1.1" 200 5'))  # made up for the test
+    spark.range(8000).coalesce(1).select(text).write.option("compression", "gzip").text(f"{root}/logs/large")
+    spark.range(20).repartition(20).select(text).write.text(f"{root}/logs/small")
+
+    def parse(lines):
+        largest.append(lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return parse_logs(lines)
+
+    monkeypatch.setattr(batch_jobs.parsing, "parse_logs", parse)
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))  # a partition for each file
+    try:
+        batch_jobs.backfill_archive(spark, f"{root}/logs/*", f"{root}/archive", f"{root}/quarantine", f"{root}/cp")
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert archive.read_archive(spark, f"{root}/archive").count() == 8020
+    assert max(largest) < 1000
+    assert not [name for name in os.listdir(f"{root}/archive/_batches") if name.startswith("parsed-")]
+
+
 def test_publish_then_decode_gives_back_every_line(spark):
     lines = spark.read.parquet(f"{data_dir('odd')}/log_lines.parquet")
     messages = logs.log_messages(lines)

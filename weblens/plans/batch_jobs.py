@@ -147,13 +147,13 @@ def backfill_archive(
     new files are picked up by the next run, however old they are. Other jobs,
     backfills of other folders too, can fill the same archive. Rejected lines
     with their reasons go to ``quarantine_path``; each line is parsed once.
-    A batch is kept on the executors while it is stored: for a large backlog,
-    set ``files_per_batch`` so that it fits there.
+    A parsed batch lies beside the archive while it is stored: for a large
+    backlog, set ``files_per_batch`` so that it fits there.
     """
     live.store_parsed_stream(
         logs.read_log_text_stream(spark, log_folder, files_per_batch),
         parsing.parse_logs, parsing.archive_records, parsing.rejected_logs, archive_path, quarantine_path, checkpoint_root,
-        {"availableNow": True},
+        {"availableNow": True}, packed=True,
     ).awaitTermination()
 
 

@@ -113,7 +113,11 @@ def missing_partitions(lines: DataFrame) -> int | None:
     return cores if lines.rdd.getNumPartitions() < cores else None
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
+#: How many times larger than its gzip file a log's text may well be.
+UNPACKED = 8
+
+
+def spread_lines(lines: DataFrame, packed: bool = False) -> DataFrame:
     """Lines spread over every core when the input arrives in fewer partitions than that.
 
     Gzip files and single-row-group Parquet files cannot be split, so they
@@ -121,6 +125,14 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     repartition costs one shuffle of the raw text and lets every core parse.
     Inputs that already have enough partitions, and streams, are returned
     unchanged.
+
+    Spark deals out files by their size on disk. If some may be ``packed``,
+    one partition can hold many times the text of another, so the lines are
+    dealt out anew, into more partitions the more there were.
     """
-    cores = None if lines.isStreaming else missing_partitions(lines)
+    if lines.isStreaming:
+        return lines
+    if packed:
+        return lines.repartition(max(lines.sparkSession.sparkContext.defaultParallelism, UNPACKED * lines.rdd.getNumPartitions()))
+    cores = missing_partitions(lines)
     return lines.repartition(cores) if cores else lines

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,18 +101,29 @@ def store_parsed_stream(
     quarantine_path: str | None,
     checkpoint: str,
     trigger: dict | None = None,
+    packed: bool = False,
 ) -> StreamingQuery:
-    """Parses each batch on all cores, archives its ``records`` and sets its ``rejects`` aside."""
+    """Parses each batch on all cores, archives its ``records`` and sets its ``rejects`` aside.
+
+    The parsed batch is written to a hidden folder of the archive and read from
+    there, in parts of bounded size; the folder goes when the batch is stored.
+    ``packed`` says that the lines may come from compressed files.
+    """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        name = f"{stream_query_id(batch.sparkSession, checkpoint)}-{batch_id}"
-        parsed = parse(spread_lines(batch)).persist()
+        spark = batch.sparkSession
+        name = f"{stream_query_id(spark, checkpoint)}-{batch_id}"
+        staged = f"{archive_path}/_batches/parsed-{uuid.uuid4().hex}"
+        parsed = parse(spread_lines(batch, packed))
         try:
+            parsed.write.parquet(staged)
+            parsed = spark.read.schema(parsed.schema).parquet(staged)
             write_archive_batch(records(parsed), archive_path, name)
             if quarantine_path:
                 rejects(parsed).write.mode("overwrite").parquet(f"{quarantine_path}/batch={name}")
         finally:
-            parsed.unpersist()
+            folder = spark._jvm.org.apache.hadoop.fs.Path(staged)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
     return _start(lines.writeStream.foreachBatch(store), checkpoint, trigger)
 
