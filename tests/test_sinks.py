@@ -37,6 +37,14 @@ def test_write_report_replaces_only_its_key(spark):
     assert got == {("daily/a", 10), ("daily/b", 2)}
 
 
+def test_a_stored_report_is_one_file_however_many_tasks_computed_it(spark):
+    path = f"{_tmp()}/reports"
+    rows = [(f"daily/{n % 3}", "endpoints", str(n), None, n, None) for n in range(60)]
+    results.write_report(spark.createDataFrame(rows, schema.REPORT).repartition(12), path)
+    stored = results.read_results(spark, path).select("run_key", "long_value", "_metadata.file_path")
+    assert stored.count() == 60 and stored.select("run_key", "file_path").distinct().count() == 3
+
+
 def test_scan_results_keys_every_row(spark):
     rows = results.scan_results(_report(spark, "daily/a", 1), ["run_key", "metric"]).collect()
     assert rows[0].key == "daily/a/requests"

@@ -128,7 +128,9 @@ def store_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     first for the same keys instead of adding to it.
     """
     folder = fresh_folder(spark, "reports")
-    reports = run_reports(spark, tables_dir).checkpoint()
+    run_reports(spark, tables_dir).write.parquet(f"{folder}/computed")
+    reports = spark.read.parquet(f"{folder}/computed")
+    folder = f"{folder}/stored"
     results.write_report(reports, folder)
     results.write_report(reports, folder)
     return results.read_results(spark, folder).select(*[f.name for f in schema.REPORT.fields])

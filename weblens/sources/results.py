@@ -14,8 +14,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 
 def _replace_runs(df: DataFrame, path: str) -> None:
+    """Gathers each run's rows first, so that a run is one file, or several if it is large."""
     (
-        df.write.partitionBy("run_key")
+        df.hint("rebalance", "run_key")
+        .write.partitionBy("run_key")
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .parquet(path)
