@@ -67,3 +67,21 @@ def test_a_run_that_broke_off_is_made_up_for(spark, root, monkeypatch):
     _deliver(root, "a.log", 3000, _line(6, "/whole"))
     assert file_deliveries.take_deliveries(lines(), f"{root}/store") == 1
     assert _rows(spark, root) == [("a.log", 6, "/whole"), ("b.log", 1, "/b")]
+
+
+def test_files_taken_together_share_the_folders_of_their_dates(spark, root):
+    for n in range(12):
+        _deliver(root, f"{n}.log", 1000, _line(1, f"/{n}"), _line(2, f"/{n}"))
+    assert file_deliveries.take_deliveries(read_log_files(spark, f"{root}/logs"), f"{root}/store") == 12
+    folders = lambda: [path for path, _, files in os.walk(f"{root}/store/archive/") if any(f.endswith(".parquet") for f in files)]
+    assert len(folders()) == 2
+    want = sorted((f"{n}.log", day, f"/{n}") for n in range(12) for day in (1, 2))
+    assert _rows(spark, root) == want
+    lost = spark.read.parquet(f"{root}/store/archive/log_date=2024-03-01")  # as a run that broke off would leave it
+    lost.drop("batch").write.parquet(f"{root}/store/archive/log_date=2024-03-01/batch=lost")
+    assert _rows(spark, root) == want
+    for n in (3, 4):
+        _deliver(root, f"{n}.log", 2000, _line(2, "/corrected"))
+    assert file_deliveries.take_deliveries(read_log_files(spark, f"{root}/logs"), f"{root}/store") == 2
+    kept = [row for row in want if row[0] not in ("3.log", "4.log")]
+    assert _rows(spark, root) == sorted([*kept, ("3.log", 2, "/corrected"), ("4.log", 2, "/corrected")])

@@ -1,18 +1,24 @@
 """An archive that knows which log file each row came from, so that a corrected file replaces itself.
 
 Servers deliver a log file again under its old name after a broken transfer or a
-wrong clock. A ledger beside the archive holds one row for each delivery that
-was taken and the dates it has rows in. Each date's folder has a folder for each
-file, so replacing a file touches no row of another one.
+wrong clock. Deliveries are taken in batches. Each date's folder has a folder for
+each batch that has rows of it, however many files the batch takes. When a file is
+replaced, the next batch takes over the other files' rows of the folders that held
+it, and those are emptied.
 
-Layout of a ``store``: ``archive/log_date=.../source=.../``, ``rejected/`` and ``ledger/``.
+A batch counts once the ledger has its deliveries; what a batch that broke off
+has written is never read.
+
+Layout of a ``store``: ``archive/log_date=.../batch=.../``, ``replaced/`` (folders
+whose rows a batch took over), ``rejected/`` and ``ledger/``.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weblens import schema
@@ -25,27 +31,33 @@ from weblens.sources.tables import folder_exists, fresh_folder, read_table
 FILE_LINES = "log_file_lines"
 DELIVERY = ("file_name", "delivered_at")
 COLUMNS = ["file_name", *schema.ARCHIVE_COLUMNS]
+FOLDER = ["log_date", "batch"]
 
-_LEDGER = "file_name string, delivered_at timestamp, source string, dates array<date>, finished boolean"
-_RECORDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.ARCHIVE.fields) + ", file_name string, source string"
+_LEDGER = "file_name string, delivered_at timestamp, batch string"
+_REPLACED = "log_date date, batch string, replaced_by string"
+_RECORDS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.ARCHIVE.fields) + ", file_name string, batch string"
 
 
-def _replace_folders(rows: DataFrame, path: str, *folders: str) -> None:
-    """Writes ``rows``, replacing exactly the folders they go to; AQE sizes the files and splits large ones."""
-    writer = rows.hint("rebalance", *folders).write.partitionBy(*folders).mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path)
+def _read(spark: SparkSession, path: str, columns: str) -> DataFrame:
+    return spark.read.schema(columns).parquet(path) if folder_exists(spark, path) else spark.createDataFrame([], columns)
 
 
 def read_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """Every delivery that was begun, and again when it was ``finished``, with the dates it has rows in."""
-    if not folder_exists(spark, f"{store}/ledger"):
-        return spark.createDataFrame([], _LEDGER)
-    return spark.read.schema(_LEDGER).parquet(f"{store}/ledger")
+    """Every delivery that was taken, with its batch."""
+    return _read(spark, f"{store}/ledger", _LEDGER)
+
+
+def _current_rows(spark: SparkSession, store: str) -> DataFrame:
+    """The rows of all batches in the ledger, without the folders that a later one replaced."""
+    batches = read_ledger(spark, store).select("batch").distinct()
+    replaced = _read(spark, f"{store}/replaced", _REPLACED).join(batches.withColumnRenamed("batch", "replaced_by"), "replaced_by", "left_semi")
+    rows = _read(spark, f"{store}/archive", _RECORDS).join(F.broadcast(batches), "batch", "left_semi")
+    return rows.join(F.broadcast(replaced.select(*FOLDER)), FOLDER, "left_anti")  # days and batches at most
 
 
 def read_file_archive(spark: SparkSession, store: str) -> DataFrame:
     """The archived requests of the latest deliveries, with their ``file_name``."""
-    return spark.read.schema(_RECORDS).parquet(f"{store}/archive").select(*COLUMNS)
+    return _current_rows(spark, store).select(*COLUMNS)
 
 
 def take_deliveries(lines: DataFrame, store: str) -> int:
@@ -57,48 +69,49 @@ def take_deliveries(lines: DataFrame, store: str) -> int:
     makes an empty delivery known. Rejected lines go to ``rejected`` with their
     delivery and reason. Returns how many files were taken; a rerun takes none.
 
-    Each delivery is entered in the ledger before its rows are written and once
-    more after. A run that broke off is thus made up for by the next one, which
-    knows all dates that may hold rows of the file.
+    The deliveries are entered in the ledger after all their rows are written.
+    Until then readers see the archive as it was, and a run that broke off is
+    made up for by the next one.
     """
     spark = lines.sparkSession
     ledger = read_ledger(spark, store)
-    taken = ledger.where("finished").groupBy("file_name").agg(F.max("delivered_at").alias("taken_at"))
+    taken = ledger.groupBy("file_name").agg(F.max("delivered_at").alias("taken_at"))
     latest = lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
     staged = fresh_folder(spark, "deliveries")
     due = latest.join(taken, "file_name", "left").where("taken_at IS NULL OR delivered_at > taken_at").drop("taken_at")
-    due.withColumn("source", F.substring(F.sha2("file_name", 256), 1, 16)).write.parquet(f"{staged}/due")
+    due.write.parquet(f"{staged}/due")
     due = spark.read.parquet(f"{staged}/due")
     files = due.count()
     if not files:
         return 0
 
-    fresh = lines.where("value IS NOT NULL").join(due, list(DELIVERY)).select(*DELIVERY, "source", "value")
-    parsed = parse_logs(spread_lines(fresh), carry=(*DELIVERY, "source")).withColumn("log_date", F.to_date("date_time"))
+    fresh = lines.where("value IS NOT NULL").join(due, list(DELIVERY)).select(*DELIVERY, "value")
+    parsed = parse_logs(spread_lines(fresh), carry=DELIVERY).withColumn("log_date", F.to_date("date_time"))
     parsed.write.parquet(f"{staged}/parsed")
     parsed = spark.read.parquet(f"{staged}/parsed")
-    valid = parsed.where("is_valid")
-    dates = valid.groupBy("source").agg(F.collect_set("log_date").alias("dates"))  # days at most
-    entries = due.join(dates, "source", "left").select(*DELIVERY, "source", F.coalesce("dates", F.array().cast("array<date>")).alias("dates"))
-    entries.withColumn("finished", F.lit(False)).write.mode("append").parquet(f"{store}/ledger")
-
-    _replace_folders(valid.select(*COLUMNS, "source"), f"{store}/archive", "log_date", "source")
-    rejected = parsed.where("NOT is_valid").select(*DELIVERY, "raw", "reject_reason", "source")
-    _replace_folders(rejected, f"{store}/rejected", "source", "delivered_at")
-    _clear_old_dates(ledger, entries, store)
-    entries.withColumn("finished", F.lit(True)).write.mode("append").parquet(f"{store}/ledger")
+    earlier = ledger.select("batch").distinct().count()  # a batch that broke off had the same number
+    parsed.where("NOT is_valid").select(*DELIVERY, "raw", "reject_reason").write.mode("overwrite").parquet(f"{store}/rejected/batch={earlier}")
+
+    batch = uuid.uuid4().hex
+    current = _current_rows(spark, store)
+    old = current.join(due, "file_name", "left_semi").select(*FOLDER).distinct().collect()  # a few dates of corrected files
+    rows = parsed.where("is_valid").select(*COLUMNS)
+    if old:
+        replaced = spark.createDataFrame(old, "log_date date, batch string")
+        replaced.withColumn("replaced_by", F.lit(batch)).write.mode("append").parquet(f"{store}/replaced")
+        others = current.join(F.broadcast(replaced), FOLDER, "left_semi").join(due, "file_name", "left_anti")
+        rows = rows.unionByName(others.select(*COLUMNS))
+    rows.withColumn("batch", F.lit(batch)).hint("rebalance", "log_date").write.partitionBy(*FOLDER).mode("append").parquet(f"{store}/archive")
+    due.select(*DELIVERY, F.lit(batch).alias("batch")).write.mode("append").parquet(f"{store}/ledger")
+    _clear_old_dates(spark, store, old)
     return files
 
 
-def _clear_old_dates(ledger: DataFrame, entries: DataFrame, store: str) -> None:
-    """Leaves no rows of the replaced files on dates that their latest delivery doesn't have."""
-    spark = ledger.sparkSession
-    before = ledger.select("source", F.explode("dates").alias("log_date")).distinct()
-    after = entries.select("source", F.explode("dates").alias("log_date"))
-    old = before.join(entries.select("source"), "source", "left_semi").join(after, ["source", "log_date"], "left_anti").collect()
-    nothing = spark.createDataFrame([], _RECORDS).drop("log_date", "source")
-    with ThreadPoolExecutor(max_workers=8) as pool:  # a few dates of a corrected file
-        list(pool.map(lambda r: nothing.write.mode("overwrite").parquet(f"{store}/archive/log_date={r.log_date}/source={r.source}"), old))
+def _clear_old_dates(spark: SparkSession, store: str, old: list[Row]) -> None:
+    """Leaves no rows in the folders whose rows another batch took over."""
+    nothing = spark.createDataFrame([], _RECORDS).drop(*FOLDER)
+    with ThreadPoolExecutor(max_workers=8) as pool:  # one folder for each date and batch that was corrected
+        list(pool.map(lambda r: nothing.write.mode("overwrite").parquet(f"{store}/archive/log_date={r.log_date}/batch={r.batch}"), old))
 
 
 def corrected_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
