@@ -102,6 +102,23 @@ def test_archive_stream_restarts_without_duplicates(spark):
     assert [(r.raw, r.reason) for r in quarantine] == [("not a log line", "parse")]
 
 
+def test_rejected_messages_are_read_without_the_valid_ones(spark):
+    root, kinds = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+
+    def rejects(parsed):
+        files = parsed.select("_metadata.file_path", "is_valid").groupBy("file_path")
+        kinds.extend(r.kinds for r in files.agg(F.count_distinct("is_valid").alias("kinds")).collect())
+        return live.quarantined_messages(parsed)
+
+    topic = Topic(spark, root)
+    topic.send(["not a log line" if n % 3 else _line(n, "/a") for n in range(96)])  # made up for the test
+    live.store_parsed_stream(
+        topic.stream(), live.parsed_messages, live.valid_message_records, rejects, f"{root}/archive", f"{root}/quarantine", f"{root}/cp", DRAIN
+    ).awaitTermination()
+    assert set(kinds) == {1}
+    assert (read_archive(spark, f"{root}/archive").count(), spark.read.parquet(f"{root}/quarantine").count()) == (32, 64)
+
+
 def test_live_counts_equal_batch_counts_over_the_whole_topic(spark):
     folder = data_dir("sf0.001")
     streamed = live_queries.live_endpoint_views(spark, folder)

@@ -37,6 +37,9 @@ COORDINATES = ("topic", "partition", "offset", "timestamp")
 DECODE = "decode"
 PARSE = "parse"
 
+#: How many files a task may have open at once before it sorts its rows by folder.
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def parsed_messages(messages: DataFrame) -> DataFrame:
     """Topic coordinates, the decoded ``raw`` line and its parse outcome, one row per message."""
@@ -92,6 +95,17 @@ def archive_stream(
         messages, parsed_messages, valid_message_records, quarantined_messages, archive_path, quarantine_path, checkpoint, trigger)
 
 
+def _write_by_validity(parsed: DataFrame, path: str) -> None:
+    """Writes valid and rejected lines to a folder each, both at once, so that no task sorts its rows for that."""
+    conf = parsed.sparkSession.conf
+    usual = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, "3")  # tasks begin to sort when they reach this number
+    try:
+        parsed.write.partitionBy("is_valid").parquet(path)
+    finally:
+        conf.set(OPEN_FILES, usual)
+
+
 def store_parsed_stream(
     lines: DataFrame,
     parse: Callable[[DataFrame], DataFrame],
@@ -107,6 +121,7 @@ def store_parsed_stream(
 
     The parsed batch is written to a hidden folder of the archive and read from
     there, in parts of bounded size; the folder goes when the batch is stored.
+    Valid and rejected lines lie in separate files there, so each is read once.
     ``packed`` says that the lines may come from compressed files.
     """
 
@@ -116,7 +131,7 @@ def store_parsed_stream(
         staged = f"{archive_path}/_batches/parsed-{uuid.uuid4().hex}"
         parsed = parse(spread_lines(batch, packed))
         try:
-            parsed.write.parquet(staged)
+            _write_by_validity(parsed, staged)
             parsed = spark.read.schema(parsed.schema).parquet(staged)
             write_archive_batch(records(parsed), archive_path, name)
             if quarantine_path:
