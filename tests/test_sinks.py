@@ -15,7 +15,7 @@ from weblens import schema
 from weblens.functions.messages import message_line
 from weblens.operators import partials, report, views
 from weblens.operators.archive import replace_dates
-from weblens.operators.parsing import archive_records, parse_logs
+from weblens.operators.parsing import archive_records, parse_logs, rejected_logs
 from weblens.plans import archive_queries, batch_jobs, view_queries
 from weblens.sources import archive, logs, results, views_store
 
@@ -229,6 +229,30 @@ def test_several_backfills_and_repairs_share_one_archive(spark):
     assert _endpoints(spark, root) == ["/b", "/d", "/new"]
 
 
+def test_backfills_read_rejected_lines_without_the_valid_ones(spark, monkeypatch):
+    root, kinds = _tmp(), []
+
+    def rejects(parsed):
+        files = parsed.select("_metadata.file_path", "is_valid").groupBy("file_path")
+        kinds.extend(r.kinds for r in files.agg(F.count_distinct("is_valid").alias("kinds")).collect())
+        return rejected_logs(parsed)
+
+    monkeypatch.setattr(batch_jobs.parsing, "rejected_logs", rejects)
+    _log_file(f"{root}/a/1.log", *["junk" if n % 3 else _line(1, "/a") for n in range(300)])
+    _backfill(spark, root, "a")
+    assert set(kinds) == {1}
+    assert (len(_endpoints(spark, root)), spark.read.parquet(f"{root}/rejects").count()) == (100, 200)
+
+
+def test_batches_of_one_kind_of_line_are_backfilled(spark):
+    root = _tmp()
+    for name, lines in {"valid": [_line(1, "/a"), _line(1, "/a")], "broken": ["junk", "junk", ""], "empty": []}.items():
+        _log_file(f"{root}/{name}/1.log", *lines)
+        _backfill(spark, root, name)
+    assert _endpoints(spark, root) == ["/a", "/a"]
+    assert sorted((r.raw, r.reject_reason) for r in spark.read.parquet(f"{root}/rejects").collect()) == [("", "format"), ("junk", "format"), ("junk", "format")]
+
+
 def test_a_rerun_replaces_all_tables_of_its_run_and_keys_stay_text(spark):
     store = f"{_tmp()}/store"
     run = lambda key, *lines: batch_jobs.run_daily_report(spark, spark.createDataFrame([(x,) for x in lines], "value string"), key, store)
