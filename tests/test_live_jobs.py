@@ -133,6 +133,16 @@ def test_transitions_across_slots(spark):
     assert found == {pair: (n, len(hosts[pair])) for pair, n in expected.items()}
 
 
+def test_transitions_of_odd_rows(spark):
+    rows = [("a", 0, "/x", 1), ("a", 0, "/x", 1), ("a", 0, "/x", 2), ("a", 1, None, 1), ("a", 2, "/y", 1), ("b", 59, "/y", 1), ("b", 61, "/x", 1), ("b", None, "/x", 1)]
+    rows += [(None, 50, "/x", 1), (None, 55, "/y", 1), (None, 65, "/x", 1)]  # without a host, a new hour begins a new visit
+    rows = [(host, None if minute is None else DAY + dt.timedelta(minutes=minute), *rest) for host, minute, *rest in rows]
+    logs = spark.createDataFrame(rows, "host string, event_time timestamp, endpoint string, content_size int")
+    found = {tuple(r) for r in visits.page_transitions(logs).collect()}
+    assert found == {("/x", "/x", 1, 1), ("/x", None, 1, 1), (None, "/y", 1, 1), ("/x", "/y", 1, 1), ("/y", "/x", 1, 1)}
+    assert not visits.page_transitions(logs.limit(0)).collect()
+
+
 def test_missing_offsets_across_blocks(spark):
     present = [0, 1, 2, 3, 4, 5, 9, 10, 11, 30, 30]
     rows = [(None, None, "t", 0, o, DAY, 0) for o in present] + [(None, b"x", "t", 1, 7, DAY, 0)]

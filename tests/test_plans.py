@@ -72,6 +72,13 @@ def test_daily_aggregate_reads_and_matches_each_line_once(spark):
     assert "partial_count" in plan
 
 
+def test_page_transitions_shuffle_each_request_twice(spark):
+    # Once to drop copies and once into clock slots; the slots' last requests and the two counts are smaller.
+    plan = _plan(archive_queries.page_transitions(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan") == 2
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
 def test_groups_are_limited_before_the_shuffle(spark):
     # Most keys belong to one group, spread over tasks by key: only the best of each task may move.
     counts = spark.range(1000).selectExpr("id DIV 900 AS g", "cast(id AS string) AS key", "id AS requests").repartition(8, "key")

page_transitions: shuffle less to order the requests of each host

Symptom: Counting page transitions shuffled about ten times as many bytes as the archive has.
Evidence: On 10 MB of archived requests it wrote and read 100 MB of shuffle in 7 exchanges and read the table 3 times. The first and last request of each clock slot were computed from a scan each and then joined, and each request was sent to its slot with its time and endpoint twice.
Fix: The last request of a slot is sent straight to the next slot, where the ordered requests already are, and only if it came late enough to be followed there. Requests are sent with their time and endpoint once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 284 -> 225 s, shuffle 1.05 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 210 -> 126 MB; at 6 GB of input CPU 720 -> 616 s, shuffle 6.16 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.94 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 244 -> 233 s, shuffle 1.00 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 202 -> 126 MB.

@@ -83,21 +83,27 @@ def page_transitions(logs: DataFrame, pause_minutes: int = 30) -> DataFrame:
 
     A host's requests are ordered within clock slots twice as long as the
     pause, so that a busy host isn't sorted as a whole. The first request of a
-    slot can only follow the last one of the slot before.
+    slot can only follow the last one of the slot before, and only if that one
+    came in the slot's second half.
     """
-    slot = F.floor(F.unix_seconds("event_time") / (pause_minutes * 120))
-    requests = logs.where(F.col("event_time").isNotNull()).distinct().select("host", "event_time", "endpoint", slot.alias("slot"))
+    time, seconds = F.unix_seconds("event_time"), pause_minutes * 120
+    slot = F.floor(time / seconds)
+    requests = logs.where(F.col("event_time").isNotNull())
     in_order = Window.partitionBy("host", "slot").orderBy("event_time", "endpoint")
-    request = F.struct("event_time", "endpoint")
-    within = requests.withColumn("before", F.lag(request).over(in_order))
-    ends = requests.groupBy("host", "slot").agg(F.min(request).alias("first"), F.max(request).alias("last"))
-    across = ends.select("host", "slot", "first").join(ends.select("host", (F.col("slot") + 1).alias("slot"), "last"), ["host", "slot"])
-    steps = within.where("before IS NOT NULL").select("host", "before", request.alias("now")).unionByName(
-        across.select("host", F.col("last").alias("before"), F.col("first").alias("now")))
-    pause = F.unix_micros("now.event_time") - F.unix_micros("before.event_time")
+    within = requests.distinct().select("host", slot.alias("slot"), "event_time", "endpoint").select(
+        "*", F.lag("event_time").over(in_order).alias("time_before"), F.lag("endpoint").over(in_order).alias("endpoint_before"))
+    second_half = F.pmod(time, F.lit(seconds)) >= seconds / 2
+    last = requests.where(second_half).groupBy("host", (slot + 1).alias("slot")).agg(F.max(F.struct("event_time", "endpoint")).alias("last"))
+    opens_slot = F.col("time_before").isNull()
+    steps = within.join(last, ["host", "slot"], "left").select(
+        "host", "event_time", "endpoint",
+        F.when(opens_slot, F.col("last.event_time")).otherwise(F.col("time_before")).alias("time_before"),
+        F.when(opens_slot, F.col("last.endpoint")).otherwise(F.col("endpoint_before")).alias("endpoint_before"),
+    )
+    pause = F.unix_micros("event_time") - F.unix_micros("time_before")
     per_host = (
         steps.where(pause <= pause_minutes * 60_000_000)
-        .groupBy(F.col("before.endpoint").alias("from_endpoint"), F.col("now.endpoint").alias("to_endpoint"), "host")
+        .groupBy(F.col("endpoint_before").alias("from_endpoint"), F.col("endpoint").alias("to_endpoint"), "host")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
     return per_host.groupBy("from_endpoint", "to_endpoint").agg(F.sum("transitions").alias("transitions"), F.count(F.lit(1)).alias("hosts"))
